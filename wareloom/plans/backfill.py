@@ -18,9 +18,10 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.config import checkpoint_root, exists, read_text_file, write_text_file
@@ -100,53 +101,88 @@ class LoadInputs:
             "user_rows": batch_dates(self.raw.user_rows),
             "feature_rows": batch_dates(self.raw.feature_rows),
         }
-        self._bounds_by_batch: list[tuple] | None = None
-        self._feature_token: str | None = None
+        self._batch_stats: dict[str, list[tuple]] | None = None
+        self._tokens: dict[str, str] | None = None
+
+    @property
+    def tokens(self) -> dict[str, str]:
+        """Identity of the feature list's and the CRM extract's content: row
+        count and an order-independent sum of row hashes (one small job)."""
+        if self._tokens is None:
+            parts = []
+            for name, df in (("feature_list", self.raw.feature_list), ("crm", self.raw.crm_rows)):
+                parts.append(df.agg(
+                    F.count(F.lit(1)).alias("n"),
+                    F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0)).alias("h"),
+                ).select(F.lit(name).alias("name"), F.concat_ws(":", "n", F.col("h").cast("string")).alias("t")))
+            rows = parts[0].unionByName(parts[1]).collect()
+            self._tokens = {r["name"]: r["t"] for r in rows}
+        return self._tokens
 
     @property
     def feature_token(self) -> str:
-        """Identity of the feature list's content: row count and an
-        order-independent sum of row hashes (one small job, once)."""
-        if self._feature_token is None:
-            fl = self.raw.feature_list
-            row = fl.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*fl.columns).cast("decimal(38,0)")).alias("h")).first()
-            self._feature_token = f"{row['n']}:{row['h']}"
-        return self._feature_token
+        return self.tokens["feature_list"]
 
     def applied(self, batch_date: dt.date) -> dict[str, str | None]:
-        """What a load for ``batch_date`` applies: export dates and the list."""
+        """What a load for ``batch_date`` applies: export dates, the feature
+        list and the CRM extract."""
         staging = staging_as_of(self.raw, batch_date, self.export_dates)
         return {
             "tenant_export": _iso(staging.tenant_export),
             "user_export": _iso(staging.user_export),
-            "feature_list": self.feature_token,
+            "feature_list": self.tokens["feature_list"],
+            "crm": self.tokens["crm"],
         }
 
-    def bounds_up_to(self, batch_date: dt.date) -> Bounds:
-        """Calendar bounds of all usage staged up to ``batch_date``.
-
-        Computed for every batch date with one aggregation grouped by
-        ``batch_date`` (one row per batch date reaches the driver).
-        """
-        if self._bounds_by_batch is None:
+    @property
+    def batch_stats(self) -> dict[str, list[tuple]]:
+        """Per table and batch date: row count, and for usage the least and
+        greatest event date.  One job; one row per table and batch date
+        reaches the driver."""
+        if self._batch_stats is None:
             d = F.to_date("used_at")
-            rows = (
-                self.raw.usage_rows.groupBy("batch_date")
-                .agg(F.min(d).alias("lo"), F.max(d).alias("hi"))
-                .collect()
-            )
-            self._bounds_by_batch = sorted((r["batch_date"], r["lo"], r["hi"]) for r in rows)
-        lo = [r[1] for r in self._bounds_by_batch if r[0] <= batch_date and r[1] is not None]
-        hi = [r[2] for r in self._bounds_by_batch if r[0] <= batch_date and r[2] is not None]
+            usage = self.raw.usage_rows.groupBy("batch_date").agg(
+                F.count(F.lit(1)).alias("n"), F.min(d).alias("lo"), F.max(d).alias("hi")
+            ).withColumn("t", F.lit("usage"))
+            parts = [usage]
+            for name, df in (("tenant", self.raw.tenant_rows), ("user", self.raw.user_rows)):
+                parts.append(df.groupBy("batch_date").agg(
+                    F.count(F.lit(1)).alias("n"), F.lit(None).cast("date").alias("lo"),
+                    F.lit(None).cast("date").alias("hi"),
+                ).withColumn("t", F.lit(name)))
+            stats: dict[str, list[tuple]] = {"usage": [], "tenant": [], "user": []}
+            for r in parts[0].unionByName(parts[1]).unionByName(parts[2]).collect():
+                stats[r["t"]].append((r["batch_date"], int(r["n"]), r["lo"], r["hi"]))
+            self._batch_stats = {k: sorted(v) for k, v in stats.items()}
+        return self._batch_stats
+
+    def bounds_up_to(self, batch_date: dt.date) -> Bounds:
+        """Calendar bounds of all usage staged up to ``batch_date``."""
+        rows = [r for r in self.batch_stats["usage"] if r[0] <= batch_date]
+        lo = [r[2] for r in rows if r[2] is not None]
+        hi = [r[3] for r in rows if r[3] is not None]
         return Bounds(min(lo) if lo else None, max(hi) if hi else None)
 
+    def staged_counts(self, batch_date: dt.date) -> dict[str, int]:
+        """Rows of each staging table a load for ``batch_date`` sees."""
+        staging = staging_as_of(self.raw, batch_date, self.export_dates)
+        per = {t: {r[0]: r[1] for r in self.batch_stats[t]} for t in ("tenant", "user")}
+        return {
+            "staging.tenant": per["tenant"].get(staging.tenant_export, 0),
+            "staging.user": per["user"].get(staging.user_export, 0),
+            "staging.feature_usage": sum(r[1] for r in self.batch_stats["usage"] if r[0] <= batch_date),
+        }
+
     def plan(
-        self, prior, batch_date, run_id, run_ts, stage=None, null_duration_rule=False, prior_applied=None
+        self, prior, batch_date, run_id, run_ts, stage=None, null_duration_rule=False, prior_applied=None,
+        carried=None, observe=False,
     ) -> LoadPlan:
         """The load plan for ``batch_date`` from state ``prior``.
 
         ``prior_applied`` is what the run that produced ``prior`` applied;
         steps whose inputs are unchanged since then reuse the stored tables.
+        With ``observe`` (used when the load is executed) the plan collects
+        its counts as observed metrics of its writes.
         """
         staging = staging_as_of(self.raw, batch_date, self.export_dates)
         kwargs = {} if stage is None else {"stage": stage}
@@ -160,7 +196,11 @@ class LoadInputs:
             prior=prior, run_id=run_id, run_ts=run_ts, bounds=self.bounds_up_to(batch_date),
             null_duration_rule=null_duration_rule,
             features_current=same("feature_list"),
-            users_current=same("tenant_export", "user_export", "feature_list"),
+            users_current=same("tenant_export", "user_export"),
+            tenants_current=same("tenant_export", "crm"),
+            staged_counts=self.staged_counts(batch_date) if observe else None,
+            carried=carried,
+            observe=observe,
             **kwargs,
         )
 
@@ -191,16 +231,26 @@ def execute_load(
         plan = inputs.plan(
             prior_state, batch_date, run_id, run_ts, store.stager(run_id, written), null_duration_rule,
             prior_applied=prior.applied if (prior is not None and reuse_unchanged) else None,
+            carried=prior.carried if prior is not None else None, observe=True,
         )
         # Writes in the order of the load; each step reads the stored result
-        # of the steps before it.
-        plan.dim_feature
-        plan.dim_tenant
-        plan.dim_user
-        plan.dim_date
-        plan.fact
-        rejects = store.write_rejects(run_id, plan.rejects)
-        counts = plan.counts(rejects)
+        # of the steps before it.  The calendar depends only on the usage
+        # bounds, so it is written beside the tenant and user steps.  The
+        # reject plan is declared while the fact is written; writing the
+        # fact fills the cached lookup chain that the lookup diagnosis reads.
+        rejected = Observation(f"rejects_{run_id}_{seq}")
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            calendar = pool.submit(lambda: plan.dim_date)
+            plan.dim_feature
+            plan.dim_tenant
+            plan.dim_user
+            calendar.result()
+            plan.lookup_chain
+            fact = pool.submit(lambda: plan.fact)
+            rejects = plan.rejects.observe(rejected, F.count(F.lit(1)).alias("n"))
+            fact.result()
+        store.write_rejects(run_id, rejects)
+        counts = plan.metrics(rejected)
         audit_rows = plan.audit_rows(counts)
         store.write_audit(run_id, audit_rows)
         gate = GateResult(batch_date, counts["tenants_total"], counts["usage_events_on_date"], counts["rejected"])
@@ -217,6 +267,7 @@ def execute_load(
             max_tenant_sk=state.max_tenant_sk, max_user_sk=state.max_user_sk,
             max_feature_sk=state.max_feature_sk, calendar_min=state.calendar_min,
             calendar_max=state.calendar_max, applied=inputs.applied(batch_date),
+            carried={"users_classified": counts["users_classified"]},
         )
         store.publish(snap)
         store.ledger_append([(run_id, pipeline_name, batch_date, started, _now(), "success", None)])
@@ -294,20 +345,25 @@ def _fingerprint(data_dir: str, start: dt.date, end: dt.date) -> str:
 
 
 def published_warehouse(
-    spark: SparkSession, data_dir: str, start: dt.date = FIRST_BATCH, end: dt.date = LAST_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = FIRST_BATCH,
+    end: dt.date = LAST_BATCH,
+    reuse_stored: bool = True,
 ) -> BackfillResult:
     """The warehouse loaded for every date from ``start`` to ``end``.
 
     The loaded warehouse is kept below the shared checkpoint folder under an
     identity of its input files; a later call with the same inputs, in this
     or another process, reads the published state instead of loading again.
+    With ``reuse_stored`` off the dates are loaded anew into a fresh store.
     """
     key = (data_dir, start, end)
-    if key in _BUILT:
+    if reuse_stored and key in _BUILT:
         return _BUILT[key]
     base = f"{checkpoint_root(spark)}/wareloom/warehouse/{_fingerprint(data_dir, start, end)}"
     marker = f"{base}/COMPLETE.json"
-    if exists(spark, marker):
+    if reuse_stored and exists(spark, marker):
         result = _reopen(spark, read_text_file(spark, marker))
     else:
         root = f"{base}/{uuid.uuid4().hex}"

@@ -62,6 +62,7 @@ class Snapshot:
     calendar_min: dt.date | None
     calendar_max: dt.date | None
     applied: dict[str, str | None] | None = None
+    carried: dict[str, int] | None = None
 
     def to_json(self) -> str:
         d = dict(self.__dict__)
@@ -202,7 +203,9 @@ class WarehouseStore:
         """Write a run's reject entries to its partition of the quarantine."""
         path = f"{self.quarantine_path()}/run_id={run_id}"
         rejects.drop("run_id").write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).select(F.lit(run_id).alias("run_id"), "*")
+        return self.spark.read.schema(REJECTED_ROWS).parquet(path).select(
+            F.lit(run_id).alias("run_id"), *[f.name for f in REJECTED_ROWS.fields if f.name != "run_id"]
+        )
 
     def quarantine(self) -> DataFrame:
         """All stored reject entries, of any run."""

@@ -29,7 +29,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.functions.columns import date_key
@@ -155,6 +155,13 @@ class LoadPlan:
     tenant and user exports; re-applying them is a no-op (the upsert of the
     list is idempotent, and an export merged twice classifies every user as
     unchanged with nothing to refresh), so the stored tables are reused.
+    ``tenants_current`` says the prior run applied the same tenant export and
+    CRM extract, so the upsert only refreshes ``updated_at``.
+
+    With ``observe`` the written frames carry observed metrics (row counts and
+    largest keys), so :meth:`metrics` needs no job of its own.
+    ``staged_counts`` may carry the staging row counts; ``carried`` metrics
+    of the prior run that stay valid when a step is reused.
     """
 
     spark: SparkSession
@@ -169,11 +176,26 @@ class LoadPlan:
     null_duration_rule: bool = False
     features_current: bool = False
     users_current: bool = False
+    tenants_current: bool = False
+    staged_counts: dict[str, int] | None = None
+    carried: dict[str, int] | None = None
+    observe: bool = False
+    observations: dict[str, Observation] = field(default_factory=dict)
 
     @property
     def batch_date(self) -> dt.date:
         return self.staging.batch_date
 
+    def _observed(self, name: str, df: DataFrame, *metrics) -> DataFrame:
+        if not self.observe:
+            return df
+        obs = Observation(f"{name}_{self.run_id}_{id(self)}")
+        self.observations[name] = obs
+        return df.observe(obs, *metrics)
+
+    def _max(self, sk: str):
+        return F.coalesce(F.max(sk), F.lit(0)).cast("long").alias("max_sk")
+
     def _rejects(self, df, source, reason, severity, pk, payload):
         return quarantine_rows(df, source, reason, severity, pk, payload, self.run_id, self.run_ts)
 
@@ -187,8 +209,8 @@ class LoadPlan:
         upserted = scd1_upsert(
             self.prior.dim_feature, src, "feature_id", "feature_sk", FEATURE_ATTRIBUTES, None,
             self.prior.max_feature_sk, updated_col=None,
-        )
-        return self.stage("dim_feature", upserted.select(*[f.name for f in DIM_FEATURE.fields]))
+        ).select(*[f.name for f in DIM_FEATURE.fields])
+        return self.stage("dim_feature", self._observed("dim_feature", upserted, self._max("feature_sk")))
 
     # ----------------------------------------------------------------- CRM
     @cached_property
@@ -259,11 +281,33 @@ class LoadPlan:
     @cached_property
     def dim_tenant(self) -> DataFrame:
         """The tenant dimension after the type 1 upsert of enriched tenants."""
-        upserted = scd1_upsert(
-            self.prior.dim_tenant, self.tenants_enriched, "tenant_id", "tenant_sk", TENANT_ATTRIBUTES,
-            self.run_ts, self.prior.max_tenant_sk,
+        cols = [f.name for f in DIM_TENANT.fields]
+        if self.tenants_current:
+            upserted = self._restamp_tenants()
+        else:
+            upserted = scd1_upsert(
+                self.prior.dim_tenant, self.tenants_enriched, "tenant_id", "tenant_sk", TENANT_ATTRIBUTES,
+                self.run_ts, self.prior.max_tenant_sk,
+            ).select(*cols)
+        stamp = F.lit(self.run_ts).cast("timestamp_ntz")
+        observed = self._observed(
+            "dim_tenant", upserted.select(*cols), F.count(F.lit(1)).alias("total"),
+            F.count_if(F.col("updated_at") == stamp).alias("stamped"), self._max("tenant_sk"),
         )
-        return self.stage("dim_tenant", upserted.select(*[f.name for f in DIM_TENANT.fields]))
+        return self.stage("dim_tenant", observed)
+
+    def _restamp_tenants(self) -> DataFrame:
+        """The prior tenant dimension with ``updated_at`` refreshed for every
+        staged tenant id: the whole upsert when the source equals the one the
+        prior run applied."""
+        ids = self.staging.tenants.where(F.col("tenant_id").isNotNull()).select(
+            F.col("tenant_id").alias("_src_id")
+        ).distinct().withColumn("_in_src", F.lit(True))
+        joined = self.prior.dim_tenant.join(ids, F.col("tenant_id") == F.col("_src_id"), "left")
+        return joined.withColumn(
+            "updated_at",
+            F.when(F.col("_in_src"), F.lit(self.run_ts).cast("timestamp_ntz")).otherwise(F.col("updated_at")),
+        ).select(*[f.name for f in DIM_TENANT.fields])
 
     # --------------------------------------------------------------- users
     @cached_property
@@ -332,7 +376,8 @@ class LoadPlan:
         if self.users_current:
             return self.prior.dim_user
         merged = scd2_merge(self.prior.dim_user, self.users_classified, self.batch_date, self.prior.max_user_sk)
-        return self.stage("dim_user", merged.select(*[f.name for f in DIM_USER.fields]))
+        merged = merged.select(*[f.name for f in DIM_USER.fields])
+        return self.stage("dim_user", self._observed("dim_user", merged, self._max("user_sk")))
 
     # ------------------------------------------------------------ calendar
     @cached_property
@@ -445,8 +490,15 @@ class LoadPlan:
     @cached_property
     def fact(self) -> DataFrame:
         """The usage fact after upserting :attr:`fact_rows`."""
-        src = self.fact_rows.select(*[f.name for f in FACT_USAGE.fields])
-        return self.stage("fact_feature_usage", fx.fact_upsert(self.prior.fact, src))
+        cols = [f.name for f in FACT_USAGE.fields]
+        src = self.fact_rows.select(*cols)
+        kept = self.prior.fact.join(src.select("usage_id"), "usage_id", "left_anti").withColumn("_src", F.lit(False))
+        upserted = kept.unionByName(src.withColumn("_src", F.lit(True)))
+        observed = self._observed(
+            "fact", upserted, F.count_if(F.col("_src")).alias("upserted"),
+            F.count_if(F.col("date_id") == date_key(F.lit(self.batch_date))).alias("on_date"),
+        )
+        return self.stage("fact_feature_usage", observed.select(*cols))
 
     @cached_property
     def reject_fk_diagnosis(self) -> DataFrame:
@@ -515,6 +567,36 @@ class LoadPlan:
                 F.lit(name).alias("name"), "n"))
         return {r["name"]: int(r["n"]) for r in union_all(parts).collect()}
 
+    def metrics(self, rejects_observation: Observation) -> dict[str, int]:
+        """The audit and gate counts of an executed load, from observed
+        metrics, carried values and the staging counts; only the count of
+        classified users, when computed, runs a job (over a cached frame)."""
+        def obs(name: str, key: str, default: int) -> int:
+            o = self.observations.get(name)
+            return int(o.get[key]) if o is not None else default
+
+        staged = self.staged_counts or {
+            "staging.tenant": self.staging.tenants.count(),
+            "staging.user": self.staging.users.count(),
+            "staging.feature_usage": self.staging.usage.count(),
+        }
+        if self.users_current and self.carried and "users_classified" in self.carried:
+            users = int(self.carried["users_classified"])
+        else:
+            users = self.users_classified.count()
+        return {
+            **staged,
+            "tenants_upserted": obs("dim_tenant", "stamped", 0),
+            "tenants_total": obs("dim_tenant", "total", 0),
+            "users_classified": users,
+            "facts_upserted": obs("fact", "upserted", 0),
+            "usage_events_on_date": obs("fact", "on_date", 0),
+            "rejected": int(rejects_observation.get["n"]),
+            "max_tenant_sk": obs("dim_tenant", "max_sk", self.prior.max_tenant_sk),
+            "max_user_sk": obs("dim_user", "max_sk", self.prior.max_user_sk),
+            "max_feature_sk": obs("dim_feature", "max_sk", self.prior.max_feature_sk),
+        }
+
     def audit_rows(self, counts: dict[str, int]) -> list[tuple]:
         """The run's audit rows: staging counts, load counts and the reject total."""
         ts = self.run_ts
