@@ -77,6 +77,19 @@ def load_plan(
     )
 
 
+def staging_plan(
+    spark: SparkSession, data_dir: str, batch_date: dt.date = DEFAULT_DATE, null_duration_rule: bool = False
+) -> LoadPlan:
+    """The load for ``batch_date`` from an empty warehouse, for steps that
+    read staging only (their result does not depend on the prior state)."""
+    from wareloom.plans.warehouse import WarehouseState
+
+    return load_inputs(spark, data_dir).plan(
+        WarehouseState.empty(spark), batch_date, query_run_id(batch_date), query_run_ts(batch_date),
+        null_duration_rule=null_duration_rule,
+    )
+
+
 _REPLAYS: dict[tuple, tuple] = {}
 
 
@@ -133,19 +146,19 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- single loads
 
 def dedup_tenants(spark, data_dir):
-    return load_plan(spark, data_dir).tenants_best
+    return staging_plan(spark, data_dir).tenants_best
 
 
 def dedup_users(spark, data_dir):
-    return load_plan(spark, data_dir).users_best
+    return staging_plan(spark, data_dir).users_best
 
 
 def dedup_customers(spark, data_dir):
-    return load_plan(spark, data_dir).customers_best
+    return staging_plan(spark, data_dir).customers_best
 
 
 def enrich_tenants(spark, data_dir):
-    return load_plan(spark, data_dir).tenants_enriched
+    return staging_plan(spark, data_dir).tenants_enriched
 
 
 def scd1_tenant_upsert(spark, data_dir):
@@ -153,7 +166,7 @@ def scd1_tenant_upsert(spark, data_dir):
 
 
 def user_change_hash(spark, data_dir):
-    return load_plan(spark, data_dir).users_hashed
+    return staging_plan(spark, data_dir).users_hashed
 
 
 def drop_orphan_users(spark, data_dir):
@@ -186,7 +199,7 @@ def seed_feature_dim(spark, data_dir):
 
 
 def usage_fact_candidates(spark, data_dir):
-    return load_plan(spark, data_dir).candidates
+    return staging_plan(spark, data_dir).candidates
 
 
 def resolve_dimension_keys(spark, data_dir):
@@ -213,7 +226,7 @@ def fact_upsert(spark, data_dir):
 
 def reject_null_duration(spark, data_dir):
     """The opt-in NULL duration rule, switched on."""
-    return load_plan(spark, data_dir, null_duration_rule=True).reject_null_duration
+    return staging_plan(spark, data_dir, null_duration_rule=True).reject_null_duration
 
 
 def _run_rejects(spark, data_dir, source_table: str, reasons: tuple[str, ...]) -> DataFrame:
@@ -427,3 +440,95 @@ def runs_to_restart(spark, data_dir):
 
 def report_run_history(spark, data_dir):
     return runlog.report_run_history(run_ledger_state(spark, data_dir))
+
+
+def first_load_usage_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage events per customer type after loading the first batch date
+    into an empty warehouse (declared lazily, run by one action)."""
+    from wareloom.plans.backfill import FIRST_BATCH
+    from wareloom.plans.warehouse import WarehouseState
+
+    plan = load_inputs(spark, data_dir).plan(
+        WarehouseState.empty(spark), FIRST_BATCH, query_run_id(FIRST_BATCH), query_run_ts(FIRST_BATCH)
+    )
+    return reports.report_usage_by_customer_type(plan.fact, plan.dim_tenant)
+
+
+# ------------------------------------------------------------ oracle SQL
+# DuckDB SQL over the raw tables (registered as views under their names) for
+# the jobs whose result plain SQL can state.  Each uses the jobs' default
+# batch date, 2025-04-29.
+
+_D = "DATE '2025-04-29'"
+
+STAGED_USERS_SQL = f"""
+SELECT user_id, tenant_id, email, role, created_at, last_login_at FROM user_rows
+WHERE batch_date = (SELECT max(batch_date) FROM user_rows WHERE batch_date <= {_D})
+"""
+
+STAGED_TENANTS_SQL = f"""
+SELECT tenant_id, name, plan, region, created_at FROM tenant_rows
+WHERE batch_date = (SELECT max(batch_date) FROM tenant_rows WHERE batch_date <= {_D})
+"""
+
+DEDUP_TENANTS_SQL = f"""
+SELECT tenant_id, name, plan, region, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id ORDER BY created_at DESC NULLS LAST,
+         name ASC NULLS LAST, plan ASC NULLS LAST, region ASC NULLS LAST) AS rn
+  FROM ({STAGED_TENANTS_SQL}) WHERE tenant_id IS NOT NULL) WHERE rn = 1
+"""
+
+DEDUP_USERS_SQL = f"""
+SELECT user_id, tenant_id, email, role, created_at, last_login_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY last_login_at DESC NULLS LAST,
+         created_at DESC NULLS LAST, tenant_id ASC NULLS LAST, email ASC NULLS LAST, role ASC NULLS LAST) AS rn
+  FROM ({STAGED_USERS_SQL}) WHERE user_id IS NOT NULL) WHERE rn = 1
+"""
+
+USER_CHANGE_HASH_SQL = f"""
+SELECT user_id, tenant_id, email, r AS role, created_at, last_login_at,
+       md5(coalesce(tenant_id, '') || '|' || coalesce(email, '') || '|' || r) AS scd_hash
+FROM (SELECT *, CASE WHEN role IS NULL OR role = '' THEN 'unknown' ELSE role END AS r FROM ({DEDUP_USERS_SQL}))
+"""
+
+CAST_CRM_TEXT_SQL = """
+SELECT lower(tenant_id) AS tenant_id, customer_name, customer_type, country, industry,
+       CAST(contract_start_date AS DATE) AS contract_start_date, account_owner, loaded_at
+FROM crm_rows
+"""
+
+DEDUP_CUSTOMERS_SQL = f"""
+SELECT tenant_id, customer_name, customer_type, country, industry, contract_start_date, account_owner FROM (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id ORDER BY customer_name ASC NULLS LAST,
+         customer_type ASC NULLS LAST, country ASC NULLS LAST, industry ASC NULLS LAST,
+         contract_start_date ASC NULLS LAST, account_owner ASC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
+  FROM ({CAST_CRM_TEXT_SQL}) WHERE tenant_id IS NOT NULL) WHERE rn = 1
+"""
+
+ENRICH_TENANTS_SQL = f"""
+SELECT t.tenant_id, t.name, t.plan, t.region, t.created_at, c.customer_name, c.customer_type, c.country,
+       c.industry, c.contract_start_date, c.account_owner
+FROM ({DEDUP_TENANTS_SQL}) t LEFT JOIN ({DEDUP_CUSTOMERS_SQL}) c USING (tenant_id)
+"""
+
+USAGE_FACT_CANDIDATES_SQL = f"""
+SELECT usage_id, tenant_id, user_id, feature_id, used_at, duration_sec FROM usage_rows
+WHERE batch_date <= {_D} AND usage_id IS NOT NULL AND tenant_id IS NOT NULL AND user_id IS NOT NULL
+  AND used_at IS NOT NULL AND feature_id IS NOT NULL AND feature_id <> ''
+  AND duration_sec IS NOT NULL AND duration_sec >= 0
+"""
+
+USAGE_DATE_BOUNDS_SQL = f"""
+SELECT min(CAST(used_at AS DATE)) AS min_date, max(CAST(used_at AS DATE)) AS max_date
+FROM usage_rows WHERE batch_date <= {_D}
+"""
+
+BUILD_CALENDAR_SQL = """
+WITH b AS (SELECT min(CAST(used_at AS DATE)) AS lo, max(CAST(used_at AS DATE)) AS hi FROM usage_rows),
+d AS (SELECT CAST(x AS DATE) AS d FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(x))
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS date, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       CAST(isoyear(d) AS INTEGER) AS iso_year, CAST(weekofyear(d) AS INTEGER) AS iso_week,
+       CAST(isodow(d) AS INTEGER) AS day_of_week, dayname(d) AS day_name, isodow(d) >= 6 AS is_weekend
+FROM d
+"""

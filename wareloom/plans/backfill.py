@@ -328,11 +328,15 @@ def run_backfill(
 
 _BUILT: dict[tuple, BackfillResult] = {}
 
+# Version of the stored warehouse layout and load semantics; a stored
+# warehouse is reused only when it was built by the same version.
+STORE_LAYOUT = "wareloom-0.1.0-2"
+
 
 def _fingerprint(data_dir: str, start: dt.date, end: dt.date) -> str:
     """Identity of a backfill's inputs: the table files with sizes and times."""
     h = hashlib.sha256()
-    h.update(f"{os.path.abspath(data_dir)}|{start}|{end}|v1".encode())
+    h.update(f"{os.path.abspath(data_dir)}|{start}|{end}|{STORE_LAYOUT}".encode())
     for name in ("tenant_rows", "user_rows", "feature_rows", "usage_rows", "crm_rows", "feature_list"):
         path = os.path.join(data_dir, f"{name}.parquet")
         files = [path] if os.path.isfile(path) else sorted(

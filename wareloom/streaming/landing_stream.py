@@ -20,6 +20,7 @@ from wareloom.schemas import STAGING_USAGE, UUID_COLUMNS
 from wareloom.sources import landing
 
 USAGE_SUFFIX = "/incremental/feature_usage.csv"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass
@@ -64,6 +65,7 @@ def run_landing_stream(spark: SparkSession, landing_root: str, out_root: str, ch
     uri = landing._qualified(spark, landing_root)
     stream = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "feature_usage.csv")
         .load(landing_root)
