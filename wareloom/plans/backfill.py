@@ -88,9 +88,15 @@ def _now() -> dt.datetime:
 
 
 class LoadInputs:
-    """Raw tables prepared once for loading many dates in turn."""
+    """Raw tables prepared once for loading many dates in turn.
 
-    def __init__(self, spark: SparkSession, raw: RawTables, cache: bool = True):
+    The raw tables are scanned by each load (every load rereads all staged
+    usage), with the batch-date filters pushed into the Parquet scan; they
+    are not cached, since at scale staged usage is far larger than memory.
+    ``cache`` keeps them in executor memory for small inputs.
+    """
+
+    def __init__(self, spark: SparkSession, raw: RawTables, cache: bool = False):
         self.spark = spark
         self.raw = raw.cached() if cache else raw
         self.customers = cast_crm_text(self.raw.crm_rows)
