@@ -6,6 +6,7 @@ from wareloom.functions.columns import (
     date_key,
     is_uuid,
     normalised_role,
+    ntz_literal,
     payload_json,
     scd_hash,
 )

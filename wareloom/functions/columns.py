@@ -56,6 +56,16 @@ def scd_hash(tenant_id: str | Column, email: str | Column, role: str | Column) -
     return F.md5(F.concat_ws(HASH_SEPARATOR, *parts))
 
 
+def ntz_literal(ts) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, built from its text so
+    that no session or process time zone takes part."""
+    if isinstance(ts, Column):
+        return ts.cast("timestamp_ntz")
+    if ts is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def date_key(d: str | Column) -> Column:
     """``yyyyMMdd`` of a date (or timestamp) as an int."""
     return F.date_format(_col(d), "yyyyMMdd").cast("int")

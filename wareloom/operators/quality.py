@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wareloom.functions.columns import payload_json
+from wareloom.functions.columns import ntz_literal, payload_json
 from wareloom.schemas import REJECTED_ROWS
 
 # Severity labels of the quarantine table.
@@ -42,7 +42,7 @@ def quarantine_rows(
         F.lit(severity).alias("reject_severity"),
         record_pk.cast("string").alias("record_pk"),
         payload_json(payload_columns).alias("record_payload"),
-        F.lit(rejected_at).cast("timestamp_ntz").alias("rejected_at"),
+        ntz_literal(rejected_at).alias("rejected_at"),
     )
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wareloom.functions.columns import normalised_role, scd_hash
+from wareloom.functions.columns import normalised_role, ntz_literal, scd_hash
 from wareloom.operators.keys import assign_surrogate_keys
 
 
@@ -52,14 +52,14 @@ def scd1_upsert(
             for a in attrs
         ],
         *[
-            F.when(F.col("_in_src"), F.lit(updated_at).cast("timestamp_ntz"))
+            F.when(F.col("_in_src"), ntz_literal(updated_at))
             .otherwise(F.col(f"_d_{c}"))
             .alias(c)
             for c in stamp
         ],
     )
     new_rows = joined.where(F.col(f"_d_{sk}").isNull()).select(
-        key, *attrs, *[F.lit(updated_at).cast("timestamp_ntz").alias(c) for c in stamp]
+        key, *attrs, *[ntz_literal(updated_at).alias(c) for c in stamp]
     )
     inserted = assign_surrogate_keys(new_rows, [key], sk, max_sk)
     return kept_or_updated.select(*columns).unionByName(inserted.select(*columns))

@@ -32,7 +32,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.functions.columns import date_key
+from wareloom.functions.columns import date_key, ntz_literal
 from wareloom.operators import facts as fx
 from wareloom.operators.calendar import calendar_build, date_bounds, empty_calendar
 from wareloom.operators.dedup import keep_best, losers, rank_rows, winners
@@ -289,7 +289,7 @@ class LoadPlan:
                 self.prior.dim_tenant, self.tenants_enriched, "tenant_id", "tenant_sk", TENANT_ATTRIBUTES,
                 self.run_ts, self.prior.max_tenant_sk,
             ).select(*cols)
-        stamp = F.lit(self.run_ts).cast("timestamp_ntz")
+        stamp = ntz_literal(self.run_ts)
         observed = self._observed(
             "dim_tenant", upserted.select(*cols), F.count(F.lit(1)).alias("total"),
             F.count_if(F.col("updated_at") == stamp).alias("stamped"), self._max("tenant_sk"),
@@ -306,7 +306,7 @@ class LoadPlan:
         joined = self.prior.dim_tenant.join(ids, F.col("tenant_id") == F.col("_src_id"), "left")
         return joined.withColumn(
             "updated_at",
-            F.when(F.col("_in_src"), F.lit(self.run_ts).cast("timestamp_ntz")).otherwise(F.col("updated_at")),
+            F.when(F.col("_in_src"), ntz_literal(self.run_ts)).otherwise(F.col("updated_at")),
         ).select(*[f.name for f in DIM_TENANT.fields])
 
     # --------------------------------------------------------------- users
