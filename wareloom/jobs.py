@@ -66,15 +66,31 @@ def final_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return wh.store.state_of(wh.final).tables()
 
 
+_PLANS: dict[tuple, LoadPlan] = {}
+
+
+def _keep(name: str, df: DataFrame) -> DataFrame:
+    """Stage hook of shared plans: each step's result is computed once."""
+    return df.persist()
+
+
 def load_plan(
     spark: SparkSession, data_dir: str, batch_date: dt.date = DEFAULT_DATE, null_duration_rule: bool = False
 ) -> LoadPlan:
-    """The load for ``batch_date`` from the state published before it, lazy."""
-    wh = warehouse(spark, data_dir)
-    prior = wh.store.state_of(wh.before(batch_date))
-    return load_inputs(spark, data_dir).plan(
-        prior, batch_date, query_run_id(batch_date), query_run_ts(batch_date), null_duration_rule=null_duration_rule
-    )
+    """The load for ``batch_date`` from the state published before it.
+
+    Nothing is published.  The plan is shared by the jobs that inspect its
+    steps, and each step's result is kept once computed.
+    """
+    key = (data_dir, batch_date, null_duration_rule)
+    if key not in _PLANS:
+        wh = warehouse(spark, data_dir)
+        prior = wh.store.state_of(wh.before(batch_date))
+        _PLANS[key] = load_inputs(spark, data_dir).plan(
+            prior, batch_date, query_run_id(batch_date), query_run_ts(batch_date),
+            stage=_keep, null_duration_rule=null_duration_rule,
+        )
+    return _PLANS[key]
 
 
 def staging_plan(
