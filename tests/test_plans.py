@@ -42,3 +42,19 @@ def test_staged_usage_filter_reaches_the_scan(plan):
 def test_export_filter_reaches_the_scan(plan):
     text = _physical(plan.staging.tenants)
     assert "batch_date" in text.split("PushedFilters")[1][:300]
+
+
+@pytest.mark.parametrize("null_duration_rule", [False, True])
+def test_one_pass_usage_rules_equal_the_rule_frames(spark, sf_small, null_duration_rule):
+    from wareloom.operators.quality import union_all
+
+    inputs = LoadInputs(spark, RawTables.read(spark, sf_small))
+    d = dt.date(2025, 4, 29)
+    p = inputs.plan(WarehouseState.empty(spark), d, "rules-test", run_ts_for(d), null_duration_rule=null_duration_rule)
+    names = ["reject_dup_usage", "reject_invalid_usage", "reject_negative_duration", "reject_null_duration",
+             "reject_unknown_feature"]
+    per_rule = union_all([getattr(p, n) for n in names])
+    one_pass = p.usage_rule_rejects
+    assert one_pass.exceptAll(per_rule).count() == 0
+    assert per_rule.exceptAll(one_pass).count() == 0
+    assert one_pass.count() > 0

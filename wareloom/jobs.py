@@ -223,7 +223,9 @@ def resolve_dimension_keys(spark, data_dir):
 
 
 def user_version_lookup(spark, data_dir):
-    return load_plan(spark, data_dir).user_versions_resolved
+    return load_plan(spark, data_dir).user_versions_resolved.select(
+        "usage_id", "tenant_id", "user_id", "feature_id", "used_at", "duration_sec", "user_valid_from", "user_sk"
+    )
 
 
 def dedup_fact_rows(spark, data_dir):

@@ -29,10 +29,10 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wareloom.functions.columns import date_key, ntz_literal
+from wareloom.functions.columns import date_key, ntz_literal, payload_json, rank_order
 from wareloom.operators import facts as fx
 from wareloom.operators.calendar import calendar_build, date_bounds, empty_calendar
 from wareloom.operators.dedup import keep_best, losers, rank_rows, winners
@@ -86,6 +86,14 @@ NEGATIVE_DURATION = "NEGATIVE_DURATION"
 UNKNOWN_FEATURE_ID = "UNKNOWN_FEATURE_ID"
 NULL_DURATION = "NULL_DURATION"
 
+# The load's rules, in the order it logs them.
+REJECT_RULES = (
+    "reject_null_customer", "reject_dup_customer", "reject_orphan_customer", "reject_null_tenant",
+    "reject_dup_tenant", "reject_null_user", "reject_dup_user", "reject_orphan_user", "reject_dup_usage",
+    "reject_invalid_usage", "reject_negative_duration", "reject_null_duration", "reject_unknown_feature",
+    "reject_fk_diagnosis",
+)
+
 SRC_TENANT = "staging.tenant"
 SRC_USER = "staging.user"
 SRC_CUSTOMER = "staging.customer"
@@ -456,6 +464,53 @@ class LoadPlan:
         unknown = orphans(rows, "feature_id", self.dim_feature)
         return self._rejects(unknown, SRC_USAGE, UNKNOWN_FEATURE_ID, ERROR, F.col("usage_id"), USAGE_COLS)
 
+    @cached_property
+    def usage_rule_rejects(self) -> DataFrame:
+        """All usage rules but the lookup diagnosis, in one pass over staged usage.
+
+        Each staged row is ranked within its usage_id (NULL ids are spread
+        by a row hash instead of meeting in one group), marked against the
+        feature dimension, and exploded into one entry per rule it breaks.
+        Equal to the union of the per-rule frames above, with one scan of
+        staged usage instead of five.
+        """
+        usage = self.staging.usage
+        spread = F.coalesce(F.col("usage_id"), F.concat(F.lit("\u0000"), F.xxhash64(*USAGE_COLS).cast("string")))
+        window = Window.partitionBy(spread.alias("_k")).orderBy(
+            *rank_order([F.col("used_at").desc_nulls_last()], USAGE_COLS, skip=["usage_id"])
+        )
+        known = self.dim_feature.select(F.col("feature_id").alias("_fid")).distinct().withColumn("_known", F.lit(True))
+        marked = (
+            usage.withColumn("rn", F.when(F.col("usage_id").isNotNull(), F.row_number().over(window)))
+            .join(known, F.col("feature_id") == F.col("_fid"), "left")
+        )
+        has_feature = F.col("feature_id").isNotNull() & (F.col("feature_id") != F.lit(""))
+        invalid = (
+            F.col("usage_id").isNull() | F.col("tenant_id").isNull() | F.col("user_id").isNull()
+            | F.col("used_at").isNull() | ~has_feature
+        )
+        reasons = F.array(
+            F.when(F.col("rn") > 1, F.lit(DUPLICATE_USAGE_ID)),
+            F.when(invalid, F.lit(INVALID_FACT_BASIC)),
+            F.when(F.col("duration_sec") < 0, F.lit(NEGATIVE_DURATION)),
+            F.when(F.lit(self.null_duration_rule) & F.col("duration_sec").isNull(), F.lit(NULL_DURATION)),
+            F.when(F.col("usage_id").isNotNull() & has_feature & F.col("_known").isNull(), F.lit(UNKNOWN_FEATURE_ID)),
+        )
+        entries = marked.select(
+            *USAGE_COLS, "rn", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("_reason")
+        )
+        dup = F.col("_reason") == F.lit(DUPLICATE_USAGE_ID)
+        keyed = (F.col("_reason") == F.lit(UNKNOWN_FEATURE_ID)) | dup
+        return entries.select(
+            F.lit(self.run_id).cast("string").alias("run_id"),
+            F.lit(SRC_USAGE).alias("source_table"),
+            F.col("_reason").alias("reject_reason"),
+            F.when(dup, F.lit(WARN)).otherwise(F.lit(ERROR)).alias("reject_severity"),
+            F.when(keyed, F.col("usage_id")).otherwise(self._usage_pk()).alias("record_pk"),
+            F.when(dup, payload_json([*USAGE_COLS, "rn"])).otherwise(payload_json(USAGE_COLS)).alias("record_payload"),
+            ntz_literal(self.run_ts).alias("rejected_at"),
+        )
+
     # --------------------------------------------------------------- facts
     @cached_property
     def candidates(self) -> DataFrame:
@@ -510,31 +565,23 @@ class LoadPlan:
 
     # ------------------------------------------------------------- rejects
     def reject_frames(self) -> dict[str, DataFrame]:
-        """Every rule's entries for this run, in the order the load logs them."""
-        return {
-            "reject_null_customer": self.reject_null_customer,
-            "reject_dup_customer": self.reject_dup_customer,
-            "reject_orphan_customer": self.reject_orphan_customer,
-            "reject_null_tenant": self.reject_null_tenant,
-            "reject_dup_tenant": self.reject_dup_tenant,
-            "reject_null_user": self.reject_null_user,
-            "reject_dup_user": self.reject_dup_user,
-            "reject_orphan_user": self.reject_orphan_user,
-            "reject_dup_usage": self.reject_dup_usage,
-            "reject_invalid_usage": self.reject_invalid_usage,
-            "reject_negative_duration": self.reject_negative_duration,
-            "reject_null_duration": self.reject_null_duration,
-            "reject_unknown_feature": self.reject_unknown_feature,
-            "reject_fk_diagnosis": self.reject_fk_diagnosis,
-        }
+        """Every rule's entries for this run, one frame per rule, in the order
+        the load logs them."""
+        return {name: getattr(self, name) for name in REJECT_RULES}
 
     @cached_property
     def rejects(self) -> DataFrame:
-        """The union of all rules' entries, overlaps kept."""
-        frames = list(self.reject_frames().values())
-        if not self.null_duration_rule:
-            frames = [f for name, f in self.reject_frames().items() if name != "reject_null_duration"]
-        return union_all(frames)
+        """The union of all rules' entries, overlaps kept.
+
+        The usage rules come from :attr:`usage_rule_rejects` (one pass over
+        staged usage); the others from their per-rule frames.
+        """
+        usage_rules = {
+            "reject_dup_usage", "reject_invalid_usage", "reject_negative_duration", "reject_null_duration",
+            "reject_unknown_feature",
+        }
+        frames = [getattr(self, name) for name in REJECT_RULES if name not in usage_rules]
+        return union_all([*frames, self.usage_rule_rejects])
 
     # --------------------------------------------------------------- audit
     def count_frames(self, rejects: DataFrame | None = None) -> dict[str, DataFrame]:
