@@ -162,30 +162,37 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- single loads
 
 def dedup_tenants(spark, data_dir):
+    """The best staged row per tenant_id (latest created_at), NULL keys dropped."""
     return staging_plan(spark, data_dir).tenants_best
 
 
 def dedup_users(spark, data_dir):
+    """The best staged row per user_id (latest login, then latest creation), NULL keys dropped."""
     return staging_plan(spark, data_dir).users_best
 
 
 def dedup_customers(spark, data_dir):
+    """One CRM row per canonical tenant_id: the first by customer name in byte order."""
     return staging_plan(spark, data_dir).customers_best
 
 
 def enrich_tenants(spark, data_dir):
+    """Deduplicated tenants with the six columns of their best CRM row (NULL without one)."""
     return staging_plan(spark, data_dir).tenants_enriched
 
 
 def scd1_tenant_upsert(spark, data_dir):
+    """The tenant dimension after this load's type 1 upsert of enriched tenants."""
     return load_plan(spark, data_dir).dim_tenant
 
 
 def user_change_hash(spark, data_dir):
+    """Deduplicated users with the normalised role and the change hash over tenant, email, role."""
     return staging_plan(spark, data_dir).users_hashed
 
 
 def drop_orphan_users(spark, data_dir):
+    """Hashed users whose tenant is NULL or known to the tenant dimension after the upsert."""
     return load_plan(spark, data_dir).users_kept
 
 
@@ -195,40 +202,49 @@ def classify_user_changes(spark, data_dir):
 
 
 def expire_user_versions(spark, data_dir):
+    """Current versions of changed users, closed the day before the batch date."""
     return load_plan(spark, data_dir).users_expired
 
 
 def open_user_versions(spark, data_dir):
+    """New current versions from the batch date for new and changed users."""
     return load_plan(spark, data_dir).users_opened
 
 
 def touch_unchanged_users(spark, data_dir):
+    """Current versions of unchanged users with refreshed creation and login times."""
     return load_plan(spark, data_dir).users_touched
 
 
 def scd2_user_merge(spark, data_dir):
+    """The user dimension after expiring, opening and touching versions for this batch."""
     return load_plan(spark, data_dir).dim_user
 
 
 def seed_feature_dim(spark, data_dir):
+    """The feature dimension after applying the fixed feature list as an upsert."""
     return load_plan(spark, data_dir).dim_feature
 
 
 def usage_fact_candidates(spark, data_dir):
+    """Staged usage rows passing the basic fact checks, every copy kept."""
     return staging_plan(spark, data_dir).candidates
 
 
 def resolve_dimension_keys(spark, data_dir):
+    """Fact candidates with tenant and feature surrogate keys, unmatched rows dropped."""
     return load_plan(spark, data_dir).resolved_keys
 
 
 def user_version_lookup(spark, data_dir):
+    """Resolved candidates matched to the user version valid on the event's date."""
     return load_plan(spark, data_dir).user_versions_resolved.select(
         "usage_id", "tenant_id", "user_id", "feature_id", "used_at", "duration_sec", "user_valid_from", "user_sk"
     )
 
 
 def dedup_fact_rows(spark, data_dir):
+    """The latest fully resolved row per usage_id with its date key, in natural keys."""
     return fact_rows_natural(load_plan(spark, data_dir))
 
 
@@ -238,6 +254,7 @@ def fact_rebuild(spark, data_dir):
 
 
 def fact_upsert(spark, data_dir):
+    """The usage fact after this load's upsert, in natural keys."""
     plan = load_plan(spark, data_dir)
     return fact_in_natural_keys(plan.fact, plan.dim_tenant, plan.dim_user, plan.dim_feature)
 
@@ -254,54 +271,67 @@ def _run_rejects(spark, data_dir, source_table: str, reasons: tuple[str, ...]) -
 
 
 def reject_null_tenant(spark, data_dir):
+    """Staged tenant rows with a NULL tenant_id, as logged by the load for the last batch date."""
     return _run_rejects(spark, data_dir, "staging.tenant", ("NULL_TENANT_ID",))
 
 
 def reject_null_user(spark, data_dir):
+    """Staged user rows with a NULL user_id, as logged by the load."""
     return _run_rejects(spark, data_dir, "staging.user", ("NULL_USER_ID",))
 
 
 def reject_null_customer(spark, data_dir):
+    """CRM rows with a NULL tenant_id, as logged by the load."""
     return _run_rejects(spark, data_dir, "staging.customer", ("NULL_TENANT_ID",))
 
 
 def reject_dup_tenant(spark, data_dir):
+    """Staged tenant rows that lose the per-tenant ranking, with their rank."""
     return _run_rejects(spark, data_dir, "staging.tenant", ("DUPLICATE_TENANT_ID",))
 
 
 def reject_dup_user(spark, data_dir):
+    """Staged user rows that lose the per-user ranking, with their rank."""
     return _run_rejects(spark, data_dir, "staging.user", ("DUPLICATE_USER_ID",))
 
 
 def reject_dup_customer(spark, data_dir):
+    """CRM rows that lose the per-tenant ranking by customer name, with their rank."""
     return _run_rejects(spark, data_dir, "staging.customer", ("DUPLICATE_TENANT_ID_IN_CUSTOMERS",))
 
 
 def reject_orphan_customer(spark, data_dir):
+    """CRM rows whose tenant is not among the staged tenants."""
     return _run_rejects(spark, data_dir, "staging.customer", ("CUSTOMER_FOR_UNKNOWN_TENANT",))
 
 
 def reject_orphan_user(spark, data_dir):
+    """Staged user rows whose tenant is unknown to the tenant dimension after the upsert."""
     return _run_rejects(spark, data_dir, "staging.user", ("UNKNOWN_TENANT_ID",))
 
 
 def reject_dup_usage(spark, data_dir):
+    """Staged usage rows that lose the per-usage_id ranking, with their rank."""
     return _run_rejects(spark, data_dir, "staging.feature_usage", ("DUPLICATE_USAGE_ID",))
 
 
 def reject_invalid_usage(spark, data_dir):
+    """Staged usage rows missing an id, a timestamp or a feature."""
     return _run_rejects(spark, data_dir, "staging.feature_usage", ("INVALID_FACT_BASIC",))
 
 
 def reject_negative_duration(spark, data_dir):
+    """Staged usage rows with a negative duration."""
     return _run_rejects(spark, data_dir, "staging.feature_usage", ("NEGATIVE_DURATION",))
 
 
 def reject_unknown_feature(spark, data_dir):
+    """Staged usage rows whose feature is not in the feature dimension."""
     return _run_rejects(spark, data_dir, "staging.feature_usage", ("UNKNOWN_FEATURE_ID",))
 
 
 def reject_fk_diagnosis(spark, data_dir):
+    """Candidates that cannot be loaded, with the first lookup that failed."""
     return _run_rejects(
         spark, data_dir, "staging.feature_usage",
         ("FK_TENANT_NOT_FOUND", "FK_FEATURE_NOT_FOUND", "FK_USER_NOT_FOUND_OR_NO_SCD2_MATCH", "FK_DATE_NOT_FOUND",
@@ -310,6 +340,7 @@ def reject_fk_diagnosis(spark, data_dir):
 
 
 def quarantine_all(spark, data_dir):
+    """Every reject entry of the load for the last batch date, all rules."""
     store, outcome = replayed_load(spark, data_dir)
     return store.quarantine().where(F.col("run_id") == outcome.run_id)
 
@@ -323,14 +354,17 @@ def _audit(spark, data_dir, check_names: tuple[str, ...]) -> DataFrame:
 
 
 def audit_staging_counts(spark, data_dir):
+    """Staging row counts recorded by the load at its start."""
     return _audit(spark, data_dir, ("staging_count",))
 
 
 def audit_load_counts(spark, data_dir):
+    """Rows the load upserted into the tenant and user dimensions and the fact."""
     return _audit(spark, data_dir, ("load_dim", "load_fact"))
 
 
 def audit_reject_total(spark, data_dir):
+    """The number of reject entries of the load, passed only at zero."""
     return _audit(spark, data_dir, ("dq_summary",))
 
 
@@ -400,37 +434,45 @@ def replay_idempotence_check(spark, data_dir):
 
 
 def constraint_check(spark, data_dir):
+    """Violations of the warehouse's declared keys and not-null columns, per constraint."""
     return checks.constraint_check(final_tables(spark, data_dir))
 
 
 def report_daily_usage(spark, data_dir):
+    """Usage events per date in the final fact."""
     return reports.report_daily_usage(final_tables(spark, data_dir)["fact_feature_usage"])
 
 
 def report_enrichment_coverage(spark, data_dir):
+    """All tenants and those with a CRM customer name."""
     return reports.report_enrichment_coverage(final_tables(spark, data_dir)["dim_tenant"])
 
 
 def report_missing_customer(spark, data_dir):
+    """Tenants without a CRM customer name."""
     return reports.report_missing_customer(final_tables(spark, data_dir)["dim_tenant"])
 
 
 def report_usage_by_customer_type(spark, data_dir):
+    """Usage events per CRM customer type, largest first."""
     t = final_tables(spark, data_dir)
     return reports.report_usage_by_customer_type(t["fact_feature_usage"], t["dim_tenant"])
 
 
 def report_user_history(spark, data_dir):
+    """Every user version with its tracked columns and validity."""
     return reports.report_user_history(final_tables(spark, data_dir)["dim_user"])
 
 
 def report_reject_summary(spark, data_dir):
+    """Reject entries of all successful runs per reason and severity."""
     return reports.report_reject_summary(warehouse(spark, data_dir).store.stored_rejects())
 
 
 # ------------------------------------------------------------ user history
 
 def user_history_rebuild(spark, data_dir):
+    """The user version history from every weekly user export in order."""
     return history.user_history(read_table(spark, data_dir, "user_rows"), read_table(spark, data_dir, "tenant_rows"))
 
 
@@ -439,24 +481,29 @@ def users_as_of_date(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
 
 
 def assign_surrogate_keys(spark, data_dir):
+    """The user surrogate key of every version of the history."""
     return user_history_rebuild(spark, data_dir).select("user_id", "valid_from", "user_sk")
 
 
 # ---------------------------------------------------------------- run log
 
 def run_ledger_state(spark, data_dir):
+    """One current row per run from the append-only run status log."""
     return runlog.run_ledger_state(read_table(spark, data_dir, "run_log"))
 
 
 def latest_successful_runs(spark, data_dir):
+    """Per pipeline, the latest batch date with a successful run."""
     return runlog.latest_successful_runs(run_ledger_state(spark, data_dir))
 
 
 def runs_to_restart(spark, data_dir):
+    """Pipeline and batch date pairs with no successful run, with the last attempt."""
     return runlog.runs_to_restart(run_ledger_state(spark, data_dir))
 
 
 def report_run_history(spark, data_dir):
+    """All runs, newest first."""
     return runlog.report_run_history(run_ledger_state(spark, data_dir))
 
 

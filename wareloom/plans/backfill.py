@@ -242,9 +242,11 @@ def execute_load(
         # Writes in the order of the load; each step reads the stored result
         # of the steps before it.  The calendar depends only on the usage
         # bounds, so it is written beside the tenant and user steps.  The
-        # reject plan is declared while the fact is written; writing the
-        # fact fills the cached lookup chain that the lookup diagnosis reads.
-        rejected = Observation(f"rejects_{run_id}_{seq}")
+        # rules that do not read the lookup chain are written beside the
+        # fact; the lookup diagnosis is appended once the fact's write has
+        # filled the cached chain.
+        rules_seen = Observation(f"rules_{run_id}_{seq}")
+        lookups_seen = Observation(f"lookups_{run_id}_{seq}")
         with ThreadPoolExecutor(max_workers=2) as pool:
             calendar = pool.submit(lambda: plan.dim_date)
             plan.dim_feature
@@ -253,9 +255,12 @@ def execute_load(
             calendar.result()
             plan.lookup_chain
             fact = pool.submit(lambda: plan.fact)
-            rejects = plan.rejects.observe(rejected, F.count(F.lit(1)).alias("n"))
+            store.write_rejects(run_id, plan.rule_rejects.observe(rules_seen, F.count(F.lit(1)).alias("n")))
             fact.result()
-        store.write_rejects(run_id, rejects)
+        store.write_rejects(
+            run_id, plan.reject_fk_diagnosis.observe(lookups_seen, F.count(F.lit(1)).alias("n")), append=True
+        )
+        rejected = {"n": rules_seen.get["n"] + lookups_seen.get["n"]}
         counts = plan.metrics(rejected)
         audit_rows = plan.audit_rows(counts)
         store.write_audit(run_id, audit_rows)

@@ -199,10 +199,14 @@ class WarehouseStore:
     def quarantine_path(self) -> str:
         return f"{self.root}/dq/rejected_rows"
 
-    def write_rejects(self, run_id: str, rejects: DataFrame) -> DataFrame:
-        """Write a run's reject entries to its partition of the quarantine."""
+    def write_rejects(self, run_id: str, rejects: DataFrame, append: bool = False) -> DataFrame:
+        """Write a run's reject entries to its partition of the quarantine.
+
+        The first write of a run replaces the partition (so a retried run
+        starts clean); ``append`` adds a further part of the same run.
+        """
         path = f"{self.quarantine_path()}/run_id={run_id}"
-        rejects.drop("run_id").write.mode("overwrite").parquet(path)
+        rejects.drop("run_id").write.mode("append" if append else "overwrite").parquet(path)
         return self.spark.read.schema(REJECTED_ROWS).parquet(path).select(
             F.lit(run_id).alias("run_id"), *[f.name for f in REJECTED_ROWS.fields if f.name != "run_id"]
         )

@@ -570,19 +570,25 @@ class LoadPlan:
         return {name: getattr(self, name) for name in REJECT_RULES}
 
     @cached_property
-    def rejects(self) -> DataFrame:
-        """The union of all rules' entries, overlaps kept.
+    def rule_rejects(self) -> DataFrame:
+        """Entries of every rule except the lookup diagnosis: they do not
+        read the lookup chain, so they can be written beside the fact.
 
         The usage rules come from :attr:`usage_rule_rejects` (one pass over
         staged usage); the others from their per-rule frames.
         """
-        usage_rules = {
+        skip = {
             "reject_dup_usage", "reject_invalid_usage", "reject_negative_duration", "reject_null_duration",
-            "reject_unknown_feature",
+            "reject_unknown_feature", "reject_fk_diagnosis",
         }
-        frames = [getattr(self, name) for name in REJECT_RULES if name not in usage_rules]
+        frames = [getattr(self, name) for name in REJECT_RULES if name not in skip]
         return union_all([*frames, self.usage_rule_rejects])
 
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """The union of all rules' entries, overlaps kept."""
+        return self.rule_rejects.unionByName(self.reject_fk_diagnosis)
+
     # --------------------------------------------------------------- audit
     def count_frames(self, rejects: DataFrame | None = None) -> dict[str, DataFrame]:
         """Frames whose row counts make up the audit metrics and the gate."""
@@ -614,7 +620,7 @@ class LoadPlan:
                 F.lit(name).alias("name"), "n"))
         return {r["name"]: int(r["n"]) for r in union_all(parts).collect()}
 
-    def metrics(self, rejects_observation: Observation) -> dict[str, int]:
+    def metrics(self, rejected: dict[str, int]) -> dict[str, int]:
         """The audit and gate counts of an executed load, from observed
         metrics, carried values and the staging counts; only the count of
         classified users, when computed, runs a job (over a cached frame)."""
@@ -638,7 +644,7 @@ class LoadPlan:
             "users_classified": users,
             "facts_upserted": obs("fact", "upserted", 0),
             "usage_events_on_date": obs("fact", "on_date", 0),
-            "rejected": int(rejects_observation.get["n"]),
+            "rejected": int(rejected["n"]),
             "max_tenant_sk": obs("dim_tenant", "max_sk", self.prior.max_tenant_sk),
             "max_user_sk": obs("dim_user", "max_sk", self.prior.max_user_sk),
             "max_feature_sk": obs("dim_feature", "max_sk", self.prior.max_feature_sk),
