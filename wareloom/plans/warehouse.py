@@ -62,6 +62,7 @@ from wareloom.schemas import (
 )
 from wareloom.sources.tables import StagingAsOf
 
+# Pipeline name of warehouse loads in the run ledger.
 PIPELINE = "staging_to_dw"
 
 TENANT_ATTRIBUTES = ("name", "plan", "region", "created_at", *CRM_COLUMNS)
