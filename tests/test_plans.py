@@ -58,3 +58,18 @@ def test_one_pass_usage_rules_equal_the_rule_frames(spark, sf_small, null_durati
     assert one_pass.exceptAll(per_rule).count() == 0
     assert per_rule.exceptAll(one_pass).count() == 0
     assert one_pass.count() > 0
+
+
+def test_one_pass_dimension_rules_equal_the_rule_frames(spark, sf_small):
+    from wareloom.operators.quality import union_all
+
+    inputs = LoadInputs(spark, RawTables.read(spark, sf_small))
+    d = dt.date(2025, 3, 8)
+    p = inputs.plan(WarehouseState.empty(spark), d, "rules-test", run_ts_for(d))
+    names = ["reject_null_customer", "reject_dup_customer", "reject_orphan_customer", "reject_null_tenant",
+             "reject_dup_tenant", "reject_null_user", "reject_dup_user", "reject_orphan_user"]
+    per_rule = union_all([getattr(p, n) for n in names])
+    one_pass = p.dimension_rule_rejects
+    assert one_pass.exceptAll(per_rule).count() == 0
+    assert per_rule.exceptAll(one_pass).count() == 0
+    assert one_pass.count() > 0

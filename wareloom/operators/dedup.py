@@ -41,6 +41,25 @@ def rank_rows(
     return nonnull.withColumn(rn, F.row_number().over(window))
 
 
+def rank_all_rows(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    tie_columns: Sequence[str] | None = None,
+    rn: str = "rn",
+) -> DataFrame:
+    """Every row, numbered within its key as :func:`rank_rows` numbers it;
+    rows with a NULL key keep ``rn`` NULL.
+
+    NULL-key rows are spread over partitions by a hash of the whole row, so
+    they never gather in one group however many there are.
+    """
+    ties = list(df.columns) if tie_columns is None else list(tie_columns)
+    spread = F.coalesce(F.col(key).cast("string"), F.concat(F.lit("\u0000"), F.xxhash64(*df.columns).cast("string")))
+    window = Window.partitionBy(spread).orderBy(*rank_order(order, ties, skip=[key]))
+    return df.withColumn(rn, F.when(F.col(key).isNotNull(), F.row_number().over(window)))
+
+
 def keep_best(
     df: DataFrame,
     key: str | Sequence[str],

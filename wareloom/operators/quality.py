@@ -8,6 +8,7 @@ key as text and the whole staged row as a JSON object with NULL fields kept.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,3 +72,47 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+@dataclass(frozen=True)
+class Rule:
+    """One quality rule of a single-pass evaluation: a reason logged for rows
+    where ``condition`` holds, with its severity, the record key to log and
+    whether the payload carries the row's rank ``rn``."""
+
+    reason: str
+    condition: Column
+    severity: str
+    record_pk: Column
+    with_rank: bool = False
+
+
+def rule_entries(
+    df: DataFrame, source_table: str, rules: Sequence[Rule], payload_columns: Sequence[str], run_id: str, rejected_at
+) -> DataFrame:
+    """Every rule's entries in one pass over ``df``: each row is exploded into
+    one entry per rule it breaks (rules overlap; a row may yield several).
+
+    ``df`` has ``payload_columns`` and, when a rule uses it, ``rn``.
+    """
+    picks = F.array(*[F.when(r.condition, F.lit(i)) for i, r in enumerate(rules)])
+    exploded = df.select("*", F.explode(F.filter(picks, lambda x: x.isNotNull())).alias("_rule"))
+
+    def per_rule(attr):
+        expr = None
+        for i, r in enumerate(rules):
+            value = attr(r)
+            expr = F.when(F.col("_rule") == i, value) if expr is None else expr.when(F.col("_rule") == i, value)
+        return expr
+
+    ranked_payload = payload_json([*payload_columns, "rn"])
+    plain_payload = payload_json(payload_columns)
+    return exploded.select(
+        F.lit(run_id).cast("string").alias("run_id"),
+        F.lit(source_table).alias("source_table"),
+        per_rule(lambda r: F.lit(r.reason)).alias("reject_reason"),
+        per_rule(lambda r: F.lit(r.severity)).alias("reject_severity"),
+        per_rule(lambda r: r.record_pk.cast("string")).alias("record_pk"),
+        per_rule(lambda r: ranked_payload if r.with_rank else plain_payload).alias("record_payload"),
+        ntz_literal(rejected_at).alias("rejected_at"),
+    )

@@ -35,8 +35,18 @@ from pyspark.sql import functions as F
 from wareloom.functions.columns import date_key, ntz_literal, payload_json, rank_order
 from wareloom.operators import facts as fx
 from wareloom.operators.calendar import calendar_build, date_bounds, empty_calendar
-from wareloom.operators.dedup import keep_best, losers, rank_rows, winners
-from wareloom.operators.quality import ERROR, NULL_KEY_TEXT, WARN, null_key, orphans, quarantine_rows, union_all
+from wareloom.operators.dedup import keep_best, losers, rank_all_rows, rank_rows, winners
+from wareloom.operators.quality import (
+    ERROR,
+    NULL_KEY_TEXT,
+    WARN,
+    Rule,
+    null_key,
+    orphans,
+    quarantine_rows,
+    rule_entries,
+    union_all,
+)
 from wareloom.operators.scd import (
     classify_changes,
     drop_orphans,
@@ -570,20 +580,53 @@ class LoadPlan:
         the load logs them."""
         return {name: getattr(self, name) for name in REJECT_RULES}
 
+    @cached_property
+    def dimension_rule_rejects(self) -> DataFrame:
+        """The CRM, tenant and user rules, one pass per source (equal to the
+        union of their per-rule frames)."""
+        def present(df: DataFrame, key: str, name: str) -> DataFrame:
+            ids = df.where(F.col(key).isNotNull()).select(F.col(key).alias(f"_{name}")).distinct()
+            return ids.withColumn(f"_{name}_hit", F.lit(True))
+
+        none = F.lit(None).cast("string")
+        crm = rank_all_rows(self.customers, "tenant_id", [F.col("customer_name").asc_nulls_last()], CUSTOMER_COLS)
+        crm = crm.join(present(self.staging.tenants, "tenant_id", "st"), F.col("tenant_id") == F.col("_st"), "left")
+        crm_rules = [
+            Rule(NULL_TENANT_ID, F.col("tenant_id").isNull(), ERROR, none),
+            Rule(DUPLICATE_CUSTOMER, F.col("rn") > 1, WARN, F.col("tenant_id"), with_rank=True),
+            Rule(CUSTOMER_FOR_UNKNOWN_TENANT, F.col("tenant_id").isNotNull() & F.col("_st_hit").isNull(), WARN,
+                 F.col("tenant_id")),
+        ]
+        tenants = rank_all_rows(self.staging.tenants, "tenant_id", [F.col("created_at").desc_nulls_last()], TENANT_COLS)
+        tenant_rules = [
+            Rule(NULL_TENANT_ID, F.col("tenant_id").isNull(), ERROR, none),
+            Rule(DUPLICATE_TENANT_ID, F.col("rn") > 1, WARN, F.col("tenant_id"), with_rank=True),
+        ]
+        users = rank_all_rows(
+            self.staging.users, "user_id",
+            [F.col("last_login_at").desc_nulls_last(), F.col("created_at").desc_nulls_last()], USER_COLS,
+        )
+        users = users.join(present(self.dim_tenant, "tenant_id", "dt"), F.col("tenant_id") == F.col("_dt"), "left")
+        user_rules = [
+            Rule(NULL_USER_ID, F.col("user_id").isNull(), ERROR, none),
+            Rule(DUPLICATE_USER_ID, F.col("rn") > 1, WARN, F.col("user_id"), with_rank=True),
+            Rule(UNKNOWN_TENANT_ID,
+                 F.col("user_id").isNotNull() & F.col("tenant_id").isNotNull() & F.col("_dt_hit").isNull(), ERROR,
+                 F.col("user_id")),
+        ]
+        return union_all([
+            rule_entries(crm, SRC_CUSTOMER, crm_rules, CUSTOMER_COLS, self.run_id, self.run_ts),
+            rule_entries(tenants, SRC_TENANT, tenant_rules, TENANT_COLS, self.run_id, self.run_ts),
+            rule_entries(users, SRC_USER, user_rules, USER_COLS, self.run_id, self.run_ts),
+        ])
+
     @cached_property
     def rule_rejects(self) -> DataFrame:
         """Entries of every rule except the lookup diagnosis: they do not
-        read the lookup chain, so they can be written beside the fact.
-
-        The usage rules come from :attr:`usage_rule_rejects` (one pass over
-        staged usage); the others from their per-rule frames.
-        """
-        skip = {
-            "reject_dup_usage", "reject_invalid_usage", "reject_negative_duration", "reject_null_duration",
-            "reject_unknown_feature", "reject_fk_diagnosis",
-        }
-        frames = [getattr(self, name) for name in REJECT_RULES if name not in skip]
-        return union_all([*frames, self.usage_rule_rejects])
+        read the lookup chain, so they can be written beside the fact.  One
+        pass per source: :attr:`dimension_rule_rejects` and
+        :attr:`usage_rule_rejects`."""
+        return self.dimension_rule_rejects.unionByName(self.usage_rule_rejects)
 
     @cached_property
     def rejects(self) -> DataFrame:
