@@ -29,7 +29,7 @@ from wareloom.functions.columns import date_key
 from wareloom.plans.store import Snapshot, WarehouseStore
 from wareloom.plans.warehouse import PIPELINE, Bounds, LoadPlan
 from wareloom.sources.crm import cast_crm_text
-from wareloom.sources.tables import RawTables, batch_dates, staging_as_of
+from wareloom.sources.tables import RawTables, batch_dates, export_in_force, staging_as_of
 
 # The batch date range the warehouse is loaded for by default.
 FIRST_BATCH = dt.date(2025, 3, 1)
@@ -132,10 +132,9 @@ class LoadInputs:
     def applied(self, batch_date: dt.date) -> dict[str, str | None]:
         """What a load for ``batch_date`` applies: export dates, the feature
         list and the CRM extract."""
-        staging = staging_as_of(self.raw, batch_date, self.export_dates)
         return {
-            "tenant_export": _iso(staging.tenant_export),
-            "user_export": _iso(staging.user_export),
+            "tenant_export": _iso(export_in_force(self.export_dates["tenant_rows"], batch_date)),
+            "user_export": _iso(export_in_force(self.export_dates["user_rows"], batch_date)),
             "feature_list": self.tokens["feature_list"],
             "crm": self.tokens["crm"],
         }
@@ -171,11 +170,10 @@ class LoadInputs:
 
     def staged_counts(self, batch_date: dt.date) -> dict[str, int]:
         """Rows of each staging table a load for ``batch_date`` sees."""
-        staging = staging_as_of(self.raw, batch_date, self.export_dates)
         per = {t: {r[0]: r[1] for r in self.batch_stats[t]} for t in ("tenant", "user")}
         return {
-            "staging.tenant": per["tenant"].get(staging.tenant_export, 0),
-            "staging.user": per["user"].get(staging.user_export, 0),
+            "staging.tenant": per["tenant"].get(export_in_force(self.export_dates["tenant_rows"], batch_date), 0),
+            "staging.user": per["user"].get(export_in_force(self.export_dates["user_rows"], batch_date), 0),
             "staging.feature_usage": sum(r[1] for r in self.batch_stats["usage"] if r[0] <= batch_date),
         }
 
