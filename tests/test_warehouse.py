@@ -80,3 +80,14 @@ def test_failed_gate_publishes_nothing(spark, loaded):
     ledger = {r.status for r in store.ledger().collect()}
     assert ledger == {"running", "failed"}
     assert store.published() == []
+
+
+def test_loaded_on_is_the_first_publishing_run(spark, loaded):
+    result, _ = loaded
+    first = {}
+    for snap in result.store.published():
+        fact = result.store.state_of(snap).fact
+        for r in fact.select("usage_id").collect():
+            first.setdefault(r.usage_id, snap.batch_date)
+    final = {r.usage_id: r.loaded_on for r in result.store.state_of(result.final).fact.collect()}
+    assert final == first

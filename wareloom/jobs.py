@@ -394,28 +394,21 @@ def post_run_gate(spark, data_dir):
 
 
 def late_usage_pickup(spark, data_dir):
-    """Usage ids first loaded by a run later than their arrival batch."""
-    wh = warehouse(spark, data_dir)
-    final = wh.final
-    loaded = None
-    for snap in wh.published:
-        path = snap.tables.get("fact_feature_usage")
-        if path is None:
-            continue
-        part = wh.store.read_table_at("fact_feature_usage", path).select(
-            "usage_id", F.lit(snap.batch_date).alias("run_date")
-        )
-        loaded = part if loaded is None else loaded.unionByName(part)
-    if loaded is None or final is None:
-        return spark.createDataFrame([], "usage_id string, arrival_date date, first_loaded_date date, days_waiting int")
-    first = loaded.groupBy("usage_id").agg(F.min("run_date").alias("first_loaded_date"))
-    in_final = wh.store.read_table_at("fact_feature_usage", final.tables["fact_feature_usage"]).select("usage_id")
+    """Usage ids first loaded by a run later than their arrival batch.
+
+    The fact records, per usage id, the batch date of the run that first
+    inserted it (``loaded_on``); failed runs publish nothing, so their dates
+    never appear.  Arrival is the least batch date among the id's staged rows.
+    """
+    fact = final_tables(spark, data_dir)["fact_feature_usage"].select(
+        "usage_id", F.col("loaded_on").alias("first_loaded_date")
+    )
     arrival = (
         read_table(spark, data_dir, "usage_rows").where(F.col("usage_id").isNotNull())
         .groupBy("usage_id").agg(F.min("batch_date").alias("arrival_date"))
     )
     return (
-        in_final.join(first, "usage_id").join(arrival, "usage_id")
+        fact.join(arrival, "usage_id")
         .where(F.col("first_loaded_date") > F.col("arrival_date"))
         .select("usage_id", "arrival_date", "first_loaded_date",
                 F.datediff("first_loaded_date", "arrival_date").cast("int").alias("days_waiting"))

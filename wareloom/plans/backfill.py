@@ -339,7 +339,7 @@ _BUILT: dict[tuple, BackfillResult] = {}
 
 # Version of the stored warehouse layout and load semantics; a stored
 # warehouse is reused only when it was built by the same version.
-STORE_LAYOUT = "wareloom-0.1.0-3"
+STORE_LAYOUT = "wareloom-0.1.0-4"
 
 
 def _fingerprint(data_dir: str, start: dt.date, end: dt.date) -> str:

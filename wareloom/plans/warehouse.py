@@ -555,11 +555,25 @@ class LoadPlan:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The usage fact after upserting :attr:`fact_rows`."""
+        """The usage fact after upserting :attr:`fact_rows`.
+
+        One full outer join of the stored fact with the new rows: a new row
+        replaces the stored row of its usage_id whatever its values, keeping
+        the stored ``loaded_on``; new usage ids get this batch date.
+        """
         cols = [f.name for f in FACT_USAGE.fields]
-        src = self.fact_rows.select(*cols)
-        kept = self.prior.fact.join(src.select("usage_id"), "usage_id", "left_anti").withColumn("_src", F.lit(False))
-        upserted = kept.unionByName(src.withColumn("_src", F.lit(True)))
+        values = [c for c in cols if c not in ("usage_id", "loaded_on")]
+        src = self.fact_rows.select("usage_id", *[F.col(c).alias(f"_n_{c}") for c in values]).withColumn(
+            "_src", F.lit(True)
+        )
+        joined = self.prior.fact.join(src, "usage_id", "full_outer")
+        new = F.col("_src").isNotNull()
+        upserted = joined.select(
+            "usage_id",
+            *[F.when(new, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in values],
+            F.coalesce(F.col("loaded_on"), F.lit(self.batch_date)).alias("loaded_on"),
+            new.alias("_src"),
+        )
         observed = self._observed(
             "fact", upserted, F.count_if(F.col("_src")).alias("upserted"),
             F.count_if(F.col("date_id") == date_key(F.lit(self.batch_date))).alias("on_date"),

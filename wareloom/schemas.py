@@ -70,9 +70,11 @@ DIM_USER = _s(
     ("user_sk", L), ("user_id", S), ("tenant_id", S), ("email", S), ("role", S), ("created_at", TS),
     ("last_login_at", TS), ("valid_from", D), ("valid_to", D), ("is_current", B), ("scd_hash", S),
 )
+# The usage fact; ``loaded_on`` is bookkeeping: the batch date of the run
+# that first inserted the usage id, kept when later runs replace the row.
 FACT_USAGE = _s(
     ("usage_id", S), ("tenant_sk", L), ("user_sk", L), ("feature_sk", L), ("date_id", I), ("used_at", TS),
-    ("duration_sec", I),
+    ("duration_sec", I), ("loaded_on", D),
 )
 
 ETL_RUN = _s(
