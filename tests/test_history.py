@@ -48,3 +48,42 @@ def test_as_of_date_picks_the_holding_version(spark, sf_small):
     got = users_as_of(hist, x)
     assert got.count() == got.select("user_id").distinct().count()
     assert got.where(F.col("valid_from") > F.lit(x)).count() == 0
+
+
+def test_random_exports_merge_like_the_history(spark):
+    """Random export sequences (made up for the test): users come and go,
+    change tenant, email or role, and some tenants appear late."""
+    import datetime as dt
+    import random
+
+    from wareloom.schemas import STAGING_TENANT
+
+    for seed in range(3):
+        rnd = random.Random(seed)
+        dates = [dt.date(2025, 3, 1) + dt.timedelta(days=7 * i) for i in range(5)]
+        users, tenants = [], []
+        for i, d in enumerate(dates):
+            for t in ("t1", "t2", "t3")[: 1 + i % 3]:
+                tenants.append((t, "n", "p", "r", None, d))
+            for u in range(8):
+                if rnd.random() < 0.2:
+                    continue
+                tenants_here = rnd.choice(["t1", "t2", "t3", None])
+                role = rnd.choice(["viewer", "admin", "", None])
+                email = rnd.choice(["a@x", "b@x", "", None])
+                login = dt.datetime(2025, 1, 1) + dt.timedelta(days=rnd.randrange(90))
+                created = rnd.choice([None, dt.datetime(2024, 1, 1) + dt.timedelta(days=rnd.randrange(9))])
+                users.append((f"u{u}", tenants_here, email, role, created, login, d))
+                if rnd.random() < 0.15:  # a repeated user row with another login
+                    users.append((f"u{u}", rnd.choice(["t1", "t9"]), email, role, created,
+                                  login - dt.timedelta(days=1), d))
+        ucols = [f.name for f in STAGING_USER.fields]
+        user_df = spark.createDataFrame(users, ", ".join(
+            f"{c} {t}" for c, t in zip([*ucols, "batch_date"],
+                                       ["string"] * 4 + ["timestamp_ntz", "timestamp_ntz", "date"])))
+        tcols = [f.name for f in STAGING_TENANT.fields]
+        tenant_df = spark.createDataFrame(tenants, ", ".join(
+            f"{c} {t}" for c, t in zip([*tcols, "batch_date"], ["string"] * 4 + ["timestamp_ntz", "date"])))
+        fast = {(r.user_id, r.valid_from): tuple(r) for r in user_history(user_df, tenant_df).collect()}
+        slow = {(r.user_id, r.valid_from): tuple(r) for r in _sequential(spark, user_df, tenant_df).collect()}
+        assert fast == slow, seed
