@@ -91,3 +91,12 @@ def test_loaded_on_is_the_first_publishing_run(spark, loaded):
             first.setdefault(r.usage_id, snap.batch_date)
     final = {r.usage_id: r.loaded_on for r in result.store.state_of(result.final).fact.collect()}
     assert final == first
+
+
+def test_reject_trend_adds_up_to_the_stored_rejects(spark, loaded):
+    from wareloom.plans.reports import report_reject_trend
+
+    result, _ = loaded
+    trend = report_reject_trend(result.store.stored_rejects(), result.store.successful_runs()).collect()
+    assert sum(r.rejected for r in trend) == result.store.stored_rejects().count()
+    assert {r.batch_date for r in trend} <= set(DATES)

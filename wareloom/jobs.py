@@ -462,6 +462,13 @@ def report_reject_summary(spark, data_dir):
     return reports.report_reject_summary(warehouse(spark, data_dir).store.stored_rejects())
 
 
+def reject_trend(spark, data_dir):
+    """Reject entries of every successful backfill run per batch date, reason
+    and severity: when each kind of defect appears and how it grows."""
+    store = warehouse(spark, data_dir).store
+    return reports.report_reject_trend(store.stored_rejects(), store.successful_runs())
+
+
 # ------------------------------------------------------------ user history
 
 def user_history_rebuild(spark, data_dir):

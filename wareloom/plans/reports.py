@@ -52,3 +52,17 @@ def report_reject_summary(rejects: DataFrame) -> DataFrame:
         rejects.groupBy("reject_reason", "reject_severity").agg(F.count(F.lit(1)).cast("long").alias("rejected"))
         .orderBy(F.col("rejected").desc(), "reject_reason", "reject_severity")
     )
+
+
+def report_reject_trend(rejects: DataFrame, runs: DataFrame) -> DataFrame:
+    """Quarantine entries per run batch date, reason and severity, by date.
+
+    ``runs`` maps run_id to batch_date (the ledger's successful runs); a
+    sudden rise of one reason marks the day a defect started.
+    """
+    return (
+        rejects.join(runs.select("run_id", "batch_date"), "run_id")
+        .groupBy("batch_date", "reject_reason", "reject_severity")
+        .agg(F.count(F.lit(1)).cast("long").alias("rejected"))
+        .orderBy("batch_date", "reject_reason", "reject_severity")
+    )
