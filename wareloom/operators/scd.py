@@ -185,19 +185,31 @@ def scd2_merge(
 ) -> DataFrame:
     """Apply classified incoming rows to a type 2 dimension.
 
-    Expired and touched versions replace their stored rows, opened versions
-    are added, and every other version passes through unchanged.
+    One left join of every stored version with the classified keys: the
+    current version of a changed key is expired, that of an unchanged key
+    touched, every other version passes through unchanged; opened versions
+    are added.  Equal to replacing the rows of :func:`expire_versions` and
+    :func:`touch_versions` and adding :func:`open_versions`, with one pass
+    over the stored dimension.
     """
-    expired = expire_versions(dim, classified, batch_date, key)
-    touched = touch_versions(dim, classified, key)
-    opened = open_versions(classified, batch_date, max_sk)
-    replaced = classified.where(F.col("change").isin("changed", "unchanged")).select(F.col(key).alias("_r_key"))
-    untouched = dim.join(
-        replaced, (F.col(key) == F.col("_r_key")) & F.col("is_current"), "left_anti"
-    )
-    return (
-        untouched.select(*USER_VERSION_COLUMNS)
-        .unionByName(expired)
-        .unionByName(touched)
-        .unionByName(opened)
+    inc = classified.select(
+        F.col(key).alias("_in_key"),
+        F.col("change").alias("_change"),
+        F.col("created_at").alias("_in_created_at"),
+        F.col("last_login_at").alias("_in_last_login_at"),
     )
+    joined = dim.join(inc, F.col(key) == F.col("_in_key"), "left")
+    current = F.col("is_current")
+    expire = current & (F.col("_change") == F.lit("changed"))
+    touch = current & (F.col("_change") == F.lit("unchanged"))
+    closed_to = F.coalesce(_valid_from_guard(batch_date), F.date_sub(F.lit(batch_date), 1))
+    columns = {
+        "valid_to": F.when(expire, closed_to).otherwise(F.col("valid_to")),
+        "is_current": F.when(expire, F.lit(False)).otherwise(current),
+        "created_at": F.when(touch, F.coalesce(F.col("created_at"), F.col("_in_created_at")))
+        .otherwise(F.col("created_at")),
+        "last_login_at": F.when(touch, F.greatest(F.col("last_login_at"), F.col("_in_last_login_at")))
+        .otherwise(F.col("last_login_at")),
+    }
+    versions = joined.select(*[columns.get(c, F.col(c)).alias(c) for c in USER_VERSION_COLUMNS])
+    return versions.unionByName(open_versions(classified, batch_date, max_sk))
