@@ -87,3 +87,23 @@ def test_random_exports_merge_like_the_history(spark):
         fast = {(r.user_id, r.valid_from): tuple(r) for r in user_history(user_df, tenant_df).collect()}
         slow = {(r.user_id, r.valid_from): tuple(r) for r in _sequential(spark, user_df, tenant_df).collect()}
         assert fast == slow, seed
+
+
+
+def test_history_matches_sql(spark, data_root):
+    import os
+
+    import duckdb
+
+    from wareloom.plans.history import USER_HISTORY_SQL
+
+    for folder in ("sf0.001", "sf0.01", "odd"):
+        path = os.path.join(data_root, folder)
+        con = duckdb.connect()
+        for t in ("user_rows", "tenant_rows"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(path, t + '.parquet')}')")
+        want = sorted(map(tuple, con.execute(USER_HISTORY_SQL).fetchall()), key=repr)
+        users = read_table(spark, path, "user_rows")
+        tenants = read_table(spark, path, "tenant_rows")
+        got = sorted((tuple(r) for r in user_history(users, tenants).collect()), key=repr)
+        assert got == want, folder

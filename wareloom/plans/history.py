@@ -119,3 +119,52 @@ def users_as_of(history: DataFrame, as_of: dt.date) -> DataFrame:
     return history.where(
         (F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (F.col("valid_to") >= d))
     ).select("user_id", "tenant_id", "email", "role", "valid_from")
+
+
+# Oracle SQL (DuckDB) for the user history over views user_rows and
+# tenant_rows; surrogate keys numbered by export date, then md5 of the key.
+USER_HISTORY_SQL = """
+WITH best AS (
+  SELECT * FROM (
+    SELECT user_id, tenant_id, email, role, created_at, last_login_at, batch_date,
+           row_number() OVER (PARTITION BY batch_date, user_id ORDER BY last_login_at DESC NULLS LAST,
+             created_at DESC NULLS LAST, tenant_id ASC NULLS LAST, email ASC NULLS LAST, role ASC NULLS LAST) AS rn
+    FROM user_rows WHERE user_id IS NOT NULL) WHERE rn = 1
+), hashed AS (
+  SELECT user_id, tenant_id, email, r AS role, created_at, last_login_at, batch_date,
+         md5(coalesce(tenant_id, '') || '|' || coalesce(email, '') || '|' || r) AS scd_hash
+  FROM (SELECT *, CASE WHEN role IS NULL OR role = '' THEN 'unknown' ELSE role END AS r FROM best)
+), since AS (
+  SELECT tenant_id, min(batch_date) AS s FROM tenant_rows WHERE tenant_id IS NOT NULL GROUP BY tenant_id
+), kept AS (
+  SELECT h.* FROM hashed h LEFT JOIN since USING (tenant_id) WHERE h.tenant_id IS NULL OR since.s <= h.batch_date
+), starts AS (
+  SELECT *, coalesce(lag(scd_hash) OVER (PARTITION BY user_id ORDER BY batch_date) <> scd_hash, true) AS st
+  FROM kept
+), numbered AS (
+  SELECT *, sum(CASE WHEN st THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY batch_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ver
+  FROM starts
+), versions AS (
+  SELECT user_id, ver, min(batch_date) AS valid_from,
+         first(tenant_id ORDER BY batch_date) AS tenant_id, first(email ORDER BY batch_date) AS email,
+         first(role ORDER BY batch_date) AS role, first(scd_hash ORDER BY batch_date) AS scd_hash,
+         first(created_at ORDER BY batch_date) FILTER (WHERE created_at IS NOT NULL) AS created_at,
+         max(last_login_at) AS last_login_at
+  FROM numbered GROUP BY user_id, ver
+), closed AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS next_from FROM versions
+)
+SELECT CAST(row_number() OVER (ORDER BY valid_from, md5(user_id || '|' || CAST(valid_from AS VARCHAR)), user_id)
+            AS BIGINT) AS user_sk,
+       user_id, tenant_id, email, role, created_at, last_login_at, valid_from,
+       CAST(next_from - INTERVAL 1 DAY AS DATE) AS valid_to, next_from IS NULL AS is_current, scd_hash
+FROM closed
+"""
+
+USERS_AS_OF_SQL = f"""
+SELECT user_id, tenant_id, email, role, valid_from FROM ({USER_HISTORY_SQL})
+WHERE valid_from <= DATE '2025-04-01' AND (valid_to IS NULL OR valid_to >= DATE '2025-04-01')
+"""
+
+SURROGATE_KEYS_SQL = f"SELECT user_id, valid_from, user_sk FROM ({USER_HISTORY_SQL})"
