@@ -597,3 +597,11 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS date, CAST(year(d
        CAST(isodow(d) AS INTEGER) AS day_of_week, dayname(d) AS day_name, isodow(d) >= 6 AS is_weekend
 FROM d
 """
+
+SEED_FEATURE_DIM_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY md5(feature_id), feature_id) AS BIGINT) AS feature_sk,
+       feature_id, name, category, introduced_at
+FROM (SELECT *, row_number() OVER (PARTITION BY feature_id ORDER BY name ASC NULLS LAST, category ASC NULLS LAST,
+                                   introduced_at ASC NULLS LAST) AS rn
+      FROM feature_list WHERE feature_id IS NOT NULL) WHERE rn = 1
+"""
