@@ -43,7 +43,7 @@ def _norm(rows):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, folder, name, job, sql):
     path = os.path.join(data_root, folder)
     if not os.path.isdir(path):
