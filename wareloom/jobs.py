@@ -48,13 +48,19 @@ def query_run_ts(batch_date: dt.date) -> dt.datetime:
     return run_ts_for(batch_date) + dt.timedelta(hours=12)
 
 
-_INPUTS: dict[str, LoadInputs] = {}
+_INPUTS: dict[tuple, LoadInputs] = {}
+
+
+def _app(spark: SparkSession) -> str:
+    """Identity of the session's Spark application: shared frames belong to it."""
+    return spark.sparkContext.applicationId
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> LoadInputs:
-    if data_dir not in _INPUTS:
-        _INPUTS[data_dir] = LoadInputs(spark, RawTables.read(spark, data_dir))
-    return _INPUTS[data_dir]
+    key = (_app(spark), data_dir)
+    if key not in _INPUTS:
+        _INPUTS[key] = LoadInputs(spark, RawTables.read(spark, data_dir))
+    return _INPUTS[key]
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> BackfillResult:
@@ -82,7 +88,7 @@ def load_plan(
     Nothing is published.  The plan is shared by the jobs that inspect its
     steps, and each step's result is kept once computed.
     """
-    key = (data_dir, batch_date, null_duration_rule)
+    key = (_app(spark), data_dir, batch_date, null_duration_rule)
     if key not in _PLANS:
         wh = warehouse(spark, data_dir)
         prior = wh.store.state_of(wh.before(batch_date))
@@ -117,7 +123,7 @@ def replayed_load(spark: SparkSession, data_dir: str, batch_date: dt.date = DEFA
     ledger rows, and publishes its own snapshot.  Returns the store and the
     outcome.
     """
-    key = (data_dir, batch_date, after_final)
+    key = (_app(spark), data_dir, batch_date, after_final)
     if key not in _REPLAYS:
         wh = warehouse(spark, data_dir)
         prior = wh.final if after_final else wh.before(batch_date)

@@ -371,7 +371,7 @@ def published_warehouse(
     or another process, reads the published state instead of loading again.
     With ``reuse_stored`` off the dates are loaded anew into a fresh store.
     """
-    key = (data_dir, start, end)
+    key = (spark.sparkContext.applicationId, data_dir, start, end)
     if reuse_stored and key in _BUILT:
         return _BUILT[key]
     base = f"{checkpoint_root(spark)}/wareloom/warehouse/{_fingerprint(data_dir, start, end)}"
