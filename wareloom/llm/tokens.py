@@ -11,6 +11,9 @@ space is handed to the library whole.
 from __future__ import annotations
 
 import os
+from array import array
+from itertools import islice
+from string import punctuation
 
 import numpy as np
 import regex
@@ -38,64 +41,67 @@ def _printable_bytes() -> dict[int, int]:
 class WordTokenizer:
     """Ids of texts as little-endian unsigned 32-bit bytes.
 
-    ``remembered`` bounds the words kept per generation; two generations are
-    held, and words used again move to the younger one.
+    ``remembered`` bounds the words kept; beyond it the older half is forgotten.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 500_000):
         self.library = Tokenizer.from_file(path)
         self.model = self.library.model
         self.model._resize_cache(0)
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.bytes_shown = _printable_bytes()
         self.remembered = remembered
-        self.young: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """All ids of ``text``; a null or empty text has none."""
         if not text:
             return b""
-        words = text.replace("\n", " \n").split(" ")
-        first = words[0]
-        words[0] = "\n"
-        ids = list(map(self.young.get, words))
-        ids[0] = self._encode_word(first) if first else b""
-        if ids[0] is None:
-            return self._encode_by_library(text)
+        first, *words = text.replace("\n", " \n").split(" ")
+        ids = list(map(self.known.get, words))
         if None in ids:
-            at = -1
-            for _ in range(ids.count(None)):
-                at = ids.index(None, at + 1)
-                found = self._look_up(words[at])
+            for at, found in enumerate(ids):
                 if found is None:
-                    return self._encode_by_library(text)
-                ids[at] = found
-        return b"".join(ids)
-
-    def _look_up(self, word: str) -> bytes | None:
-        found = self.young.get(word) or self.old.get(word)
-        if found is None:
-            found = self._encode_word(word if word[:1] == "\n" else " " + word)
+                    ids[at] = found = self.known.get(words[at]) or self._learn(words[at])
+                    if found is None:
+                        return self._encode_by_library(text)
+        start = self._encode_pieces(first) if first else b""
+        return self._encode_by_library(text) if start is None else start + b"".join(ids)
+
+    def _learn(self, word: str) -> bytes | None:
+        """Ids of a word after a space, or after its own line feed.
+
+        None if it is empty or holds more white space.
+        """
+        letters = word.rstrip(punctuation)
+        if letters != word and letters.isalpha():
+            end = word[len(letters) :]
+            found = (self.known.get(letters) or self._learn(letters)) + self._merge(end)
+        elif letters.isalpha() and letters.isascii():
+            found = self._merge("\u0120" + letters)
+        else:
+            found = self._encode_pieces(word if word[:1] == "\n" else " " + word)
             if found is None:
                 return None
-        if len(self.young) >= self.remembered:
-            self.old, self.young = self.young, {}
-        self.young[word] = found
+        if len(self.known) >= self.remembered:
+            for old in list(islice(self.known, self.remembered // 2)):
+                del self.known[old]
+        self.known[word] = found
         return found
 
-    def _encode_word(self, piece: str) -> bytes | None:
+    def _encode_pieces(self, piece: str) -> bytes | None:
         """Ids of one word with the white space before it, None if it has more."""
         visible = piece[1:] if piece[0] in " \n" else piece
-        if len(visible.split()) != 1 or len(visible.split()[0]) != len(visible):
+        if visible.split() != [visible]:
             return None
-        if "<|" in piece or max(piece) > "ɏ":
+        if "<|" in piece or max(piece) > "\u024f":
             return self._encode_by_library(piece)
-        ids = []
-        for part in self.split(piece):
-            shown = part.encode().decode("latin-1").translate(self.bytes_shown)
-            ids += [token.id for token in self.model.tokenize(shown)]
-        return np.array(ids, dtype="<u4").tobytes()
+        shown = (part.encode().decode("latin-1").translate(self.bytes_shown) for part in self.split(piece))
+        return b"".join(map(self._merge, shown))
+
+    def _merge(self, shown: str) -> bytes:
+        """Ids that the vocabulary's merges give for one part of the split."""
+        return array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
 
     def _encode_by_library(self, text: str) -> bytes:
         ids = self.library.encode(text, add_special_tokens=False).ids
