@@ -35,7 +35,7 @@ INDEX_COLUMNS = (
     "file string, record long, doc_id long, byte_offset long, byte_length long, file_start long, "
     "id_bytes int"
 )
-TEXT_BYTES_PER_FILE = 128 << 20
+TEXT_BYTES_PER_FILE = 32 << 20
 
 
 def masked_checksum(data: bytes) -> int:
@@ -156,10 +156,13 @@ def corpus_positions(records: DataFrame, index: DataFrame) -> DataFrame:
     before = files.select(
         F.col("file").alias("in_file"), (F.sum("tokens").over(by_file) - F.col("tokens")).alias("before")
     )
-    return records.join(before, records.file == before.in_file).select(
-        "doc_id", (F.col("before") + F.col("file_start")).alias("start"),
+    digests = records.select(
+        "file", "doc_id", "file_start",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
     )
+    return digests.join(before, digests.file == before.in_file).select(
+        "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids_crc32"
+    )
 
 
 def token_records(spark, data_dir: str) -> DataFrame:
