@@ -62,9 +62,12 @@ def source_targets(
 
 
 def _rank(doc_id: Column, chance: Column, seed: int) -> Column:
-    """Pareto rank r / (1 + r) in 0..1, where r is odds(u) / odds(chance)."""
+    """Pareto rank r / (1 + r) in 0..1, where r is odds(u) / odds(chance).
+
+    Null if there is no chance.
+    """
     uniform = (F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 50)) + 0.5) / float(1 << 50)
-    ratio = uniform * (1 - chance) / ((1 - uniform) * chance)
+    ratio = F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
     return ratio / (1 + ratio)
 
 
