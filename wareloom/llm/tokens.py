@@ -44,7 +44,7 @@ class WordTokenizer:
     ``remembered`` bounds the words kept; beyond it the older half is forgotten.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 350_000):
         self.library = Tokenizer.from_file(path)
         self.model = self.library.model
         self.model._resize_cache(0)
