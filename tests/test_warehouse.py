@@ -100,3 +100,15 @@ def test_reject_trend_adds_up_to_the_stored_rejects(spark, loaded):
     trend = report_reject_trend(result.store.stored_rejects(), result.store.successful_runs()).collect()
     assert sum(r.rejected for r in trend) == result.store.stored_rejects().count()
     assert {r.batch_date for r in trend} <= set(DATES)
+
+
+def test_rerun_keeps_the_published_tables(loaded):
+    result, inputs = loaded
+    last = result.final
+    before = {name: frame.count() for name, frame in result.store.state_of(last).tables().items()}
+    again = execute_load(
+        result.store, inputs, last, last.batch_date, last.run_id, run_ts_for(last.batch_date), last.seq + 1,
+        reuse_unchanged=False,
+    )
+    assert again.status == "success"
+    assert {name: frame.count() for name, frame in result.store.state_of(last).tables().items()} == before

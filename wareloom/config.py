@@ -9,7 +9,6 @@ which is the case in local tests.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,51 +61,55 @@ def new_area(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_root(spark)}/wareloom/{kind}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the OS API."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` names, and the path on it.
+
+    A path without a scheme lies on the default file system, for writers and
+    readers alike.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the session's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when ``path`` exists on its Hadoop file system."""
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def files_below(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of a file, or of all files below it."""
+    fs, hpath = file_system(spark, path)
+    found, listed = [], fs.listFiles(hpath, True)
+    while listed.hasNext():
+        status = listed.next()
+        found.append((str(status.getPath().toString()), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
-    """Read a small metadata file through the Hadoop file system."""
-    if "://" not in path or path.startswith("file:"):
-        with open(local_path(path), encoding="utf-8") as fh:
-            return fh.read()
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+    """Read a small metadata file."""
+    fs, hpath = file_system(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small metadata file (a snapshot pointer) atomically.
-
-    Local and ``file:`` paths are written through a temporary name and an
-    atomic rename; other schemes go through the Hadoop file system API.
-    """
-    if "://" not in path or path.startswith("file:"):
-        target = local_path(path)
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, target)
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    """Write a small metadata file: under a temporary name, then renamed over."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs, hpath = file_system(spark, path)
+    folder, name = path.rsplit("/", 1)
+    temporary = hadoop.Path(f"{folder}/_{name}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(temporary, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(temporary), fs.makeQualified(hpath), how)

@@ -72,8 +72,9 @@ def date_key(d: str | Column) -> Column:
 
 
 def payload_json(columns: Iterable[str | Column]) -> Column:
-    """A JSON object of the given columns that keeps NULL fields."""
-    return F.to_json(F.struct(*[_col(c) for c in columns]), {"ignoreNullFields": "false"})
+    """A JSON object of the given columns that keeps NULL fields and microseconds."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.to_json(F.struct(*[_col(c) for c in columns]), options)
 
 
 def rank_order(first: Sequence[Column], columns: Sequence[str], skip: Iterable[str] = ()) -> list[Column]:

@@ -360,8 +360,18 @@ def _audit(spark, data_dir, check_names: tuple[str, ...]) -> DataFrame:
 
 
 def audit_staging_counts(spark, data_dir):
-    """Staging row counts recorded by the load at its start."""
-    return _audit(spark, data_dir, ("staging_count",))
+    """Staging row counts of the last batch date, appended to the audit table.
+
+    Only staging is read; no load has to run.
+    """
+    run_id = run_id_for(DEFAULT_DATE, "query")
+    counts = load_inputs(spark, data_dir).staged_counts(DEFAULT_DATE)
+    created = query_run_ts(DEFAULT_DATE)
+    store = WarehouseStore(spark, new_area(spark, "staging-audit"))
+    store.write_audit(run_id, [
+        (run_id, "staging_count", table, "rows_in_staging", rows, None, created) for table, rows in counts.items()
+    ])
+    return store.audit()
 
 
 def audit_load_counts(spark, data_dir):

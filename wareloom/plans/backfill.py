@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -24,8 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.config import checkpoint_root, exists, read_text_file, write_text_file
-from wareloom.functions.columns import date_key
+from wareloom.config import checkpoint_root, exists, files_below, read_text_file, write_text_file
 from wareloom.plans.store import Snapshot, WarehouseStore
 from wareloom.plans.warehouse import PIPELINE, Bounds, LoadPlan
 from wareloom.sources.crm import cast_crm_text
@@ -283,7 +281,7 @@ def execute_load(
         return LoadOutcome(batch_date, run_id, "success", snap, gate, audit_rows)
     except Exception as exc:  # every failure is recorded in the ledger
         message = f"{type(exc).__name__}: {exc}"
-        store.ledger_append([(run_id, pipeline_name, batch_date, started, _now(), "failed", message[:4000])])
+        store.ledger_append([(run_id, pipeline_name, batch_date, started, _now(), "failed", message)])
         return LoadOutcome(batch_date, run_id, "failed", None, gate, error=message)
     finally:
         store.release()
@@ -339,22 +337,17 @@ _BUILT: dict[tuple, BackfillResult] = {}
 
 # Version of the stored warehouse layout and load semantics; a stored
 # warehouse is reused only when it was built by the same version.
-STORE_LAYOUT = "wareloom-0.1.0-4"
+STORE_LAYOUT = "wareloom-0.1.0-5"
 
 
-def _fingerprint(data_dir: str, start: dt.date, end: dt.date) -> str:
+def _fingerprint(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> str:
     """Identity of a backfill's inputs: the table files with sizes and times."""
     h = hashlib.sha256()
-    h.update(f"{os.path.abspath(data_dir)}|{start}|{end}|{STORE_LAYOUT}".encode())
+    h.update(f"{data_dir}|{start}|{end}|{STORE_LAYOUT}".encode())
     for name in ("tenant_rows", "user_rows", "feature_rows", "usage_rows", "crm_rows", "feature_list"):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        files = [path] if os.path.isfile(path) else sorted(
-            os.path.join(r, f) for r, _d, fs in os.walk(path) for f in fs
-        )
-        for f in files:
-            st = os.stat(f)
-            h.update(f"{f}|{st.st_size}|{int(st.st_mtime)}".encode())
-    return h.hexdigest()[:24]
+        for file in files_below(spark, f"{data_dir}/{name}.parquet"):
+            h.update("|".join(map(str, file)).encode())
+    return h.hexdigest()
 
 
 def published_warehouse(
@@ -374,7 +367,7 @@ def published_warehouse(
     key = (spark.sparkContext.applicationId, data_dir, start, end)
     if reuse_stored and key in _BUILT:
         return _BUILT[key]
-    base = f"{checkpoint_root(spark)}/wareloom/warehouse/{_fingerprint(data_dir, start, end)}"
+    base = f"{checkpoint_root(spark)}/wareloom/warehouse/{_fingerprint(spark, data_dir, start, end)}"
     marker = f"{base}/COMPLETE.json"
     if reuse_stored and exists(spark, marker):
         result = _reopen(spark, read_text_file(spark, marker))
@@ -419,7 +412,3 @@ def _reopen(spark: SparkSession, text: str) -> BackfillResult:
         rows = [(r[0], r[1], r[2], r[3], r[4], r[5], dt.datetime.fromisoformat(r[6])) for r in o["audit_rows"]]
         outcomes.append(LoadOutcome(bd, o["run_id"], o["status"], snap, gate, rows, o["error"]))
     return BackfillResult(store, outcomes)
-
-
-def fact_on_date(fact: DataFrame, batch_date: dt.date) -> DataFrame:
-    return fact.where(F.col("date_id") == date_key(F.lit(batch_date)))

@@ -66,8 +66,9 @@ def run_daily_flow(
     store = WarehouseStore(spark, f"{work_root.rstrip('/')}/warehouse")
     listing = landing.list_batch_files(spark, landing_root, check=False)
     folders = sorted({(r["batch_date"], r["batch_folder"]) for r in listing.select("batch_date", "batch_folder").distinct().collect()})
-    last = None
-    for seq, (day, folder) in enumerate(folders, start=1):
+    published = store.published()
+    last = published[-1] if published else None
+    for seq, (day, folder) in enumerate(folders, start=last.seq + 1 if last else 1):
         run = intake.RunFields(run_id_for(day, "files"), intake.utc_text(run_ts_for(day)),
                                intake.utc_text(run_ts_for(day)), "landing")
         try:

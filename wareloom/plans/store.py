@@ -92,17 +92,21 @@ class WarehouseStore:
     def table_path(self, table: str, run_id: str) -> str:
         return f"{self.root}/tables/{table}/{run_id}"
 
-    def write_table(self, table: str, run_id: str, df: DataFrame) -> DataFrame:
-        """Write one table version for a run and read it back."""
-        path = self.table_path(table, run_id)
+    def write_table(self, table: str, run_id: str, df: DataFrame) -> tuple[DataFrame, str]:
+        """Write one table version into a folder of its own and read it back.
+
+        Every attempt of a run gets a new folder, so no published version is
+        ever written over, not even by a run that starts from it.
+        """
+        path = f"{self.table_path(table, run_id)}/{uuid.uuid4().hex}"
         part = PARTITIONED.get(table)
         if part:
             # Rebalance by the partition column: few files per date, and large
             # dates split over several tasks instead of one.
-            df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(path)
+            df.hint("rebalance", part).write.partitionBy(part).parquet(path)
         else:
-            df.write.mode("overwrite").parquet(path)
-        return self.read_table_at(table, path)
+            df.write.parquet(path)
+        return self.read_table_at(table, path), path
 
     def read_table_at(self, table: str, path: str | None) -> DataFrame:
         schema = TABLE_SCHEMAS[table]
@@ -120,8 +124,7 @@ class WarehouseStore:
 
         def stage(name: str, df: DataFrame) -> DataFrame:
             if name in TABLE_SCHEMAS:
-                out = self.write_table(name, run_id, df)
-                written[name] = self.table_path(name, run_id)
+                out, written[name] = self.write_table(name, run_id, df)
                 return out
             cached = df.persist()
             self._cached.append(cached)
