@@ -27,7 +27,7 @@ PROJECTIONS = 4
 CELL_WIDTH = 2.0
 PROBES = 10
 # Vectors of one cell that a task compares at once.
-CELL_CHUNK = 500
+CELL_CHUNK = 2_000
 STEPS = np.array(list(product((-1, 0, 1), repeat=PROJECTIONS)))
 CELL_COLUMNS = "size int, hash_table int, cell long, ids array<long>, vector binary"
 
