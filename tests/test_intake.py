@@ -54,3 +54,33 @@ def test_payload_keeps_microseconds(spark):
     row = spark.createDataFrame([(at, None)], "at timestamp_ntz, other string").select(payload_json(["at", "other"])).first()
     payload = json.loads(row[0])
     assert dt.datetime.fromisoformat(payload["at"]) == at and payload["other"] is None
+
+
+def test_file_load_ledger(spark):
+    day = "a/incoming/batch_date=2025-03-01/"
+    loaded, changed, new, gone, other = (f"{day}{name}" for name in ("l.csv", "c.csv", "n.csv", "g.csv", "_SUCCESS"))
+
+    def manifest(run: str, finished: str, status: str, *files: tuple[str | None, str]):
+        return (run, finished, status, [{"s3_key": key, "sha256": sha} for key, sha in files])
+
+    manifests = spark.createDataFrame(
+        [
+            manifest("r1", "1", "success", (loaded, "x"), (changed, "old"), (gone, "y"), (None, "z")),
+            manifest("r2", "2", "success", (loaded, "other"), (changed, "older")),
+            manifest("r0", "2", "success", (changed, "older"), ("elsewhere.csv", "y")),
+            manifest("r9", "9", "failed", (new, "n")),
+        ],
+        "run_id string, finished_at string, status string, files array<struct<s3_key: string, sha256: string>>",
+    )
+    keys = spark.createDataFrame([(key,) for key in (loaded, changed, new, other)], "object_key string")
+    sums = spark.createDataFrame([(loaded, "x"), (changed, "new"), (new, "n")], "object_key string, sha256 string")
+    ledger = intake.file_load_ledger(keys, sums, sums, manifests).collect()
+    archive = "a/archive/batch_date=2025-03-01/run_id="
+    assert {tuple(row) for row in ledger} == {
+        (loaded, "loaded", "r1", f"{archive}r1/l.csv"),
+        (changed, "changed", "r0", f"{archive}r0/c.csv"),
+        (new, "new", None, None),
+        (other, "ignored", None, None),
+        (gone, "archived", "r1", f"{archive}r1/g.csv"),
+        ("elsewhere.csv", "archived", "r0", None),
+    }

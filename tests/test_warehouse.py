@@ -6,12 +6,22 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from wareloom.plans import checks
-from wareloom.plans.backfill import LoadInputs, date_range, execute_load, run_backfill, run_id_for, run_ts_for
+from wareloom.plans.backfill import (
+    LoadInputs,
+    date_range,
+    execute_load,
+    run_backfill,
+    run_id_for,
+    run_ts_for,
+    withdraw_export,
+)
+from wareloom.plans.change_log import load_change_log
 from wareloom.plans.store import WarehouseStore
 from wareloom.plans.warehouse import fact_in_natural_keys
 from wareloom.sources.tables import RawTables
@@ -112,3 +122,31 @@ def test_rerun_keeps_the_published_tables(loaded):
     )
     assert again.status == "success"
     assert {name: frame.count() for name, frame in result.store.state_of(last).tables().items()} == before
+
+
+def test_change_log_adds_up_to_the_final_tables(loaded):
+    result, _ = loaded
+    log = load_change_log(result).collect()
+    assert len(log) == 5 * len(DATES) and all(row.rows_removed == 0 for row in log)
+    for name, frame in result.store.state_of(result.final).tables().items():
+        assert sum(row.rows_added for row in log if row.table_name == name) == frame.count()
+    old, new = (result.store.state_of(snap).tables() for snap in result.published[-2:])
+    counts = {r.table_name: (r.rows_added, r.rows_changed) for r in checks.compare_states(old, new).collect()}
+    assert counts == {r.table_name: (r.rows_added, r.rows_changed) for r in log if r.batch_date == DATES[-1]}
+
+
+def test_withdrawn_export_leaves_no_trace(spark, sf_small, tmp_path):
+    dates = date_range(dt.date(2025, 3, 7), dt.date(2025, 3, 8))
+    raw = RawTables.read(spark, sf_small)
+    result = run_backfill(WarehouseStore(spark, str(tmp_path / "all")), LoadInputs(spark, raw), dates)
+    before = sorted(result.store.state_of(result.final).fact.collect())
+    reloaded = withdraw_export(result, raw, dates[1], dates[1], str(tmp_path / "reloaded"))
+
+    kept = F.col("batch_date") != F.lit(dates[1])
+    without = replace(raw, tenant_rows=raw.tenant_rows.where(kept), user_rows=raw.user_rows.where(kept))
+    expected = run_backfill(WarehouseStore(spark, str(tmp_path / "without")), LoadInputs(spark, without), dates)
+    diff = checks.compare_states(
+        expected.store.state_of(expected.final).tables(), reloaded.store.state_of(reloaded.final).tables()
+    )
+    assert [tuple(row)[1:] for row in diff.collect()] == [(0, 0, 0)] * 5
+    assert sorted(result.store.state_of(result.final).fact.collect()) == before

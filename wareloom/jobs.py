@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.config import new_area
-from wareloom.operators.calendar import calendar_build, date_bounds
-from wareloom.plans import checks, history, reports, runlog
+from wareloom.operators.calendar import calendar_build, date_bounds, empty_calendar
+from wareloom.operators.scd import insert_if_absent
+from wareloom.plans import change_log, checks, history, reports, runlog, usage_reports
 from wareloom.plans.backfill import (
     LAST_BATCH,
     BackfillResult,
@@ -27,6 +28,7 @@ from wareloom.plans.backfill import (
     published_warehouse,
     run_id_for,
     run_ts_for,
+    withdraw_export,
 )
 from wareloom.plans.store import WarehouseStore
 from wareloom.plans.warehouse import LoadPlan, fact_in_natural_keys, fact_rows_natural
@@ -38,6 +40,7 @@ from wareloom.sources.tables import RawTables, read_table, staging_as_of
 # and run time of their own.
 DEFAULT_DATE = LAST_BATCH
 DEFAULT_AS_OF = dt.date(2025, 4, 1)
+DEFAULT_WITHDRAWN = dt.date(2025, 4, 12)
 
 
 def query_run_id(batch_date: dt.date) -> str:
@@ -140,6 +143,14 @@ def replayed_load(spark: SparkSession, data_dir: str, batch_date: dt.date = DEFA
     return _REPLAYS[key]
 
 
+def loaded_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored tables that the load for the last batch date published."""
+    store, outcome = replayed_load(spark, data_dir)
+    if outcome.snapshot is None:
+        raise RuntimeError(f"load for {outcome.batch_date} failed: {outcome.error}")
+    return store.state_of(outcome.snapshot).tables()
+
+
 # ------------------------------------------------------------------ staging
 
 def staging_as_of_users(spark: SparkSession, data_dir: str, batch_date: dt.date = DEFAULT_DATE) -> DataFrame:
@@ -158,11 +169,13 @@ def usage_date_bounds(spark: SparkSession, data_dir: str, batch_date: dt.date =
 
 
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension covering every staged usage date."""
+    """The date dimension covering every staged usage date, as stored."""
     row = date_bounds(read_table(spark, data_dir, "usage_rows")).first()
-    if row["min_date"] is None:
-        return spark.createDataFrame([], "date_id int")
-    return calendar_build(spark, row["min_date"], row["max_date"])
+    dates = empty_calendar(spark)
+    if row["min_date"] is not None:
+        dates = insert_if_absent(dates, calendar_build(spark, row["min_date"], row["max_date"]), "date_id")
+    store = WarehouseStore(spark, new_area(spark, "calendar"))
+    return store.write_table("dim_date", "calendar", dates)[0]
 
 
 # ------------------------------------------------------------- single loads
@@ -189,7 +202,7 @@ def enrich_tenants(spark, data_dir):
 
 def scd1_tenant_upsert(spark, data_dir):
     """The tenant dimension after this load's type 1 upsert of enriched tenants."""
-    return load_plan(spark, data_dir).dim_tenant
+    return loaded_tables(spark, data_dir)["dim_tenant"]
 
 
 def user_change_hash(spark, data_dir):
@@ -224,12 +237,12 @@ def touch_unchanged_users(spark, data_dir):
 
 def scd2_user_merge(spark, data_dir):
     """The user dimension after expiring, opening and touching versions for this batch."""
-    return load_plan(spark, data_dir).dim_user
+    return loaded_tables(spark, data_dir)["dim_user"]
 
 
 def seed_feature_dim(spark, data_dir):
     """The feature dimension after applying the fixed feature list as an upsert."""
-    return load_plan(spark, data_dir).dim_feature
+    return loaded_tables(spark, data_dir)["dim_feature"]
 
 
 def usage_fact_candidates(spark, data_dir):
@@ -261,13 +274,14 @@ def fact_rebuild(spark, data_dir):
 
 def fact_upsert(spark, data_dir):
     """The usage fact after this load's upsert, in natural keys."""
-    plan = load_plan(spark, data_dir)
-    return fact_in_natural_keys(plan.fact, plan.dim_tenant, plan.dim_user, plan.dim_feature)
+    t = loaded_tables(spark, data_dir)
+    return fact_in_natural_keys(t["fact_feature_usage"], t["dim_tenant"], t["dim_user"], t["dim_feature"])
 
 
 def reject_null_duration(spark, data_dir):
-    """The opt-in NULL duration rule, switched on."""
-    return staging_plan(spark, data_dir, null_duration_rule=True).reject_null_duration
+    """The opt-in NULL duration rule, switched on; its entries in the quarantine."""
+    entries = staging_plan(spark, data_dir, null_duration_rule=True).reject_null_duration
+    return WarehouseStore(spark, new_area(spark, "null-duration")).write_rejects(query_run_id(DEFAULT_DATE), entries)
 
 
 def _run_rejects(spark, data_dir, source_table: str, reasons: tuple[str, ...]) -> DataFrame:
@@ -416,11 +430,22 @@ def late_usage_pickup(spark, data_dir):
     inserted it (``loaded_on``); failed runs publish nothing, so their dates
     never appear.  Arrival is the least batch date among the id's staged rows.
     """
-    fact = final_tables(spark, data_dir)["fact_feature_usage"].select(
-        "usage_id", F.col("loaded_on").alias("first_loaded_date")
-    )
+    return _late_pickups(final_tables(spark, data_dir)["fact_feature_usage"], read_table(spark, data_dir, "usage_rows"))
+
+
+def late_source_pickup(spark, data_dir, source: str = "partner_", last_date: dt.date = dt.date(2025, 3, 28)):
+    """Late pickups of another source, whose tables carry the prefix ``source``.
+
+    Its tenants and users often reach the exports only after their usage.
+    """
+    wh = published_warehouse(spark, data_dir, end=last_date, source=source)
+    return _late_pickups(wh.store.state_of(wh.final).fact, read_table(spark, data_dir, f"{source}usage_rows"))
+
+
+def _late_pickups(fact: DataFrame, usage_rows: DataFrame) -> DataFrame:
+    fact = fact.select("usage_id", F.col("loaded_on").alias("first_loaded_date"))
     arrival = (
-        read_table(spark, data_dir, "usage_rows").where(F.col("usage_id").isNotNull())
+        usage_rows.where(F.col("usage_id").isNotNull())
         .groupBy("usage_id").agg(F.min("batch_date").alias("arrival_date"))
     )
     return (
@@ -485,6 +510,57 @@ def reject_trend(spark, data_dir):
     return reports.report_reject_trend(store.stored_rejects(), store.successful_runs())
 
 
+def load_change_log(spark, data_dir):
+    """Rows that each published load added, changed and removed, per table."""
+    return change_log.load_change_log(warehouse(spark, data_dir))
+
+
+def usage_without_export(spark, data_dir, export_date: dt.date = DEFAULT_WITHDRAWN):
+    """The usage fact after a wrong tenant and user export was withdrawn."""
+    wh = warehouse(spark, data_dir)
+    reloaded = withdraw_export(
+        wh, RawTables.read(spark, data_dir), export_date, LAST_BATCH, new_area(spark, "withdrawn")
+    )
+    t = reloaded.store.state_of(reloaded.final or wh.before(export_date)).tables()
+    return fact_in_natural_keys(t["fact_feature_usage"], t["dim_tenant"], t["dim_user"], t["dim_feature"]).select(
+        *FACT_NATURAL_COLUMNS
+    )
+
+
+def active_users(spark, data_dir):
+    """Daily, weekly and monthly active users per tenant and for all tenants."""
+    t = final_tables(spark, data_dir)
+    return usage_reports.active_users(t["fact_feature_usage"], t["dim_tenant"], t["dim_user"])
+
+
+def user_retention(spark, data_dir):
+    """How many users of each first week came back in each later week."""
+    t = final_tables(spark, data_dir)
+    return usage_reports.user_retention(t["fact_feature_usage"], t["dim_user"])
+
+
+def feature_adoption(spark, data_dir):
+    """First use and share of users per tenant and feature, unused ones included."""
+    t = final_tables(spark, data_dir)
+    return usage_reports.feature_adoption(
+        t["fact_feature_usage"], t["dim_tenant"], t["dim_user"], t["dim_feature"]
+    )
+
+
+def usage_by_plan_history(spark, data_dir):
+    """Usage per month and the plan each tenant had on the day of the event."""
+    t = final_tables(spark, data_dir)
+    return usage_reports.usage_by_plan_history(
+        t["fact_feature_usage"], t["dim_tenant"], t["dim_user"], read_table(spark, data_dir, "tenant_rows")
+    )
+
+
+def usage_tenant_mismatch(spark, data_dir):
+    """Usage credited to another tenant than its user belonged to that day."""
+    t = final_tables(spark, data_dir)
+    return usage_reports.usage_tenant_mismatch(t["fact_feature_usage"], t["dim_tenant"], t["dim_user"])
+
+
 # ------------------------------------------------------------ user history
 
 def user_history_rebuild(spark, data_dir):

@@ -18,7 +18,7 @@ import datetime as dt
 import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -274,7 +274,7 @@ def execute_load(
             max_tenant_sk=state.max_tenant_sk, max_user_sk=state.max_user_sk,
             max_feature_sk=state.max_feature_sk, calendar_min=state.calendar_min,
             calendar_max=state.calendar_max, applied=inputs.applied(batch_date),
-            carried={"users_classified": counts["users_classified"]},
+            carried={name: counts[name] for name in ("users_classified", "facts_added", "facts_changed")},
         )
         store.publish(snap)
         store.ledger_append([(run_id, pipeline_name, batch_date, started, _now(), "success", None)])
@@ -318,12 +318,11 @@ class BackfillResult:
 
 
 def run_backfill(
-    store: WarehouseStore, inputs: LoadInputs, dates: list[dt.date], label: str = "load"
+    store: WarehouseStore, inputs: LoadInputs, dates: list[dt.date], label: str = "load", last: Snapshot | None = None
 ) -> BackfillResult:
-    """Load every date in order from an empty warehouse."""
+    """Load every date in order, from an empty warehouse or the state ``last``."""
     outcomes: list[LoadOutcome] = []
-    last: Snapshot | None = None
-    for seq, d in enumerate(dates, start=1):
+    for seq, d in enumerate(dates, start=last.seq + 1 if last else 1):
         out = execute_load(store, inputs, last, d, run_id_for(d, label), run_ts_for(d), seq)
         outcomes.append(out)
         if out.snapshot is not None:
@@ -331,20 +330,40 @@ def run_backfill(
     return BackfillResult(store, outcomes)
 
 
+def withdraw_export(
+    result: BackfillResult, raw: RawTables, export_date: dt.date, last_date: dt.date, root: str
+) -> BackfillResult:
+    """Reload every date from ``export_date`` on without the exports of that day.
+
+    The reload starts from the state published before ``export_date``, so
+    surrogate keys assigned earlier stay.  It writes to a store of its own below
+    ``root``, under new run ids: readers keep the old warehouse until they are
+    pointed to the returned one.  Staged usage is kept.
+    """
+    kept = F.col("batch_date") != F.lit(export_date)
+    without = replace(raw, tenant_rows=raw.tenant_rows.where(kept), user_rows=raw.user_rows.where(kept))
+    store = WarehouseStore(result.store.spark, root)
+    label = f"withdrawn {export_date} {uuid.uuid4()}"
+    return run_backfill(
+        store, LoadInputs(store.spark, without), date_range(export_date, last_date), label, result.before(export_date)
+    )
+
+
 # ------------------------------------------------------------------ sharing
 
 _BUILT: dict[tuple, BackfillResult] = {}
 
 # Version of the stored warehouse layout and load semantics; a stored
 # warehouse is reused only when it was built by the same version.
-STORE_LAYOUT = "wareloom-0.1.0-5"
+STORE_LAYOUT = "wareloom-0.1.0-6"
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> str:
+def _fingerprint(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date, source: str) -> str:
     """Identity of a backfill's inputs: the table files with sizes and times."""
     h = hashlib.sha256()
-    h.update(f"{data_dir}|{start}|{end}|{STORE_LAYOUT}".encode())
-    for name in ("tenant_rows", "user_rows", "feature_rows", "usage_rows", "crm_rows", "feature_list"):
+    h.update(f"{data_dir}|{start}|{end}|{source}|{STORE_LAYOUT}".encode())
+    own = [f"{source}{name}" for name in ("tenant_rows", "user_rows", "usage_rows")]
+    for name in (*own, "feature_list", *([] if source else ["feature_rows", "crm_rows"])):
         for file in files_below(spark, f"{data_dir}/{name}.parquet"):
             h.update("|".join(map(str, file)).encode())
     return h.hexdigest()
@@ -356,6 +375,7 @@ def published_warehouse(
     start: dt.date = FIRST_BATCH,
     end: dt.date = LAST_BATCH,
     reuse_stored: bool = True,
+    source: str = "",
 ) -> BackfillResult:
     """The warehouse loaded for every date from ``start`` to ``end``.
 
@@ -363,19 +383,20 @@ def published_warehouse(
     identity of its input files; a later call with the same inputs, in this
     or another process, reads the published state instead of loading again.
     With ``reuse_stored`` off the dates are loaded anew into a fresh store.
+    ``source`` is the prefix of another source's tables.
     """
-    key = (spark.sparkContext.applicationId, data_dir, start, end)
+    key = (spark.sparkContext.applicationId, data_dir, start, end, source)
     if reuse_stored and key in _BUILT:
         return _BUILT[key]
-    base = f"{checkpoint_root(spark)}/wareloom/warehouse/{_fingerprint(spark, data_dir, start, end)}"
+    base = f"{checkpoint_root(spark)}/wareloom/warehouse/{_fingerprint(spark, data_dir, start, end, source)}"
     marker = f"{base}/COMPLETE.json"
     if reuse_stored and exists(spark, marker):
         result = _reopen(spark, read_text_file(spark, marker))
     else:
         root = f"{base}/{uuid.uuid4().hex}"
         store = WarehouseStore(spark, root)
-        inputs = LoadInputs(spark, RawTables.read(spark, data_dir))
-        result = run_backfill(store, inputs, date_range(start, end))
+        raw = RawTables.read_source(spark, data_dir, source) if source else RawTables.read(spark, data_dir)
+        result = run_backfill(store, LoadInputs(spark, raw), date_range(start, end))
         write_text_file(spark, marker, _describe(result))
     _BUILT[key] = result
     return result

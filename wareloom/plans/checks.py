@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wareloom.operators.quality import union_all
@@ -63,8 +63,6 @@ def _violations(tables: dict[str, DataFrame], c: Constraint) -> DataFrame:
             nonnull = nonnull.where(F.col(col).isNotNull())
         counted = nonnull.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
         v = counted.where(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v"))
-    elif c.kind == "not_null":
-        v = df.agg(F.count_if(F.col(cols[0]).isNull()).alias("v"))
     else:
         ptable, pcol = c.parent
         parent = tables[ptable].select(F.col(pcol).alias("_p")).distinct()
@@ -81,8 +79,24 @@ def _violations(tables: dict[str, DataFrame], c: Constraint) -> DataFrame:
 def constraint_check(
     tables: dict[str, DataFrame], constraints: Sequence[Constraint] = WAREHOUSE_CONSTRAINTS
 ) -> DataFrame:
-    """One row per constraint with its number of violating rows."""
-    return union_all([_violations(tables, c) for c in constraints])
+    """One row per constraint with its number of violating rows.
+
+    All not-null columns of a table are counted in one scan of it.
+    """
+    filled: dict[str, list[str]] = {}
+    for c in constraints:
+        if c.kind == "not_null":
+            filled.setdefault(c.table, []).extend(c.columns)
+    parts = [_violations(tables, c) for c in constraints if c.kind != "not_null"]
+    return union_all(parts + [_null_counts(table, tables[table], cols) for table, cols in filled.items()])
+
+
+def _null_counts(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    pairs = F.array(*[F.struct(F.lit(c).alias("columns_checked"), F.col(c).alias("violations")) for c in columns])
+    return counts.select(F.inline(pairs)).select(
+        F.lit(table).alias("table_name"), F.lit("not_null").alias("constraint_type"), "columns_checked", "violations"
+    )
 
 
 # Natural keys used to compare two states of each warehouse table.
@@ -104,24 +118,18 @@ def compare_states(before: dict[str, DataFrame], after: dict[str, DataFrame]) ->
     Rows are matched on the natural key; a matched row counts as changed when
     any other column (surrogate keys included) differs, NULLs comparing equal.
     """
-    parts = []
-    for table, keys in NATURAL_KEYS.items():
-        ignore = set(IGNORED.get(table, ()))
-        b, a = before[table], after[table]
-        values = [c for c in b.columns if c not in keys and c not in ignore]
-        bb = b.select(*keys, F.struct(*values).alias("_b"), F.lit(True).alias("_in_b"))
-        aa = a.select(*keys, F.struct(*values).alias("_a"), F.lit(True).alias("_in_a"))
-        j = bb.join(aa, list(keys), "full_outer")
-        parts.append(
-            j.agg(
-                F.count_if(F.col("_in_b").isNull()).cast("long").alias("rows_added"),
-                F.count_if(F.col("_in_a").isNull()).cast("long").alias("rows_removed"),
-                F.count_if(F.col("_in_a") & F.col("_in_b") & ~F.col("_a").eqNullSafe(F.col("_b")))
-                .cast("long").alias("rows_changed"),
-            ).select(F.lit(table).alias("table_name"), "rows_added", "rows_removed", "rows_changed")
-        )
-    return union_all(parts)
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
+    return union_all([compare_table(table, before[table], after[table]) for table in NATURAL_KEYS])
+
+
+def compare_table(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The row of :func:`compare_states` for one table."""
+    keys, ignore = NATURAL_KEYS[table], IGNORED.get(table, ())
+    values = [c for c in before.columns if c not in keys and c not in ignore]
+    old = before.select(*keys, F.struct(*values).alias("_b"), F.lit(True).alias("_in_b"))
+    new = after.select(*keys, F.struct(*values).alias("_a"), F.lit(True).alias("_in_a"))
+    changed = F.col("_in_a") & F.col("_in_b") & ~F.col("_a").eqNullSafe(F.col("_b"))
+    return old.join(new, list(keys), "full_outer").agg(
+        F.count_if(F.col("_in_b").isNull()).cast("long").alias("rows_added"),
+        F.count_if(F.col("_in_a").isNull()).cast("long").alias("rows_removed"),
+        F.count_if(changed).cast("long").alias("rows_changed"),
+    ).select(F.lit(table).alias("table_name"), "rows_added", "rows_removed", "rows_changed")

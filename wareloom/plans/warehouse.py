@@ -568,14 +568,19 @@ class LoadPlan:
         )
         joined = self.prior.fact.join(src, "usage_id", "full_outer")
         new = F.col("_src").isNotNull()
+        differs = ~F.struct(*values).eqNullSafe(F.struct(*[F.col(f"_n_{c}").alias(c) for c in values]))
+        change = F.when(F.col("loaded_on").isNull(), "added").when(new & differs, "changed")
         upserted = joined.select(
             "usage_id",
             *[F.when(new, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in values],
             F.coalesce(F.col("loaded_on"), F.lit(self.batch_date)).alias("loaded_on"),
             new.alias("_src"),
+            change.alias("_change"),
         )
         observed = self._observed(
             "fact", upserted, F.count_if(F.col("_src")).alias("upserted"),
+            F.count_if(F.col("_change") == "added").alias("added"),
+            F.count_if(F.col("_change") == "changed").alias("changed"),
             F.count_if(F.col("date_id") == date_key(F.lit(self.batch_date))).alias("on_date"),
         )
         return self.stage("fact_feature_usage", observed.select(*cols))
@@ -701,6 +706,8 @@ class LoadPlan:
             "tenants_total": obs("dim_tenant", "total", 0),
             "users_classified": users,
             "facts_upserted": obs("fact", "upserted", 0),
+            "facts_added": obs("fact", "added", 0),
+            "facts_changed": obs("fact", "changed", 0),
             "usage_events_on_date": obs("fact", "on_date", 0),
             "rejected": int(rejected["n"]),
             "max_tenant_sk": obs("dim_tenant", "max_sk", self.prior.max_tenant_sk),

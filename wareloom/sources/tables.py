@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from wareloom.schemas import STAGING_FEATURE, STAGING_TENANT, STAGING_USAGE, STAGING_USER
+from wareloom.schemas import STAGING_CUSTOMER, STAGING_FEATURE, STAGING_TENANT, STAGING_USAGE, STAGING_USER
 
 RAW_TABLES = (
     "usage_rows", "tenant_rows", "user_rows", "feature_rows", "feature_list", "crm_rows",
@@ -21,6 +22,9 @@ RAW_TABLES = (
 )
 
 
+BATCH_DATE = StructField("batch_date", DateType())
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -48,6 +52,23 @@ class RawTables:
             feature_list=read_table(spark, data_dir, "feature_list"),
         )
 
+    @classmethod
+    def read_source(cls, spark: SparkSession, data_dir: str, source: str) -> RawTables:
+        """Another source's tables, named with the prefix ``source``.
+
+        It shares the feature list and has no feature exports and no CRM extract.
+        """
+        text = [f.name for f in STAGING_CUSTOMER.fields if f.name != "loaded_at"]
+        crm = ", ".join(f"{name} string" for name in text) + ", loaded_at timestamp_ntz"
+        return cls(
+            tenant_rows=read_table(spark, data_dir, f"{source}tenant_rows"),
+            user_rows=read_table(spark, data_dir, f"{source}user_rows"),
+            feature_rows=spark.createDataFrame([], StructType([*STAGING_FEATURE.fields, BATCH_DATE])),
+            usage_rows=read_table(spark, data_dir, f"{source}usage_rows"),
+            crm_rows=spark.createDataFrame([], crm),
+            feature_list=read_table(spark, data_dir, "feature_list"),
+        )
+
     def cached(self) -> RawTables:
         """The same tables kept in executor memory, for repeated daily loads."""
         return RawTables(*(df.cache() for df in (
