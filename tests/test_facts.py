@@ -6,6 +6,9 @@ import datetime as dt
 
 from wareloom.operators import facts as fx
 from wareloom.operators.calendar import calendar_build
+from wareloom.plans.warehouse import LoadPlan, WarehouseState
+from wareloom.schemas import FACT_USAGE
+from wareloom.sources.tables import StagingAsOf
 
 USAGE = "usage_id string, tenant_id string, user_id string, feature_id string, used_at timestamp_ntz, duration_sec int"
 VERSIONS = "user_sk bigint, user_id string, valid_from date, valid_to date"
@@ -34,7 +37,7 @@ def test_pit_join_is_an_equi_join(spark):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_dedup_keeps_latest_and_upsert_moves_date(spark):
+def test_dedup_keeps_latest(spark):
     resolved = spark.createDataFrame(
         [
             ("e1", "t", "u", "f", dt.datetime(2025, 3, 1, 10, 0, 0), 5),
@@ -44,10 +47,25 @@ def test_dedup_keeps_latest_and_upsert_moves_date(spark):
     )
     best = fx.fact_dedup(resolved).collect()
     assert len(best) == 1 and best[0].duration_sec == 7 and best[0].date_id == 20250302
-    fact = spark.createDataFrame([("e1", 20250301, 5), ("e9", 20250301, 1)], "usage_id string, date_id int, d int")
-    src = spark.createDataFrame([("e1", 20250302, 7)], "usage_id string, date_id int, d int")
-    out = {r.usage_id: r.date_id for r in fx.fact_upsert(fact, src).collect()}
-    assert out == {"e1": 20250302, "e9": 20250301}
+
+
+def test_upsert_moves_a_row_to_another_date(spark):
+    first, second = dt.datetime(2025, 3, 1, 10), dt.datetime(2025, 3, 2, 10)
+    stored = [
+        ("e1", 1, 1, 1, 20250301, first, 5, first.date()),
+        ("e9", 1, 1, 1, 20250301, first, 1, first.date()),
+    ]
+    new = [("e1", 1, 2, 1, 20250302, second, 7, None), ("e2", 1, 1, 1, 20250302, second, 3, None)]
+    prior = WarehouseState.empty(spark)
+    prior.fact = spark.createDataFrame(stored, FACT_USAGE)
+    staging = StagingAsOf(second.date(), None, None, None, None, None, None, None)
+    plan = LoadPlan(spark, staging, None, None, prior, "run", second)
+    plan.fact_rows = spark.createDataFrame(new, FACT_USAGE).drop("loaded_on")
+    assert sorted(map(tuple, plan.fact.collect())) == [
+        ("e1", 1, 2, 1, 20250302, second, 7, first.date()),
+        ("e2", 1, 1, 1, 20250302, second, 3, second.date()),
+        ("e9", 1, 1, 1, 20250301, first, 1, first.date()),
+    ]
 
 
 def test_diagnosis_names_first_failure(spark):

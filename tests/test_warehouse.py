@@ -11,6 +11,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from wareloom.operators.quality import union_all
 from wareloom.plans import checks
 from wareloom.plans.backfill import (
     LoadInputs,
@@ -23,7 +24,7 @@ from wareloom.plans.backfill import (
 )
 from wareloom.plans.change_log import load_change_log
 from wareloom.plans.store import WarehouseStore
-from wareloom.plans.warehouse import fact_in_natural_keys
+from wareloom.plans.warehouse import REJECT_RULES, fact_in_natural_keys
 from wareloom.sources.tables import RawTables
 
 DATES = date_range(dt.date(2025, 3, 1), dt.date(2025, 3, 4))
@@ -42,6 +43,17 @@ def test_every_date_publishes(loaded):
     assert [s.batch_date for s in result.store.published()] == DATES
 
 
+def test_one_pass_rules_equal_the_single_rules(spark, loaded):
+    result, inputs = loaded
+    plan = inputs.plan(
+        result.store.state_of(result.final), dt.date(2025, 4, 29), "run", run_ts_for(DATES[-1]), null_duration_rule=True
+    )
+    single = union_all([getattr(plan, name) for name in REJECT_RULES if name != "reject_fk_diagnosis"])
+    assert plan.rule_rejects.exceptAll(single).count() == 0
+    assert single.exceptAll(plan.rule_rejects).count() == 0
+    assert single.select("reject_reason").distinct().count() > 5
+
+
 def test_published_state_laws(spark, loaded):
     result, _ = loaded
     t = result.store.state_of(result.final).tables()

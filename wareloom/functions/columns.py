@@ -71,10 +71,16 @@ def date_key(d: str | Column) -> Column:
     return F.date_format(_col(d), "yyyyMMdd").cast("int")
 
 
-def payload_json(columns: Iterable[str | Column]) -> Column:
-    """A JSON object of the given columns that keeps NULL fields and microseconds."""
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.to_json(F.struct(*[_col(c) for c in columns]), options)
+def payload_sql(columns: Iterable[str]) -> str:
+    """SQL of a JSON object of the named columns that keeps NULL fields and microseconds."""
+    fields = ", ".join(f"`{c}`" for c in columns)
+    options = "'ignoreNullFields', 'false', 'timestampNTZFormat', \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\""
+    return f"to_json(struct({fields}), map({options}))"
+
+
+def payload_json(columns: Iterable[str]) -> Column:
+    """:func:`payload_sql` as a column."""
+    return F.expr(payload_sql(columns))
 
 
 def rank_order(first: Sequence[Column], columns: Sequence[str], skip: Iterable[str] = ()) -> list[Column]:

@@ -14,15 +14,9 @@ USAGE_COLUMNS = ("usage_id", "tenant_id", "user_id", "feature_id", "used_at", "d
 
 def candidate_condition() -> Column:
     """Ids and timestamp present, feature present and not exactly '', duration >= 0."""
-    return (
-        F.col("usage_id").isNotNull()
-        & F.col("tenant_id").isNotNull()
-        & F.col("user_id").isNotNull()
-        & F.col("used_at").isNotNull()
-        & F.col("feature_id").isNotNull()
-        & (F.col("feature_id") != F.lit(""))
-        & F.col("duration_sec").isNotNull()
-        & (F.col("duration_sec") >= 0)
+    return F.expr(
+        "usage_id is not null and tenant_id is not null and user_id is not null and used_at is not null "
+        "and feature_id is not null and feature_id != '' and duration_sec is not null and duration_sec >= 0"
     )
 
 
@@ -75,13 +69,6 @@ def fact_dedup(resolved: DataFrame) -> DataFrame:
     return best.withColumn("date_id", date_key(F.to_date("used_at")))
 
 
-def fact_upsert(fact: DataFrame, src: DataFrame, key: str = "usage_id") -> DataFrame:
-    """Insert new keys and replace stored rows of known keys, without
-    comparing which version is more recent."""
-    cols = fact.columns
-    return fact.join(src.select(key), key, "left_anti").unionByName(src.select(*cols))
-
-
 # Reasons named by the lookup diagnosis, in the order lookups are tested.
 FK_TENANT = "FK_TENANT_NOT_FOUND"
 FK_FEATURE = "FK_FEATURE_NOT_FOUND"

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wareloom.functions.columns import ntz_literal, payload_json
+from wareloom.functions.columns import ntz_literal, payload_json, payload_sql
 from wareloom.schemas import REJECTED_ROWS
 
 # Severity labels of the quarantine table.
@@ -30,7 +30,7 @@ def quarantine_rows(
     reason: str | Column,
     severity: str,
     record_pk: Column,
-    payload_columns: Sequence[str | Column],
+    payload_columns: Sequence[str],
     run_id: str,
     rejected_at,
 ) -> DataFrame:
@@ -78,12 +78,13 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 class Rule:
     """One quality rule of a single-pass evaluation: a reason logged for rows
     where ``condition`` holds, with its severity, the record key to log and
-    whether the payload carries the row's rank ``rn``."""
+    whether the payload carries the row's rank ``rn``.  Condition and record
+    key are SQL expressions over the checked rows."""
 
     reason: str
-    condition: Column
+    condition: str
     severity: str
-    record_pk: Column
+    record_pk: str
     with_rank: bool = False
 
 
@@ -95,24 +96,22 @@ def rule_entries(
 
     ``df`` has ``payload_columns`` and, when a rule uses it, ``rn``.
     """
-    picks = F.array(*[F.when(r.condition, F.lit(i)) for i, r in enumerate(rules)])
-    exploded = df.select("*", F.explode(F.filter(picks, lambda x: x.isNotNull())).alias("_rule"))
-
-    def per_rule(attr):
-        expr = None
-        for i, r in enumerate(rules):
-            value = attr(r)
-            expr = F.when(F.col("_rule") == i, value) if expr is None else expr.when(F.col("_rule") == i, value)
-        return expr
-
-    ranked_payload = payload_json([*payload_columns, "rn"])
-    plain_payload = payload_json(payload_columns)
-    return exploded.select(
-        F.lit(run_id).cast("string").alias("run_id"),
-        F.lit(source_table).alias("source_table"),
-        per_rule(lambda r: F.lit(r.reason)).alias("reject_reason"),
-        per_rule(lambda r: F.lit(r.severity)).alias("reject_severity"),
-        per_rule(lambda r: r.record_pk.cast("string")).alias("record_pk"),
-        per_rule(lambda r: ranked_payload if r.with_rank else plain_payload).alias("record_payload"),
-        ntz_literal(rejected_at).alias("rejected_at"),
+    broken = ", ".join(f"case when {r.condition} then {i} end" for i, r in enumerate(rules))
+    exploded = df.selectExpr("*", f"explode(array_compact(array({broken}))) as _rule")
+
+    def per_rule(values: Sequence[str]) -> str:
+        return "case _rule " + " ".join(f"when {i} then {v}" for i, v in enumerate(values)) + " end"
+
+    ranked = ", ".join(str(i) for i, r in enumerate(rules) if r.with_rank)
+    payload = payload_sql(payload_columns)
+    if ranked:
+        payload = f"case when _rule in ({ranked}) then {payload_sql([*payload_columns, 'rn'])} else {payload} end"
+    return exploded.selectExpr(
+        f"'{run_id}' as run_id",
+        f"'{source_table}' as source_table",
+        per_rule([f"'{r.reason}'" for r in rules]) + " as reject_reason",
+        per_rule([f"'{r.severity}'" for r in rules]) + " as reject_severity",
+        per_rule([f"cast({r.record_pk} as string)" for r in rules]) + " as record_pk",
+        f"{payload} as record_payload",
+        f"cast('{rejected_at.isoformat(sep=' ')}' as timestamp_ntz) as rejected_at",
     )

@@ -32,7 +32,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wareloom.functions.columns import date_key, ntz_literal, payload_json, rank_order
+from wareloom.functions.columns import date_key, ntz_literal, rank_order
 from wareloom.operators import facts as fx
 from wareloom.operators.calendar import calendar_build, date_bounds, empty_calendar
 from wareloom.operators.dedup import keep_best, losers, rank_all_rows, rank_rows, winners
@@ -495,32 +495,18 @@ class LoadPlan:
             usage.withColumn("rn", F.when(F.col("usage_id").isNotNull(), F.row_number().over(window)))
             .join(known, F.col("feature_id") == F.col("_fid"), "left")
         )
-        has_feature = F.col("feature_id").isNotNull() & (F.col("feature_id") != F.lit(""))
-        invalid = (
-            F.col("usage_id").isNull() | F.col("tenant_id").isNull() | F.col("user_id").isNull()
-            | F.col("used_at").isNull() | ~has_feature
-        )
-        reasons = F.array(
-            F.when(F.col("rn") > 1, F.lit(DUPLICATE_USAGE_ID)),
-            F.when(invalid, F.lit(INVALID_FACT_BASIC)),
-            F.when(F.col("duration_sec") < 0, F.lit(NEGATIVE_DURATION)),
-            F.when(F.lit(self.null_duration_rule) & F.col("duration_sec").isNull(), F.lit(NULL_DURATION)),
-            F.when(F.col("usage_id").isNotNull() & has_feature & F.col("_known").isNull(), F.lit(UNKNOWN_FEATURE_ID)),
-        )
-        entries = marked.select(
-            *USAGE_COLS, "rn", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("_reason")
-        )
-        dup = F.col("_reason") == F.lit(DUPLICATE_USAGE_ID)
-        keyed = (F.col("_reason") == F.lit(UNKNOWN_FEATURE_ID)) | dup
-        return entries.select(
-            F.lit(self.run_id).cast("string").alias("run_id"),
-            F.lit(SRC_USAGE).alias("source_table"),
-            F.col("_reason").alias("reject_reason"),
-            F.when(dup, F.lit(WARN)).otherwise(F.lit(ERROR)).alias("reject_severity"),
-            F.when(keyed, F.col("usage_id")).otherwise(self._usage_pk()).alias("record_pk"),
-            F.when(dup, payload_json([*USAGE_COLS, "rn"])).otherwise(payload_json(USAGE_COLS)).alias("record_payload"),
-            ntz_literal(self.run_ts).alias("rejected_at"),
-        )
+        any_key = f"coalesce(usage_id, '{NULL_KEY_TEXT}')"
+        rules = [
+            Rule(DUPLICATE_USAGE_ID, "rn > 1", WARN, "usage_id", with_rank=True),
+            Rule(INVALID_FACT_BASIC,
+                 "usage_id is null or tenant_id is null or user_id is null or used_at is null "
+                 "or feature_id is null or feature_id = ''", ERROR, any_key),
+            Rule(NEGATIVE_DURATION, "duration_sec < 0", ERROR, any_key),
+            Rule(UNKNOWN_FEATURE_ID, "usage_id is not null and feature_id != '' and _known is null", ERROR, "usage_id"),
+        ]
+        if self.null_duration_rule:
+            rules.append(Rule(NULL_DURATION, "duration_sec is null", ERROR, any_key))
+        return rule_entries(marked, SRC_USAGE, rules, USAGE_COLS, self.run_id, self.run_ts)
 
     # --------------------------------------------------------------- facts
     @cached_property
@@ -563,19 +549,15 @@ class LoadPlan:
         """
         cols = [f.name for f in FACT_USAGE.fields]
         values = [c for c in cols if c not in ("usage_id", "loaded_on")]
-        src = self.fact_rows.select("usage_id", *[F.col(c).alias(f"_n_{c}") for c in values]).withColumn(
-            "_src", F.lit(True)
-        )
+        src = self.fact_rows.selectExpr("usage_id", *[f"{c} as _n_{c}" for c in values], "true as _src")
         joined = self.prior.fact.join(src, "usage_id", "full_outer")
-        new = F.col("_src").isNotNull()
-        differs = ~F.struct(*values).eqNullSafe(F.struct(*[F.col(f"_n_{c}").alias(c) for c in values]))
-        change = F.when(F.col("loaded_on").isNull(), "added").when(new & differs, "changed")
-        upserted = joined.select(
+        same = " and ".join(f"{c} <=> _n_{c}" for c in values)
+        upserted = joined.selectExpr(
             "usage_id",
-            *[F.when(new, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in values],
-            F.coalesce(F.col("loaded_on"), F.lit(self.batch_date)).alias("loaded_on"),
-            new.alias("_src"),
-            change.alias("_change"),
+            *[f"if(_src, _n_{c}, {c}) as {c}" for c in values],
+            f"coalesce(loaded_on, date'{self.batch_date}') as loaded_on",
+            "_src is not null as _src",
+            f"case when loaded_on is null then 'added' when _src and not ({same}) then 'changed' end as _change",
         )
         observed = self._observed(
             "fact", upserted, F.count_if(F.col("_src")).alias("upserted"),
@@ -604,22 +586,19 @@ class LoadPlan:
         """The CRM, tenant and user rules, one pass per source (equal to the
         union of their per-rule frames)."""
         def present(df: DataFrame, key: str, name: str) -> DataFrame:
-            ids = df.where(F.col(key).isNotNull()).select(F.col(key).alias(f"_{name}")).distinct()
-            return ids.withColumn(f"_{name}_hit", F.lit(True))
+            return df.where(f"{key} is not null").selectExpr(f"{key} as _{name}").distinct()
 
-        none = F.lit(None).cast("string")
         crm = rank_all_rows(self.customers, "tenant_id", [F.col("customer_name").asc_nulls_last()], CUSTOMER_COLS)
         crm = crm.join(present(self.staging.tenants, "tenant_id", "st"), F.col("tenant_id") == F.col("_st"), "left")
         crm_rules = [
-            Rule(NULL_TENANT_ID, F.col("tenant_id").isNull(), ERROR, none),
-            Rule(DUPLICATE_CUSTOMER, F.col("rn") > 1, WARN, F.col("tenant_id"), with_rank=True),
-            Rule(CUSTOMER_FOR_UNKNOWN_TENANT, F.col("tenant_id").isNotNull() & F.col("_st_hit").isNull(), WARN,
-                 F.col("tenant_id")),
+            Rule(NULL_TENANT_ID, "tenant_id is null", ERROR, "null"),
+            Rule(DUPLICATE_CUSTOMER, "rn > 1", WARN, "tenant_id", with_rank=True),
+            Rule(CUSTOMER_FOR_UNKNOWN_TENANT, "tenant_id is not null and _st is null", WARN, "tenant_id"),
         ]
         tenants = rank_all_rows(self.staging.tenants, "tenant_id", [F.col("created_at").desc_nulls_last()], TENANT_COLS)
         tenant_rules = [
-            Rule(NULL_TENANT_ID, F.col("tenant_id").isNull(), ERROR, none),
-            Rule(DUPLICATE_TENANT_ID, F.col("rn") > 1, WARN, F.col("tenant_id"), with_rank=True),
+            Rule(NULL_TENANT_ID, "tenant_id is null", ERROR, "null"),
+            Rule(DUPLICATE_TENANT_ID, "rn > 1", WARN, "tenant_id", with_rank=True),
         ]
         users = rank_all_rows(
             self.staging.users, "user_id",
@@ -627,11 +606,9 @@ class LoadPlan:
         )
         users = users.join(present(self.dim_tenant, "tenant_id", "dt"), F.col("tenant_id") == F.col("_dt"), "left")
         user_rules = [
-            Rule(NULL_USER_ID, F.col("user_id").isNull(), ERROR, none),
-            Rule(DUPLICATE_USER_ID, F.col("rn") > 1, WARN, F.col("user_id"), with_rank=True),
-            Rule(UNKNOWN_TENANT_ID,
-                 F.col("user_id").isNotNull() & F.col("tenant_id").isNotNull() & F.col("_dt_hit").isNull(), ERROR,
-                 F.col("user_id")),
+            Rule(NULL_USER_ID, "user_id is null", ERROR, "null"),
+            Rule(DUPLICATE_USER_ID, "rn > 1", WARN, "user_id", with_rank=True),
+            Rule(UNKNOWN_TENANT_ID, "user_id is not null and tenant_id is not null and _dt is null", ERROR, "user_id"),
         ]
         return union_all([
             rule_entries(crm, SRC_CUSTOMER, crm_rules, CUSTOMER_COLS, self.run_id, self.run_ts),
