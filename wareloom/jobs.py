@@ -241,8 +241,9 @@ def scd2_user_merge(spark, data_dir):
 
 
 def seed_feature_dim(spark, data_dir):
-    """The feature dimension after applying the fixed feature list as an upsert."""
-    return loaded_tables(spark, data_dir)["dim_feature"]
+    """The feature dimension as stored after the fixed feature list seeded it."""
+    store = WarehouseStore(spark, new_area(spark, "feature-seed"))
+    return store.write_table("dim_feature", query_run_id(DEFAULT_DATE), staging_plan(spark, data_dir).dim_feature)[0]
 
 
 def usage_fact_candidates(spark, data_dir):
@@ -278,10 +279,19 @@ def fact_upsert(spark, data_dir):
     return fact_in_natural_keys(t["fact_feature_usage"], t["dim_tenant"], t["dim_user"], t["dim_feature"])
 
 
+def _staging_rejects(spark, data_dir, rule: str, **options) -> DataFrame:
+    """Evaluate one rule that reads staging only; its entries as stored in a quarantine.
+
+    The entries equal those that the load for the last batch date logs, but no
+    earlier load has to run.
+    """
+    entries = getattr(staging_plan(spark, data_dir, **options), rule)
+    return WarehouseStore(spark, new_area(spark, "staging-rejects")).write_rejects(query_run_id(DEFAULT_DATE), entries)
+
+
 def reject_null_duration(spark, data_dir):
     """The opt-in NULL duration rule, switched on; its entries in the quarantine."""
-    entries = staging_plan(spark, data_dir, null_duration_rule=True).reject_null_duration
-    return WarehouseStore(spark, new_area(spark, "null-duration")).write_rejects(query_run_id(DEFAULT_DATE), entries)
+    return _staging_rejects(spark, data_dir, "reject_null_duration", null_duration_rule=True)
 
 
 def _run_rejects(spark, data_dir, source_table: str, reasons: tuple[str, ...]) -> DataFrame:
@@ -291,38 +301,38 @@ def _run_rejects(spark, data_dir, source_table: str, reasons: tuple[str, ...]) -
 
 
 def reject_null_tenant(spark, data_dir):
-    """Staged tenant rows with a NULL tenant_id, as logged by the load for the last batch date."""
-    return _run_rejects(spark, data_dir, "staging.tenant", ("NULL_TENANT_ID",))
+    """Staged tenant rows with a NULL tenant_id."""
+    return _staging_rejects(spark, data_dir, "reject_null_tenant")
 
 
 def reject_null_user(spark, data_dir):
-    """Staged user rows with a NULL user_id, as logged by the load."""
-    return _run_rejects(spark, data_dir, "staging.user", ("NULL_USER_ID",))
+    """Staged user rows with a NULL user_id."""
+    return _staging_rejects(spark, data_dir, "reject_null_user")
 
 
 def reject_null_customer(spark, data_dir):
-    """CRM rows with a NULL tenant_id, as logged by the load."""
-    return _run_rejects(spark, data_dir, "staging.customer", ("NULL_TENANT_ID",))
+    """CRM rows with a NULL tenant_id."""
+    return _staging_rejects(spark, data_dir, "reject_null_customer")
 
 
 def reject_dup_tenant(spark, data_dir):
     """Staged tenant rows that lose the per-tenant ranking, with their rank."""
-    return _run_rejects(spark, data_dir, "staging.tenant", ("DUPLICATE_TENANT_ID",))
+    return _staging_rejects(spark, data_dir, "reject_dup_tenant")
 
 
 def reject_dup_user(spark, data_dir):
     """Staged user rows that lose the per-user ranking, with their rank."""
-    return _run_rejects(spark, data_dir, "staging.user", ("DUPLICATE_USER_ID",))
+    return _staging_rejects(spark, data_dir, "reject_dup_user")
 
 
 def reject_dup_customer(spark, data_dir):
     """CRM rows that lose the per-tenant ranking by customer name, with their rank."""
-    return _run_rejects(spark, data_dir, "staging.customer", ("DUPLICATE_TENANT_ID_IN_CUSTOMERS",))
+    return _staging_rejects(spark, data_dir, "reject_dup_customer")
 
 
 def reject_orphan_customer(spark, data_dir):
     """CRM rows whose tenant is not among the staged tenants."""
-    return _run_rejects(spark, data_dir, "staging.customer", ("CUSTOMER_FOR_UNKNOWN_TENANT",))
+    return _staging_rejects(spark, data_dir, "reject_orphan_customer")
 
 
 def reject_orphan_user(spark, data_dir):
@@ -332,22 +342,22 @@ def reject_orphan_user(spark, data_dir):
 
 def reject_dup_usage(spark, data_dir):
     """Staged usage rows that lose the per-usage_id ranking, with their rank."""
-    return _run_rejects(spark, data_dir, "staging.feature_usage", ("DUPLICATE_USAGE_ID",))
+    return _staging_rejects(spark, data_dir, "reject_dup_usage")
 
 
 def reject_invalid_usage(spark, data_dir):
     """Staged usage rows missing an id, a timestamp or a feature."""
-    return _run_rejects(spark, data_dir, "staging.feature_usage", ("INVALID_FACT_BASIC",))
+    return _staging_rejects(spark, data_dir, "reject_invalid_usage")
 
 
 def reject_negative_duration(spark, data_dir):
     """Staged usage rows with a negative duration."""
-    return _run_rejects(spark, data_dir, "staging.feature_usage", ("NEGATIVE_DURATION",))
+    return _staging_rejects(spark, data_dir, "reject_negative_duration")
 
 
 def reject_unknown_feature(spark, data_dir):
     """Staged usage rows whose feature is not in the feature dimension."""
-    return _run_rejects(spark, data_dir, "staging.feature_usage", ("UNKNOWN_FEATURE_ID",))
+    return _staging_rejects(spark, data_dir, "reject_unknown_feature")
 
 
 def reject_fk_diagnosis(spark, data_dir):
