@@ -162,6 +162,19 @@ def test_license_phrases_and_notices(spark):
     assert found[4] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_license_notices_side_by_side(spark):
+    gpl, by, by_nc = (licenses.NOTICES[i][1] for i in (4, 5, 6))
+    gap = " filler" * 23
+    texts = [
+        f"{gpl} {by}", f"{by} {by_nc}", by_nc, f"{by_nc} {by_nc}", f"{by} {by}",
+        *(f"{'filler ' * n}{by}{gap[: 7 * (n % 24)]} {by_nc}" for n in range(20, 44)),
+    ]
+    rows = spark.createDataFrame([*enumerate(texts), (0, licenses.NOTICES[2][1])], "doc_id long, text string")
+    found = [row.labels for row in licenses.scan_licenses(rows).dropDuplicates(["doc_id"]).orderBy("doc_id").collect()]
+    assert found[:5] == ["bsd,cc-by,gpl", "cc-by,cc-by-nc", "cc-by-nc", "cc-by-nc", "cc-by"]
+    assert set(found[5:]) == {"cc-by,cc-by-nc"}
+
+
 def test_spot_signatures_equal_brute_force_pairs(spark):
     texts = [BASE, BASE + " today", BASE.upper(), LONG, None, "", "lonely", BASE.replace("river", "lake")]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -71,9 +71,9 @@ def _places(words: Column, parts: list[str], label: str) -> Column:
     )
 
 
-def notice_words(text: str) -> set[str]:
-    """Distinct words of a notice, cut as the texts are."""
-    return set(re.sub(NO_WORD, " ", text.lower()).split())
+def notice_words(text: str) -> list[str]:
+    """All words of a notice in order, cut as the texts are."""
+    return re.sub(NO_WORD, " ", text.lower()).split()
 
 
 def rarest_first(words: DataFrame, vocabulary: Sequence[str]) -> list[str]:
@@ -96,16 +96,18 @@ def scan_licenses(
     doc_id share the labels found in any of them.
     """
     words = documents.select("doc_id", words_of(F.col("text")).alias("words"))
-    sets = [(label, notice_words(text)) for label, text in notices]
-    order = rarest_first(words, sorted(set().union(*(s for _, s in sets))))
+    wordings = [(label, notice_words(text)) for label, text in notices]
+    order = rarest_first(words, sorted(set().union(*(s for _, s in wordings))))
     rank = {word: i for i, word in enumerate(order, 1)}
     templates = []
-    for number, (label, members) in enumerate(sets):
-        ranks, needed = sorted(rank[w] for w in members), math.ceil(containment * len(members))
+    for label, wording in wordings:
+        sequence = [rank[w] for w in wording]
+        ranks = sorted(set(sequence))
+        needed = math.ceil(containment * len(ranks))
         prefix = len(ranks) - needed + 1
-        templates.append((number, label, ranks, needed, prefix))
+        templates.append((label, sequence, ranks, needed, prefix))
     signal = sorted({r for _, _, ranks, _, prefix in templates for r in ranks[:prefix]})
-    width = 2 * max(len(text.split()) for _, text in notices)
+    width = 2 * max(len(wording) for _, wording in wordings)
 
     known = F.array(*map(F.lit, order))
     signal_words = F.array(*[F.lit(order[r - 1]) for r in signal])
@@ -115,7 +117,7 @@ def scan_licenses(
     )
     blocks = F.transform(
         F.filter(cut, lambda block: F.arrays_overlap(block, signal_words)),
-        lambda block: F.array_sort(F.transform(F.array_intersect(block, known), lambda w: F.array_position(known, w))),
+        lambda block: F.transform(block, lambda w: F.array_position(known, w)),
     )
     none = F.array().cast("array<array<bigint>>")
     scanned = stored(
@@ -141,35 +143,58 @@ def scan_licenses(
 def _notice_labels(scanned: DataFrame, templates: list[tuple]) -> DataFrame:
     """doc_id, found (labels) and contained of documents with a notice in a block.
 
-    If several notices fit a block, the one found most completely counts, then
-    the longest.
+    Blocks hold the rank of each word, 0 for words of no notice.  Every notice that
+    fits a block counts, unless another one explains the same words better.
     """
     entries = [
         F.struct(
             F.lit(rank).cast("long").alias("rank"), F.lit(place).alias("at"), F.lit(label).alias("label"),
             F.array(*[F.lit(r).cast("long") for r in ranks]).alias("notice"), F.lit(needed).alias("needed"),
+            F.array(*[F.lit(r).cast("long") for r in sequence]).alias("wording"),
         )
-        for _, label, ranks, needed, prefix in templates for place, rank in enumerate(ranks[:prefix], 1)
+        for label, sequence, ranks, needed, prefix in templates for place, rank in enumerate(ranks[:prefix], 1)
     ]
     index = scanned.sparkSession.range(1).select(F.inline(F.array(*entries)))
-    blocks = scanned.select("doc_id", F.posexplode("blocks").alias("number", "block"))
-    words = blocks.select("doc_id", "number", "block", F.posexplode("block").alias("position", "rank"))
+    blocks = scanned.select("doc_id", F.explode("blocks").alias("places")).withColumn(
+        "block", F.array_sort(F.array_distinct(F.filter("places", lambda rank: rank > 0)))
+    )
+    words = blocks.select("doc_id", "places", "block", F.posexplode("block").alias("position", "rank"))
     after = F.least(F.size("notice") - F.col("at"), F.size("block") - F.col("position") - 1)
-    shared = F.size(F.array_intersect("block", "notice"))
     matches = (
         words.join(F.broadcast(index), "rank")
         .where((F.size("block") >= F.col("needed")) & (F.col("at") + after >= F.col("needed")))
-        .withColumn("shared", shared).where("shared >= needed")
-        .withColumn("contained", F.col("shared") / F.size("notice"))
+        .withColumn("shared", F.array_intersect("block", "notice")).where(F.size("shared") >= F.col("needed"))
+        .withColumn("contained", F.size("shared") / F.size("notice"))
     )
-    best = matches.groupBy("doc_id", "number").agg(
-        F.max(F.struct("contained", F.size("notice").alias("length"), "label")).alias("best")
+    fitting = matches.groupBy("doc_id", "places").agg(
+        F.collect_set(F.struct("label", "contained", "shared", "needed", "wording")).alias("fits")
     )
-    return best.groupBy("doc_id").agg(
+    kept = F.filter("fits", lambda one: ~F.exists("fits", lambda other: _explained(F.col("places"), one, other)))
+    return fitting.select("doc_id", F.explode(kept).alias("best")).groupBy("doc_id").agg(
         F.collect_set("best.label").alias("found"), F.max("best.contained").alias("contained")
     )
 
 
+def _explained(places: Column, one: Column, other: Column) -> Column:
+    """Whether the notice ``other`` explains all words that ``one`` has in a block.
+
+    With the same words, the notice found more completely explains them.  With more
+    words, ``other`` stands around each place of the rarest word it has beyond
+    ``one``; if ``one`` fits what is left as well, it is a notice of its own.
+    """
+    beyond = F.array_min(F.array_except(other.shared, one.shared))
+    starts = F.filter(
+        F.transform(places, lambda rank, i: F.when(rank == beyond, i + 1 - F.array_position(other.wording, beyond))),
+        lambda start: start.isNotNull(),
+    )
+    left = F.filter(
+        places, lambda _, i: ~F.exists(starts, lambda start: (i >= start) & (i < start + F.size(other.wording)))
+    )
+    stands_alone = F.size(F.array_intersect(one.shared, left)) >= one.needed
+    within = F.size(F.array_except(one.shared, other.shared)) == 0
+    return within & F.when(beyond.isNull(), other.contained > one.contained).otherwise(~stands_alone)
+
+
 def document_licenses(spark, data_dir: str) -> DataFrame:
     """Licence labels of every document."""
     return scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"))
