@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 
+from wareloom.llm import neighbours
 from wareloom.llm.main_text import extract_main_text, main_text
 from wareloom.llm.neighbours import nearest_neighbours
 from wareloom.llm.tool_calls import link_tool_calls
@@ -58,6 +59,25 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 60
 
 
+def test_neighbours_of_few_and_of_clustered_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_CHUNK", 50)
+    few, axes = np.eye(8)[:4], np.eye(32)
+    cluster = axes[0] + np.random.default_rng(2).standard_normal((300, 32)) / 1000
+    outlying = np.vstack([axes[[1, 9, 11, 29]], -axes[:1]])
+    rows = [(i, v.tolist()) for i, v in enumerate([*few, *cluster, *outlying])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id < 4 or vec_id >= 304")).toPandas()
+    for query in range(4):
+        assert set(found[found.query_id == query].vec_id) == set(range(4)) - {query}
+    unit = np.vstack([cluster, outlying])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    for query in range(304, 309):
+        own = found[found.query_id == query].sort_values("rank")
+        score = np.delete(unit @ unit[query - 4], query - 4)
+        assert own["rank"].tolist() == [1, 2, 3, 4, 5]
+        assert np.allclose(own.score, np.sort(score)[::-1][:5])
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [
         (1, 3, "b", "a", "add", '{"y": 2, "x": 1}'), (1, 1, "a", None, "add", '{"x": "1"}'), (1, 5, "c", "b", "nope", "{}"),

@@ -4,7 +4,8 @@ Unit vectors are projected on normally distributed directions and cut into cells
 a few projections to each hash table.  A query looks into its own cell and the
 cells next to it, in the order in which they are likely to hold a neighbour: the
 closer the query lies to the walls between, the earlier.  Candidates of all
-tables are ranked by their exact cosine.
+tables are ranked by their exact cosine.  A query whose cells hold too few vectors
+for an answer is compared with all vectors.
 
 Every usable vector is indexed.  Equal vectors are indexed once, with as many of
 their smallest ids as an answer can show.
@@ -101,29 +102,65 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5) -
 
     Both tables have vec_id and embedding.  Nearest is the largest cosine, ties
     go to the smaller vec_id.  Vectors that are null, zero, or hold a null or
-    non-finite component take no part; vectors of another length never meet.
+    non-finite component take no part; vectors of another length never meet.  A
+    query gets fewer than ``count`` rows only if there are no more other vectors.
     """
     def columns(frame: DataFrame) -> DataFrame:
         return usable(frame.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")))
 
-    index = stored(in_cells(distinct_vectors(columns(vectors), count + 1), 1), "vector-index")
-    asked = in_cells(columns(queries).select(F.array("vec_id").alias("ids"), "embedding"), PROBES)
+    everything = stored(in_cells(distinct_vectors(columns(vectors), count + 1), 1), "vector-index")
+    wanted = columns(queries).select(F.array("vec_id").alias("ids"), "embedding")
     keys = ["size", "hash_table", "cell"]
     crowded = stored(
-        index.groupBy(*keys).count().where(F.col("count") > CELL_CHUNK)
+        everything.groupBy(*keys).count().where(F.col("count") > CELL_CHUNK)
         .select(*keys, F.ceil(F.col("count") / CELL_CHUNK).alias("chunks")), "crowded-cells",
     )
     chunks = F.coalesce("chunks", F.lit(1).cast("long"))
-    index = index.join(crowded, keys, "left").withColumn("chunk", F.pmod(F.xxhash64("ids"), chunks))
-    asked = asked.join(crowded, keys, "left").withColumn(
+    index = everything.join(crowded, keys, "left").withColumn("chunk", F.pmod(F.xxhash64("ids"), chunks))
+    asked = in_cells(wanted, PROBES).join(crowded, keys, "left").withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1))
     )
-    keys.append("chunk")
+    near = stored(best_of_groups(asked, index, [*keys, "chunk"], count), "near-vectors")
+    answered = near.where(F.col("rank") == count).select("query_id")
+    short = wanted.withColumn("query_id", F.col("ids")[0]).join(answered, "query_id", "left_anti")
+    return near.join(answered, "query_id", "left_semi").unionByName(nearest_of_all(short, everything, count))
+
+
+def nearest_of_all(queries: DataFrame, index: DataFrame, count: int) -> DataFrame:
+    """The answers to ``queries`` (ids, embedding) from all vectors of their length.
+
+    Queries and vectors are both dealt into parts of about CELL_CHUNK, and each pair
+    of parts is compared by itself.
+    """
+    first_table = F.col("hash_table") == 0
+    asked = stored(in_cells(queries, 1).where(first_table), "short-queries")
+    index = index.where(first_table)
+
+    def parts(frame: DataFrame, name: str) -> DataFrame:
+        return frame.groupBy("size").agg(F.ceil(F.count("*") / CELL_CHUNK).alias(name))
+
+    # One row for each length of vectors.
+    grid = F.broadcast(parts(asked, "asked_parts").join(parts(index, "index_parts"), "size"))
+
+    def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
+        return frame.join(grid, "size").select(
+            *frame.columns, F.pmod(F.xxhash64("ids"), f"{own}_parts").alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)).alias(other),
+        )
+
+    return best_of_groups(
+        dealt(asked, "asked", "index"), dealt(index, "index", "asked"), ["size", "asked", "index"], count
+    )
+
+
+def best_of_groups(asked: DataFrame, index: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """query_id, rank, vec_id and score of the best vectors that share a query's keys."""
 
     def compared(asked: pa.Table, stored_here: pa.Table) -> pa.Table:
         return best_in_cell(asked, stored_here, count + 1)
 
-    found = asked.drop("chunks").groupBy(*keys).cogroup(index.drop("chunks").groupBy(*keys)).applyInArrow(
+    columns = [*keys, "ids", "vector"]
+    found = asked.select(columns).groupBy(*keys).cogroup(index.select(columns).groupBy(*keys)).applyInArrow(
         compared, "query_id long, ids array<long>, score double"
     )
     candidates = (
