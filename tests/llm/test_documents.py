@@ -117,6 +117,20 @@ def test_records_read_back_in_order(documents, spark, tmp_path):
         start += len(ids)
 
 
+def test_records_without_doc_id_come_first(spark, tmp_path):
+    texts = [f"{BASE} {i}" for i in range(40)]
+    rows = [(None if i < 30 else i - 35, text) for i, text in enumerate(texts)]
+    index = records.write_records(
+        spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "out"), default_tokenizer_path()
+    )
+    read = records.read_records(index, str(tmp_path / "out"))
+    found = records.corpus_positions(read, index).orderBy("start").collect()
+    assert [row.doc_id for row in found] == [None] * 30 + list(range(-5, 5))
+    assert [row.start for row in found] == [sum(row.n_tokens for row in found[:i]) for i in range(40)]
+    expected = [zlib.crc32(np.array(library_ids(text), dtype="<u4").tobytes()) for text in texts]
+    assert sorted(row.ids_crc32 for row in found) == sorted(expected)
+
+
 def test_damaged_record_is_refused():
     record = bytearray(records.frame(b"some data"))
     assert records.unframe(bytes(record)) == b"some data"

@@ -12,6 +12,7 @@ over bytes that hold checksums stays meaningful.  The index is a Parquet table
 with one row per record: file, place in the file's order, doc_id, byte offset,
 length, and the ids before it in that file.  It lets a reader fetch records in
 any order.  A file that the index does not name belongs to a lost task attempt.
+A document without a doc_id has 0 in its record and null in the index.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,8 +72,9 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 def write_records(documents: DataFrame, folder: str, tokenizer_path: str) -> DataFrame:
     """Write all texts' ids in doc_id order and return the stored index.
 
-    Files follow each other in the order of their first doc_id.  Null and empty
-    texts hold the end-of-document id only.
+    Files follow each other in the order of their first doc_id, then of their names.
+    Documents without a doc_id come first, ordered by a hash of their text.  Null and
+    empty texts hold the end-of-document id only.
     """
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
@@ -79,19 +82,20 @@ def write_records(documents: DataFrame, folder: str, tokenizer_path: str) -> Dat
         tokenizer = worker_tokenizer(tokenizer_path)
         width = 2 if tokenizer.library.get_vocab_size() <= 1 << 16 else 4
         system, path = open_folder(folder)
-        name, out, record, offset, start = uuid.uuid4().hex + ".records", None, 0, 0, 0
+        name = f"{TaskContext.get().partitionId():08}-{uuid.uuid4().hex}.records"
+        out, record, offset, start = None, 0, 0, 0
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = np.frombuffer(tokenizer.encode(text.as_py()) + end, dtype="<u4")
-                data = frame(struct.pack("<q", doc_id) + ids.astype(f"<u{width}").tobytes())
+                data = frame(struct.pack("<q", doc_id or 0) + ids.astype(f"<u{width}").tobytes())
                 out = out or system.open_output_stream(f"{path}/{name}")
                 out.write(data)
                 rows.append((name, record, doc_id, offset, len(data), start, width))
                 record, offset, start = record + 1, offset + len(data), start + len(ids)
             if rows:
                 columns = [pa.array(c) for c in zip(*rows, strict=True)]
-                columns[-1] = columns[-1].cast(pa.int32())
+                columns[2], columns[-1] = columns[2].cast(pa.int64()), columns[-1].cast(pa.int32())
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in INDEX_COLUMNS.split(", ")])
         if out:
             out.close()
@@ -99,10 +103,12 @@ def write_records(documents: DataFrame, folder: str, tokenizer_path: str) -> Dat
     spark = documents.sparkSession
     system, path = open_folder(folder)
     system.create_dir(path, recursive=True)
-    rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     files = max(-(-size // TEXT_BYTES_PER_FILE), spark.sparkContext.defaultParallelism)
-    ordered = rows.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
+    # Spreads documents without a doc_id over the files.
+    order = ["doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))]
+    ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
     ordered.mapInArrow(written, INDEX_COLUMNS).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
@@ -123,13 +129,13 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         name, source = None, None
         for batch in batches:
             ids, doc_ids = [], []
-            for row in batch.select(["file", "byte_offset", "byte_length", "id_bytes"]).to_pylist():
+            for row in batch.select(["file", "doc_id", "byte_offset", "byte_length", "id_bytes"]).to_pylist():
                 if row["file"] != name:
                     name = row["file"]
                     source = system.open_input_file(f"{path}/{name}")
                 source.seek(row["byte_offset"])
                 data = unframe(source.read(row["byte_length"]))
-                doc_ids.append(struct.unpack_from("<q", data)[0])
+                doc_ids.append(None if row["doc_id"] is None else struct.unpack_from("<q", data)[0])
                 ids.append(np.frombuffer(data, f"<u{row['id_bytes']}", offset=8).astype("<u4").tobytes())
                 if len(ids) == 500:
                     yield _with_ids(batch, doc_ids, ids)
