@@ -40,6 +40,7 @@ MOST_MATCHES = 8
 # Shingles in more texts than this are first compared with centres only.
 CROWDED = 8
 CENTRES = 4
+CENTRE_TURNS = 3
 WORDS_REMEMBERED = 500_000
 
 
@@ -210,16 +211,31 @@ def shared_prefixes(rows: DataFrame) -> DataFrame:
     return stored(counted.where("sharing > 1"), "shared-prefixes")
 
 
-def centre_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each set with the centres of the crowded shingles in its prefix.
+def grouped_prefixes(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Prefix rows with the group of their set, ``settled`` in a crowded shingle's largest."""
+    rows = shared.join(groups, "node", "left").withColumn("group", F.coalesce("group", F.xxhash64("node")))
+    largest = (
+        rows.where(F.col("sharing") > CROWDED).groupBy("shingle", "group").count()
+        .groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    )
+    settled = F.coalesce(F.col("group") == F.col("largest"), F.lit(False))
+    return stored(rows.join(largest, "shingle", "left").withColumn("settled", settled).drop("largest"), "grouped-prefixes")
+
+
+def centre_pairs(rows: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs of the sets under crowded shingles with a few centres of these.
 
-    A centre is the first set under a shingle by one of a few random orders.
+    A centre is the first set of a shingle's largest group by one of a few random
+    orders, which change with each turn.  Sets in that group need no more pairs.
     """
-    crowded = shared.where(F.col("sharing") > CROWDED)
-    order = F.xxhash64("node", F.pmod("shingle", F.lit(CENTRES)))
-    centres = crowded.groupBy("shingle").agg(F.min(F.struct(order.alias("rank"), "node", "size")).alias("centre"))
+    crowded = rows.where(F.col("sharing") > CROWDED)
+    order = F.xxhash64("node", F.pmod("shingle", F.lit(CENTRES)), F.lit(turn))
+    centres = (
+        crowded.where("settled").groupBy("shingle")
+        .agg(F.min(F.struct(order.alias("rank"), "node", "size", "group")).alias("centre"))
+    )
     pairs = crowded.join(centres, "shingle").where(
-        (F.col("node") != F.col("centre.node")) & _may_match("size", "centre.size", percent)
+        (F.col("group") != F.col("centre.group")) & _may_match("size", "centre.size", percent)
     )
     return pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
 
@@ -228,19 +244,9 @@ def _may_match(one: str, other: str, percent: int):
     return 100 * F.least(one, other) >= percent * F.greatest(one, other)
 
 
-def candidate_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def candidate_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that share enough prefix shingles."""
-    rows = shared.join(groups, "node", "left").withColumn("group", F.coalesce("group", F.xxhash64("node")))
-    largest = (
-        rows.where(F.col("sharing") > CROWDED).groupBy("shingle", "group").count()
-        .groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-    )
-    rows = stored(
-        rows.join(largest, "shingle", "left").withColumn(
-            "settled", F.coalesce(F.col("group") == F.col("largest"), F.lit(False))
-        ).drop("largest", "sharing"),
-        "grouped-prefixes",
-    )
+    rows = rows.drop("sharing")
     one = rows.where("not settled").select("shingle", *[F.col(c).alias(f"one_{c}") for c in rows.columns[1:]])
     met = one.join(rows, "shingle").where(
         (F.col("one_group") != F.col("group"))
@@ -324,9 +330,13 @@ def alike_groups(
         found = connected_components(ids).select(F.col("node").alias("id"), F.col("component").alias("group"))
         return nodes.join(found, "id").select("node", "group", "doc_id")
 
-    near_centres = linked(centre_pairs(shared, percent))
-    groups = stored(grouped(near_centres).select("node", "group"), "centre-groups")
-    links = near_centres.union(linked(candidate_pairs(shared, groups, percent)))
+    rows = grouped_prefixes(shared, nodes.select("node", F.col("id").alias("group")))
+    links = None
+    for turn in range(CENTRE_TURNS):
+        found = linked(centre_pairs(rows, turn, percent))
+        links = found if links is None else links.union(found)
+        rows = grouped_prefixes(shared, stored(grouped(links).select("node", "group"), "centre-groups"))
+    links = links.union(linked(candidate_pairs(rows, percent)))
     members = stored(grouped(links), "alike-sets")
     least = members.groupBy("group").agg(F.min("doc_id").alias("least"))
     found = nodes.join(members.select("node", "group"), "node", "left").join(least, "group", "left").select(
