@@ -13,21 +13,23 @@ from pyspark.sql import functions as F
 
 from wareloom.operators.quality import union_all
 from wareloom.plans import checks
+from wareloom.plans import backfill
 from wareloom.plans.backfill import (
     LoadInputs,
     date_range,
     execute_load,
     run_backfill,
-    run_id_for,
     run_ts_for,
     withdraw_export,
 )
 from wareloom.plans.change_log import load_change_log
+from wareloom.plans.reports import report_reject_summary, report_reject_trend
 from wareloom.plans.store import WarehouseStore
-from wareloom.plans.warehouse import REJECT_RULES, fact_in_natural_keys
+from wareloom.plans.warehouse import REJECT_RULES, fact_in_natural_keys, fact_rows_natural
 from wareloom.sources.tables import RawTables
 
-DATES = date_range(dt.date(2025, 3, 1), dt.date(2025, 3, 4))
+# Two weekly exports, an ordinary day after each.
+DATES = date_range(dt.date(2025, 3, 1), dt.date(2025, 3, 9))
 
 
 @pytest.fixture(scope="module")
@@ -43,15 +45,26 @@ def test_every_date_publishes(loaded):
     assert [s.batch_date for s in result.store.published()] == DATES
 
 
-def test_one_pass_rules_equal_the_single_rules(spark, loaded):
+def declared(result, inputs, day):
+    """The load for ``day`` over all staged usage, from the state published before it."""
+    return inputs.plan(result.store.state_of(result.before(day)), day, "run", run_ts_for(day))
+
+
+@pytest.mark.parametrize("day", [DATES[0], DATES[4], DATES[7], DATES[8]])
+def test_incremental_loads_equal_a_full_load(loaded, day):
     result, inputs = loaded
-    plan = inputs.plan(
-        result.store.state_of(result.final), dt.date(2025, 4, 29), "run", run_ts_for(DATES[-1]), null_duration_rule=True
-    )
-    single = union_all([getattr(plan, name) for name in REJECT_RULES if name != "reject_fk_diagnosis"])
-    assert plan.rule_rejects.exceptAll(single).count() == 0
-    assert single.exceptAll(plan.rule_rejects).count() == 0
-    assert single.select("reject_reason").distinct().count() > 5
+    plan, snap = declared(result, inputs, day), next(s for s in result.published if s.batch_date == day)
+    t = result.store.state_of(snap).tables()
+    fact = fact_in_natural_keys(t["fact_feature_usage"], t["dim_tenant"], t["dim_user"], t["dim_feature"])
+    expected = sorted(fact_rows_natural(plan).collect())
+    assert sorted(fact.collect()) == expected and expected
+    assert sum(snap.fact_rows.values()) == len(expected)
+    assert {r.updated_at for r in t["dim_tenant"].collect()} == {run_ts_for(day)}
+
+    single = union_all([getattr(plan, name) for name in REJECT_RULES]).drop("run_id")
+    logged = sorted(map(tuple, result.store.rejects_of(snap).drop("run_id").collect()), key=repr)
+    assert logged == sorted(map(tuple, single.collect()), key=repr)
+    assert snap.figures["rejected"] == len(logged)
 
 
 def test_published_state_laws(spark, loaded):
@@ -75,7 +88,7 @@ def test_audit_and_rejects(spark, loaded):
     last = result.outcomes[-1]
     audit = {(r[1], r[2]): r[4] for r in last.audit_rows}
     assert audit[("dq_summary", "dq.rejected_rows")] == last.gate.rejected_rows
-    stored = result.store.quarantine().where(F.col("run_id") == last.run_id)
+    stored = result.store.rejects_of(last.snapshot)
     assert stored.count() == last.gate.rejected_rows
     sample = stored.where(F.col("source_table") == "staging.feature_usage").first()
     payload = json.loads(sample.record_payload)
@@ -86,8 +99,7 @@ def test_replay_changes_nothing_but_update_stamps(spark, loaded):
     result, inputs = loaded
     store = WarehouseStore(spark, tempfile.mkdtemp(prefix="wh-replay-"))
     d = DATES[-1]
-    out = execute_load(store, inputs, result.final, d, run_id_for(d, "again"),
-                       run_ts_for(d) + dt.timedelta(days=1), 99, reuse_unchanged=False)
+    out = execute_load(store, inputs, result.final, d, delay=dt.timedelta(days=1), rebuild=True)
     assert out.status == "success"
     diff = checks.compare_states(result.store.state_of(result.final).tables(), store.state_of(out.snapshot).tables())
     assert [tuple(r)[1:] for r in diff.collect()] == [(0, 0, 0)] * 5
@@ -97,8 +109,8 @@ def test_failed_gate_publishes_nothing(spark, loaded):
     result, inputs = loaded
     store = WarehouseStore(spark, tempfile.mkdtemp(prefix="wh-fail-"))
     d = dt.date(2025, 2, 1)  # before any export: no tenants, no facts
-    out = execute_load(store, inputs, None, d, run_id_for(d), run_ts_for(d), 1)
-    assert out.status == "failed" and out.snapshot is None
+    out = execute_load(store, inputs, None, d)
+    assert out.status == "failed" and out.snapshot is None and out.error.startswith("GateFailed")
     ledger = {r.status for r in store.ledger().collect()}
     assert ledger == {"running", "failed"}
     assert store.published() == []
@@ -115,25 +127,63 @@ def test_loaded_on_is_the_first_publishing_run(spark, loaded):
     assert final == first
 
 
-def test_reject_trend_adds_up_to_the_stored_rejects(spark, loaded):
-    from wareloom.plans.reports import report_reject_trend
-
+def test_reject_trend_adds_up_to_the_stored_rejects(loaded):
     result, _ = loaded
-    trend = report_reject_trend(result.store.stored_rejects(), result.store.successful_runs()).collect()
-    assert sum(r.rejected for r in trend) == result.store.stored_rejects().count()
-    assert {r.batch_date for r in trend} <= set(DATES)
+    counts = result.store.reject_counts(result.published)
+    trend = report_reject_trend(counts).collect()
+    for snap in result.published:
+        assert sum(r.rejected for r in trend if r.batch_date == snap.batch_date) == snap.figures["rejected"]
+    summary = report_reject_summary(counts).collect()
+    assert sum(r.rejected for r in summary) == sum(s.figures["rejected"] for s in result.published)
+    assert [r.rejected for r in summary] == sorted((r.rejected for r in summary), reverse=True)
+
+
+def visible(store):
+    """What readers see of every published run."""
+    snaps = store.published()
+    tables = {s.run_id: {n: sorted(map(repr, f.collect())) for n, f in store.state_of(s).tables().items()} for s in snaps[-1:]}
+    rejects = {s.run_id: sorted(map(repr, store.rejects_of(s).collect())) for s in snaps[-2:]}
+    return tables, rejects, sorted(map(repr, store.published_audit().collect()))
 
 
-def test_rerun_keeps_the_published_tables(loaded):
+def test_failed_rerun_changes_nothing_that_readers_see(loaded):
     result, inputs = loaded
-    last = result.final
-    before = {name: frame.count() for name, frame in result.store.state_of(last).tables().items()}
-    again = execute_load(
-        result.store, inputs, last, last.batch_date, last.run_id, run_ts_for(last.batch_date), last.seq + 1,
-        reuse_unchanged=False,
+    store, last, before = result.store, result.final, visible(result.store)
+
+    def refuse(outcomes):
+        # Made up for this test: a failure after all results are written.
+        raise RuntimeError("disk full")
+
+    failed = execute_load(store, inputs, last, last.batch_date, approve=refuse)
+    assert failed.status == "failed" and "disk full" in failed.error
+    assert visible(store) == before
+    again = execute_load(store, inputs, last, last.batch_date)
+    assert again.status == "success" and again.run_id not in (failed.run_id, last.run_id)
+    assert sorted(store.state_of(last).fact.collect()) == sorted(store.state_of(again.snapshot).fact.collect())
+    assert store.rejects_of(again.snapshot).count() == last.figures["rejected"]
+    ledger = {r.run_id: r for r in store.ledger().where("status = 'failed'").collect()}
+    assert "disk full" in ledger[failed.run_id].comment
+
+
+def test_stopped_backfill_goes_on_where_it_stopped(spark, sf_small, loaded, tmp_path, monkeypatch):
+    inputs, store = LoadInputs(spark, RawTables.read(spark, sf_small)), WarehouseStore(spark, str(tmp_path))
+    span, loads = backfill.execute_span, []
+
+    def stopping(store, inputs, prior, dates, **options):
+        loads.append(dates[0])
+        if len(loads) == 2:
+            raise KeyboardInterrupt
+        return span(store, inputs, prior, dates, **options)
+
+    monkeypatch.setattr(backfill, "execute_span", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        run_backfill(store, inputs, DATES)
+    result = run_backfill(store, inputs, DATES)
+    assert loads == [DATES[0], DATES[7], DATES[7]]
+    diff = checks.compare_states(
+        loaded[0].store.state_of(loaded[0].published[len(DATES) - 1]).tables(), store.state_of(result.final).tables()
     )
-    assert again.status == "success"
-    assert {name: frame.count() for name, frame in result.store.state_of(last).tables().items()} == before
+    assert [tuple(row)[1:] for row in diff.collect()] == [(0, 0, 0)] * 5
 
 
 def test_change_log_adds_up_to_the_final_tables(loaded):

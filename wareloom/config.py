@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Settings the library relies on: UTC rendering of timestamps, ANSI casts that
@@ -97,8 +98,12 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small metadata file: under a temporary name, then renamed over."""
+def write_text_file(spark: SparkSession, path: str, text: str, replace: bool = True) -> bool:
+    """Write a small metadata file: under a temporary name, then renamed over.
+
+    With ``replace`` off, an existing file stays and the result is False, so of
+    several processes that write the same file only one succeeds.
+    """
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     fs, hpath = file_system(spark, path)
     folder, name = path.rsplit("/", 1)
@@ -110,6 +115,13 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
     rename = getattr(hadoop, "Options$Rename")
     how = spark.sparkContext._gateway.new_array(rename, 1)
-    how[0] = rename.OVERWRITE
+    how[0] = rename.OVERWRITE if replace else rename.NONE
     context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    context.rename(fs.makeQualified(temporary), fs.makeQualified(hpath), how)
+    try:
+        context.rename(fs.makeQualified(temporary), fs.makeQualified(hpath), how)
+    except Py4JJavaError:
+        if replace or not fs.exists(hpath):
+            raise
+        fs.delete(temporary, False)
+        return False
+    return True

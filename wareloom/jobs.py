@@ -131,13 +131,9 @@ def replayed_load(spark: SparkSession, data_dir: str, batch_date: dt.date = DEFA
         wh = warehouse(spark, data_dir)
         prior = wh.final if after_final else wh.before(batch_date)
         store = WarehouseStore(spark, new_area(spark, "replay"))
-        label = "replay" if after_final else "query"
-        run_id = run_id_for(batch_date, label)
-        run_ts = query_run_ts(batch_date) + (dt.timedelta(days=1) if after_final else dt.timedelta(0))
-        seq = (prior.seq + 1) if prior else 1
         outcome = execute_load(
-            store, load_inputs(spark, data_dir), prior, batch_date, run_id, run_ts, seq,
-            reuse_unchanged=not after_final,
+            store, load_inputs(spark, data_dir), prior, batch_date,
+            delay=dt.timedelta(days=1 if after_final else 0, hours=12), rebuild=after_final,
         )
         _REPLAYS[key] = (store, outcome)
     return _REPLAYS[key]
@@ -175,7 +171,7 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     if row["min_date"] is not None:
         dates = insert_if_absent(dates, calendar_build(spark, row["min_date"], row["max_date"]), "date_id")
     store = WarehouseStore(spark, new_area(spark, "calendar"))
-    return store.write_table("dim_date", "calendar", dates)[0]
+    return store.write_table("dim_date", dates)[0]
 
 
 # ------------------------------------------------------------- single loads
@@ -243,7 +239,7 @@ def scd2_user_merge(spark, data_dir):
 def seed_feature_dim(spark, data_dir):
     """The feature dimension as stored after the fixed feature list seeded it."""
     store = WarehouseStore(spark, new_area(spark, "feature-seed"))
-    return store.write_table("dim_feature", query_run_id(DEFAULT_DATE), staging_plan(spark, data_dir).dim_feature)[0]
+    return store.write_table("dim_feature", staging_plan(spark, data_dir).dim_feature)[0]
 
 
 def usage_fact_candidates(spark, data_dir):
@@ -286,7 +282,7 @@ def _staging_rejects(spark, data_dir, rule: str, **options) -> DataFrame:
     earlier load has to run.
     """
     entries = getattr(staging_plan(spark, data_dir, **options), rule)
-    return WarehouseStore(spark, new_area(spark, "staging-rejects")).write_rejects(query_run_id(DEFAULT_DATE), entries)
+    return WarehouseStore(spark, new_area(spark, "staging-rejects")).write_entries(query_run_id(DEFAULT_DATE), entries)
 
 
 def reject_null_duration(spark, data_dir):
@@ -295,9 +291,7 @@ def reject_null_duration(spark, data_dir):
 
 
 def _run_rejects(spark, data_dir, source_table: str, reasons: tuple[str, ...]) -> DataFrame:
-    store, outcome = replayed_load(spark, data_dir)
-    q = store.quarantine().where(F.col("run_id") == outcome.run_id)
-    return q.where((F.col("source_table") == source_table) & F.col("reject_reason").isin(*reasons))
+    return quarantine_all(spark, data_dir).where((F.col("source_table") == source_table) & F.col("reject_reason").isin(*reasons))
 
 
 def reject_null_tenant(spark, data_dir):
@@ -372,7 +366,9 @@ def reject_fk_diagnosis(spark, data_dir):
 def quarantine_all(spark, data_dir):
     """Every reject entry of the load for the last batch date, all rules."""
     store, outcome = replayed_load(spark, data_dir)
-    return store.quarantine().where(F.col("run_id") == outcome.run_id)
+    if outcome.snapshot is None:
+        raise RuntimeError(f"load for {outcome.batch_date} failed: {outcome.error}")
+    return store.rejects_of(outcome.snapshot)
 
 
 def _audit(spark, data_dir, check_names: tuple[str, ...]) -> DataFrame:
@@ -392,7 +388,7 @@ def audit_staging_counts(spark, data_dir):
     counts = load_inputs(spark, data_dir).staged_counts(DEFAULT_DATE)
     created = query_run_ts(DEFAULT_DATE)
     store = WarehouseStore(spark, new_area(spark, "staging-audit"))
-    store.write_audit(run_id, [
+    store.write_audit([
         (run_id, "staging_count", table, "rows_in_staging", rows, None, created) for table, rows in counts.items()
     ])
     return store.audit()
@@ -510,14 +506,15 @@ def report_user_history(spark, data_dir):
 
 def report_reject_summary(spark, data_dir):
     """Reject entries of all successful runs per reason and severity."""
-    return reports.report_reject_summary(warehouse(spark, data_dir).store.stored_rejects())
+    wh = warehouse(spark, data_dir)
+    return reports.report_reject_summary(wh.store.reject_counts(wh.published))
 
 
 def reject_trend(spark, data_dir):
     """Reject entries of every successful backfill run per batch date, reason
     and severity: when each kind of defect appears and how it grows."""
-    store = warehouse(spark, data_dir).store
-    return reports.report_reject_trend(store.stored_rejects(), store.successful_runs())
+    wh = warehouse(spark, data_dir)
+    return reports.report_reject_trend(wh.store.reject_counts(wh.published))
 
 
 def load_change_log(spark, data_dir):

@@ -51,9 +51,3 @@ def assign_surrogate_keys(new_rows: DataFrame, keys: Sequence[str], sk: str, sta
         .withColumn(sk, (base + F.col("_sk_offset") + F.col("_sk_rn")).cast("long"))
         .drop("_sk_hash", "_sk_bucket", "_sk_rn", "_sk_offset")
     )
-
-
-def max_key(df: DataFrame, sk: str) -> int:
-    """Largest surrogate key in ``df`` (0 when empty).  Runs one small job."""
-    value = df.agg(F.max(sk)).first()[0]
-    return int(value or 0)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareloom.functions.columns import ntz_literal, payload_json, payload_sql
-from wareloom.schemas import REJECTED_ROWS
 
 # Severity labels of the quarantine table.
 ERROR = "error"
@@ -47,11 +46,6 @@ def quarantine_rows(
     )
 
 
-def empty_rejects(spark) -> DataFrame:
-    """A reject frame with no rows."""
-    return spark.createDataFrame([], REJECTED_ROWS)
-
-
 def null_key(df: DataFrame, key: str) -> DataFrame:
     """Rows whose key is NULL, every copy."""
     return df.where(F.col(key).isNull())
@@ -89,12 +83,14 @@ class Rule:
 
 
 def rule_entries(
-    df: DataFrame, source_table: str, rules: Sequence[Rule], payload_columns: Sequence[str], run_id: str, rejected_at
+    df: DataFrame, source_table: str, rules: Sequence[Rule], payload_columns: Sequence[str], run_id: str, rejected_at,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every rule's entries in one pass over ``df``: each row is exploded into
     one entry per rule it breaks (rules overlap; a row may yield several).
 
-    ``df`` has ``payload_columns`` and, when a rule uses it, ``rn``.
+    ``df`` has ``payload_columns`` and, when a rule uses it, ``rn``.  ``keep`` names
+    further columns to return, as SQL expressions.
     """
     broken = ", ".join(f"case when {r.condition} then {i} end" for i, r in enumerate(rules))
     exploded = df.selectExpr("*", f"explode(array_compact(array({broken}))) as _rule")
@@ -114,4 +110,5 @@ def rule_entries(
         per_rule([f"cast({r.record_pk} as string)" for r in rules]) + " as record_pk",
         f"{payload} as record_payload",
         f"cast('{rejected_at.isoformat(sep=' ')}' as timestamp_ntz) as rejected_at",
+        *keep,
     )

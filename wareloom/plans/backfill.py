@@ -1,30 +1,36 @@
 """Running daily loads against a store, one date or a whole range.
 
-:func:`execute_load` runs one batch date: ledger ``running`` row, the load's
-writes in order, the run's rejects and audit rows, the post-run gate, then
-(if the gate passes) the snapshot and the ledger ``success`` row.  Any error,
-a failed gate included, appends a ``failed`` row with the error text and
-publishes nothing.
-
-:func:`run_backfill` loads every date of a range in order, each starting from
-the last published state.  Every load rereads all staged usage, so the loop
-is sequential by nature: whether a date passes its gate decides the state the
-next date starts from.
+:func:`execute_load` runs one batch date: ledger ``running`` row, the dimensions if
+their inputs changed, the usage rows that can have changed, the post-run gate, then
+(if the gate passes) the snapshot and the ledger ``success`` row.  Any error, a
+failed gate included, appends a ``failed`` row with the error text and publishes
+nothing.
+
+:func:`run_backfill` loads every date of a range in order, each starting from the
+last published state.  Dates in a row that apply the same exports are worked out
+together and published one by one.  A backfill that stops goes on after the last
+dates that any process has finished.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.config import checkpoint_root, exists, files_below, read_text_file, write_text_file
-from wareloom.plans.store import Snapshot, WarehouseStore
+from wareloom.operators import facts as fx
+from wareloom.operators.quality import union_all
+from wareloom.plans import usage_load
+from wareloom.plans.store import Snapshot, WarehouseStore, held_on
+from wareloom.plans.usage_load import UsageSpan
 from wareloom.plans.warehouse import PIPELINE, Bounds, LoadPlan
 from wareloom.sources.crm import cast_crm_text
 from wareloom.sources.tables import RawTables, batch_dates, export_in_force, staging_as_of
@@ -32,12 +38,17 @@ from wareloom.sources.tables import RawTables, batch_dates, export_in_force, sta
 # The batch date range the warehouse is loaded for by default.
 FIRST_BATCH = dt.date(2025, 3, 1)
 LAST_BATCH = dt.date(2025, 4, 29)
+# Dates that a backfill works out together at most.
+LONGEST_SPAN = 31
 
 RUN_NAMESPACE = uuid.UUID("6f1c2b9e-4d0a-4c57-9a43-2f7f3d1e8b10")
 
 
-def run_id_for(batch_date: dt.date, label: str = "load") -> str:
-    """A run id that is stable for a batch date and label."""
+def run_id_for(batch_date: dt.date, label: str) -> str:
+    """A stable id for work on a batch date that publishes nothing.
+
+    Loads take a new id for every attempt instead.
+    """
     return str(uuid.uuid5(RUN_NAMESPACE, f"{label}:{batch_date.isoformat()}"))
 
 
@@ -107,6 +118,7 @@ class LoadInputs:
         }
         self._batch_stats: dict[str, list[tuple]] | None = None
         self._tokens: dict[str, str] | None = None
+        self._event_dates: dict[dt.date, dt.date] | None = None
 
     @property
     def tokens(self) -> dict[str, str]:
@@ -175,118 +187,258 @@ class LoadInputs:
             "staging.feature_usage": sum(r[1] for r in self.batch_stats["usage"] if r[0] <= batch_date),
         }
 
+    @property
+    def event_dates(self) -> dict[dt.date, dt.date]:
+        """Each date of staged events with the first batch that holds one (one small job)."""
+        if self._event_dates is None:
+            dates = self.raw.usage_rows.groupBy(F.to_date("used_at").alias("day")).agg(F.min("batch_date").alias("batch"))
+            self._event_dates = {r["day"]: r["batch"] for r in dates.collect() if r["day"]}
+        return self._event_dates
+
+    def span(self, dates: list[dt.date], prior: Snapshot | None) -> list[dt.date]:
+        """The first of ``dates`` and those after it that a load can work out with it.
+
+        They apply the same exports.  A date without events will fail its gate, which
+        decides where the next date starts from, so it stands alone.
+        """
+        def quiet(day: dt.date) -> bool:
+            return self.event_dates.get(day, dt.date.max) > day
+
+        end = 1
+        while (
+            end < min(len(dates), LONGEST_SPAN) and not quiet(dates[end - 1]) and not quiet(dates[end])
+            and self.applied(dates[end]) == self.applied(dates[0])
+            and dates[end] - dates[end - 1] == dt.timedelta(days=1)
+        ):
+            end += 1
+        return dates[:end]
+
     def plan(
-        self, prior, batch_date, run_id, run_ts, stage=None, null_duration_rule=False, prior_applied=None,
-        carried=None, observe=False,
+        self, prior, batch_date, run_id, run_ts, stage=None, null_duration_rule=False, features_current=False,
+        bounds: Bounds | None = None,
     ) -> LoadPlan:
-        """The load plan for ``batch_date`` from state ``prior``.
-
-        ``prior_applied`` is what the run that produced ``prior`` applied;
-        steps whose inputs are unchanged since then reuse the stored tables.
-        With ``observe`` (used when the load is executed) the plan collects
-        its counts as observed metrics of its writes.
-        """
-        staging = staging_as_of(self.raw, batch_date, self.export_dates)
+        """The load plan for ``batch_date`` from state ``prior``."""
         kwargs = {} if stage is None else {"stage": stage}
-        now = self.applied(batch_date) if prior_applied else None
-
-        def same(*keys: str) -> bool:
-            return bool(prior_applied) and all(prior_applied.get(k) == now[k] for k in keys)
-
         return LoadPlan(
-            spark=self.spark, staging=staging, customers=self.customers, feature_list=self.raw.feature_list,
-            prior=prior, run_id=run_id, run_ts=run_ts, bounds=self.bounds_up_to(batch_date),
-            null_duration_rule=null_duration_rule,
-            features_current=same("feature_list"),
-            users_current=same("tenant_export", "user_export"),
-            tenants_current=same("tenant_export", "crm"),
-            staged_counts=self.staged_counts(batch_date) if observe else None,
-            carried=carried,
-            observe=observe,
-            **kwargs,
+            spark=self.spark, staging=staging_as_of(self.raw, batch_date, self.export_dates), customers=self.customers,
+            feature_list=self.raw.feature_list, prior=prior, run_id=run_id, run_ts=run_ts,
+            bounds=bounds or self.bounds_up_to(batch_date), null_duration_rule=null_duration_rule,
+            features_current=features_current, **kwargs,
         )
 
 
-def execute_load(
+def _load_dimensions(store: WarehouseStore, plan: LoadPlan) -> dict:
+    """Write the dimensions and their quality entries; the snapshot fields they give."""
+    plan.dim_feature
+    plan.dim_tenant
+    entries = store.new_folder("dimension_entries")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        logged = pool.submit(lambda: plan.dimension_rule_rejects.drop("run_id", "rejected_at").write.parquet(entries))
+        plan.dim_user
+        logged.result()
+    stamped = F.count_if(F.col("updated_at") == F.lit(plan.run_ts.isoformat(sep=" ")).cast("timestamp_ntz"))
+    count = F.count(F.lit(1))
+    # Counted from the files just written.
+    parts = [
+        plan.dim_tenant.agg(F.max("tenant_sk").alias("max_sk"), count.alias("n"), stamped.alias("m")),
+        plan.dim_user.agg(F.max("user_sk"), count, F.lit(0).cast("long")),
+        plan.dim_feature.agg(F.max("feature_sk"), count, F.lit(0).cast("long")),
+        plan.users_classified.agg(F.lit(0).cast("long"), count, F.lit(0).cast("long")),
+        store.spark.read.parquet(entries).agg(F.lit(0).cast("long"), count, F.lit(0).cast("long")),
+    ]
+    rows = union_all([p.toDF("max_sk", "n", "m").withColumn("part", F.lit(i)) for i, p in enumerate(parts)]).collect()
+    tenants, users, features, classified, rejects = sorted(rows, key=lambda r: r["part"])
+    return {
+        "dimension_entries": entries,
+        "tenant_stamp": plan.run_ts,
+        "figures": {
+            "max_tenant_sk": tenants["max_sk"] or 0, "max_user_sk": users["max_sk"] or 0,
+            "max_feature_sk": features["max_sk"] or 0, "tenants_total": tenants["n"], "tenants_upserted": tenants["m"],
+            "users_classified": classified["n"], "dimension_rejects": rejects["n"],
+        },
+    }
+
+
+def _reopened_ids(store: WarehouseStore, prior: Snapshot, first: dt.date, dim_user: DataFrame) -> DataFrame:
+    """Usage ids that new dimension rows may affect: those no lookup found so far, and
+    facts dated after the end of the user version they belong to."""
+    reasons = (fx.FK_TENANT, fx.FK_FEATURE, fx.FK_USER, fx.FK_DATE, fx.FK_UNKNOWN)
+    waiting = store.usage_entries(prior).where(held_on(prior.batch_date)).where(F.col("reject_reason").isin(*reasons))
+    later = [int(d) for d in prior.fact if int(d) >= int(first.strftime("%Y%m%d"))]
+    ended = dim_user.where(F.col("valid_to") == F.date_sub(F.lit(first), 1)).select("user_sk")
+    moved = store.read_facts(prior, later).join(ended, "user_sk", "left_semi")
+    return waiting.select("usage_id").union(moved.select("usage_id"))
+
+
+def _load_facts(store: WarehouseStore, prior: Snapshot | None, copies: DataFrame, first: dt.date) -> tuple[dict, dict, list]:
+    """Write the dates that the copies' facts are on: folders, and counts of what was written."""
+    # At most one row per calendar date.
+    dates = [r[0] for r in usage_load.loadable(copies).select("date_id").distinct().collect()]
+    kept = {d: f for d, f in (prior.fact if prior else {}).items() if int(d) not in dates}
+    if not dates:
+        return kept, {}, []
+    merged = usage_load.merged_facts(store.read_facts(prior, dates), usage_load.fact_versions(copies), first)
+    path = store.write_fact_dates(merged)
+    # Counted from the files just written; rows of earlier loads count as one kind.
+    counts = store.spark.read.parquet(path).groupBy(
+        "date_id", F.greatest("row_from", F.date_sub(F.lit(first), 1)).alias("row_from"), "row_to",
+        (F.col("loaded_on") == F.col("row_from")).alias("fresh"),
+    ).count().collect()
+    written = {str(r["date_id"]): f"{path}/day={r['date_id']}" for r in counts}
+    return kept | written, written, counts
+
+
+def _load_entries(store: WarehouseStore, prior: Snapshot | None, copies: DataFrame, span: UsageSpan, run_ts, null_rule: bool) -> dict:
+    """Add the copies' quality entries and close the earlier ones of their ids."""
+    entries, closings = store.new_folder("usage_entries"), store.new_folder("usage_closings")
+    usage_load.usage_entries(copies, span, run_ts, null_rule).write.parquet(entries)
+    if span.seen is None:
+        return {"usage_entries": [entries], "closings": []}
+    again = copies.where("usage_id is not null").where(F.col("batch_date") <= F.lit(span.seen))
+    again.select("usage_id", F.lit(span.first).alias("closed_on")).distinct().write.parquet(closings)
+    return {"usage_entries": [*prior.usage_entries, entries], "closings": [*prior.closings, closings]}
+
+
+def _holds(row, day: dt.date) -> bool:
+    return row["row_from"] <= day and (row["row_to"] is None or row["row_to"] > day)
+
+
+def _span_snapshots(
+    store: WarehouseStore, inputs: LoadInputs, prior: Snapshot | None, dates: list[dt.date], runs: dict[dt.date, str],
+    delay: dt.timedelta, null_duration_rule: bool, rebuild: bool,
+) -> list[Snapshot]:
+    """Write the load's tables; one snapshot per date, not published yet."""
+    first, last = dates[0], dates[-1]
+    applied, run_ts = inputs.applied(first), run_ts_for(first) + delay
+    rebuild = rebuild or prior is None or first <= prior.batch_date
+    span = UsageSpan(dates, None if rebuild else prior.batch_date)
+    state, written = store.state_of(prior), {}
+    plan = inputs.plan(
+        state, first, runs[first], run_ts, store.stager(written), null_duration_rule,
+        features_current=not rebuild and prior.applied["feature_list"] == applied["feature_list"],
+        bounds=inputs.bounds_up_to(last),
+    )
+    tables, changed, reopened = state.tables(), rebuild or prior.applied != applied, None
+    if changed:
+        fields = _load_dimensions(store, plan)
+        tables |= {"dim_feature": plan.dim_feature, "dim_tenant": plan.dim_tenant, "dim_user": plan.dim_user}
+        if not rebuild:
+            reopened = _reopened_ids(store, prior, first, plan.dim_user)
+    else:
+        fields = {name: getattr(prior, name) for name in ("dimension_entries", "tenant_stamp", "figures")}
+    tables["dim_date"] = plan.dim_date
+    copies = usage_load.staged_copies(inputs.raw.usage_rows, span, reopened, store.keep)
+    copies = store.keep("usage_copies", usage_load.resolved_copies(copies, span, tables))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        entries = pool.submit(_load_entries, store, prior, copies, span, run_ts, null_duration_rule)
+        fact, rewritten, counts = _load_facts(store, prior, copies, first)
+        fields |= entries.result()
+    snap = Snapshot(
+        seq=0, run_id="", batch_date=last, run_ts=run_ts, applied=applied, fact=fact,
+        tables=(prior.tables if prior else {}) | written, **fields,
+    )
+    rejects = store.usage_entries(snap).where(F.col("row_to").isNull() | (F.col("row_to") > F.lit(first))).groupBy(
+        F.greatest("row_from", F.lit(first)).alias("row_from"), "row_to"
+    ).count().collect()
+    untouched = {d: n for d, n in (prior.fact_rows if prior else {}).items() if d in fact and d not in rewritten}
+    snaps = []
+    for number, day in enumerate(dates, start=prior.seq + 1 if prior else 1):
+        rows = dict(untouched)
+        for r in counts:
+            if _holds(r, day):
+                rows[str(r["date_id"])] = rows.get(str(r["date_id"]), 0) + r["count"]
+        begun = [r for r in counts if r["row_from"] == day]
+        bounds = inputs.bounds_up_to(day)
+        known = [d for d in (prior and prior.calendar_min, prior and prior.calendar_max, bounds.min_date, bounds.max_date) if d]
+        snaps.append(replace(
+            snap, seq=number, run_id=runs[day], batch_date=day, run_ts=run_ts_for(day) + delay, fact_rows=rows,
+            calendar_min=min(known, default=None), calendar_max=max(known, default=None),
+            figures=fields["figures"] | {
+                "facts_added": sum(r["count"] for r in begun if r["fresh"]),
+                "facts_changed": sum(r["count"] for r in begun if not r["fresh"]),
+                "rejected": fields["figures"]["dimension_rejects"] + sum(r["count"] for r in rejects if _holds(r, day)),
+            },
+        ))
+    return snaps
+
+
+def _outcome(inputs: LoadInputs, snap: Snapshot) -> LoadOutcome:
+    """The gate and the audit rows of a written load."""
+    f, day = snap.figures, snap.batch_date
+    gate = GateResult(day, f["tenants_total"], snap.fact_rows.get(day.strftime("%Y%m%d"), 0), f["rejected"])
+    rows = [
+        *[("staging_count", table, "rows_in_staging", n, None) for table, n in inputs.staged_counts(day).items()],
+        ("load_dim", "dw.dim_tenant", "rows_upserted", f["tenants_upserted"], None),
+        ("load_dim", "dw.dim_user", "rows_inserted_or_updated", f["users_classified"], None),
+        # Every load applies all staged usage, so it upserts each row of the fact.
+        ("load_fact", "dw.fact_feature_usage", "rows_upserted", sum(snap.fact_rows.values()), None),
+        ("dq_summary", "dq.rejected_rows", "rows_rejected", f["rejected"], f["rejected"] == 0),
+    ]
+    return LoadOutcome(day, snap.run_id, "success", snap, gate, [(snap.run_id, *row, snap.run_ts) for row in rows])
+
+
+def execute_span(
     store: WarehouseStore,
     inputs: LoadInputs,
     prior: Snapshot | None,
-    batch_date: dt.date,
-    run_id: str,
-    run_ts: dt.datetime,
-    seq: int,
+    dates: list[dt.date],
     pipeline_name: str = PIPELINE,
+    delay: dt.timedelta = dt.timedelta(0),
     null_duration_rule: bool = False,
-    reuse_unchanged: bool = True,
-) -> LoadOutcome:
-    """Run one date's load against ``store``, starting from snapshot ``prior``.
-
-    With ``reuse_unchanged`` off, every step is recomputed even when its
-    inputs equal those the prior run applied.
+    rebuild: bool = False,
+    approve: Callable[[list[LoadOutcome]], bool] | None = None,
+) -> list[LoadOutcome]:
+    """Load dates in a row that apply the same exports (see :meth:`LoadInputs.span`).
+
+    Returns the outcomes of the dates that were decided: up to the first that failed.
+    ``approve`` is asked when all is written, before anything counts as successful; if
+    it raises or returns False, nothing is published.  With ``rebuild``, or for a date
+    that is loaded already, all staged rows are worked out anew.
     """
-    started = _now()
-    store.ledger_append([(run_id, pipeline_name, batch_date, started, None, "running", None)])
-    written: dict[str, str] = {}
+    runs, started = {day: str(uuid.uuid4()) for day in dates}, _now()
+
+    def log(days: list[dt.date], status: str, comment: str | None = None) -> None:
+        finished = None if status == "running" else _now()
+        store.ledger_append([(runs[d], pipeline_name, d, started, finished, status, comment) for d in days])
+
+    log(dates, "running")
     gate = None
     try:
-        prior_state = store.state_of(prior)
-        plan = inputs.plan(
-            prior_state, batch_date, run_id, run_ts, store.stager(run_id, written), null_duration_rule,
-            prior_applied=prior.applied if (prior is not None and reuse_unchanged) else None,
-            carried=prior.carried if prior is not None else None, observe=True,
-        )
-        # Writes in the order of the load; each step reads the stored result
-        # of the steps before it.  The calendar depends only on the usage
-        # bounds, so it is written beside the tenant and user steps.  The
-        # rules that do not read the lookup chain are written beside the
-        # fact; the lookup diagnosis is appended once the fact's write has
-        # filled the cached chain.
-        rules_seen = Observation(f"rules_{run_id}_{seq}")
-        lookups_seen = Observation(f"lookups_{run_id}_{seq}")
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            calendar = pool.submit(lambda: plan.dim_date)
-            plan.dim_feature
-            plan.dim_tenant
-            plan.dim_user
-            calendar.result()
-            plan.lookup_chain
-            fact = pool.submit(lambda: plan.fact)
-            store.write_rejects(run_id, plan.rule_rejects.observe(rules_seen, F.count(F.lit(1)).alias("n")))
-            fact.result()
-        store.write_rejects(
-            run_id, plan.reject_fk_diagnosis.observe(lookups_seen, F.count(F.lit(1)).alias("n")), append=True
-        )
-        rejected = {"n": rules_seen.get["n"] + lookups_seen.get["n"]}
-        counts = plan.metrics(rejected)
-        audit_rows = plan.audit_rows(counts)
-        store.write_audit(run_id, audit_rows)
-        gate = GateResult(batch_date, counts["tenants_total"], counts["usage_events_on_date"], counts["rejected"])
-        if not gate.passed:
+        snaps = _span_snapshots(store, inputs, prior, dates, runs, delay, null_duration_rule, rebuild)
+        outcomes = [_outcome(inputs, snap) for snap in snaps]
+        failed = next((i for i, o in enumerate(outcomes) if not o.gate.passed), None)
+        store.write_audit([row for o in outcomes[:failed] or outcomes[:1] for row in o.audit_rows])
+        if failed == 0:
+            gate = outcomes[0].gate
             raise GateFailed(
-                f"post-run gate failed for {batch_date}: tenants={gate.tenants_total}, "
+                f"post-run gate failed for {gate.batch_date}: tenants={gate.tenants_total}, "
                 f"facts on date={gate.usage_events}"
             )
-        state = plan.state_after(counts)
-        tables = dict(prior.tables) if prior is not None else {}
-        tables.update(written)
-        snap = Snapshot(
-            seq=seq, run_id=run_id, batch_date=batch_date, tables=tables,
-            max_tenant_sk=state.max_tenant_sk, max_user_sk=state.max_user_sk,
-            max_feature_sk=state.max_feature_sk, calendar_min=state.calendar_min,
-            calendar_max=state.calendar_max, applied=inputs.applied(batch_date),
-            carried={name: counts[name] for name in ("users_classified", "facts_added", "facts_changed")},
-        )
-        store.publish(snap)
-        store.ledger_append([(run_id, pipeline_name, batch_date, started, _now(), "success", None)])
-        return LoadOutcome(batch_date, run_id, "success", snap, gate, audit_rows)
+        if failed:
+            # Later dates must not build on a date that fails: load those before it alone.
+            log(dates, "failed", f"to be loaded without {dates[failed]}, which fails its gate")
+            return execute_span(
+                store, inputs, prior, dates[:failed], pipeline_name, delay, null_duration_rule, rebuild, approve
+            )
+        for snap in snaps:
+            store.publish(snap)
+        if approve is not None and not approve(outcomes):
+            raise RuntimeError("the load was not approved")
+        log(dates, "success")
+        return outcomes
     except Exception as exc:  # every failure is recorded in the ledger
         message = f"{type(exc).__name__}: {exc}"
-        store.ledger_append([(run_id, pipeline_name, batch_date, started, _now(), "failed", message)])
-        return LoadOutcome(batch_date, run_id, "failed", None, gate, error=message)
+        log(dates, "failed", message)
+        return [LoadOutcome(dates[0], runs[dates[0]], "failed", None, gate, error=message)]
     finally:
         store.release()
 
 
+def execute_load(store: WarehouseStore, inputs: LoadInputs, prior: Snapshot | None, batch_date: dt.date, **options) -> LoadOutcome:
+    """Run one date's load, starting from snapshot ``prior``; options as :func:`execute_span`."""
+    return execute_span(store, inputs, prior, [batch_date], **options)[0]
+
+
 @dataclass
 class BackfillResult:
     store: WarehouseStore
@@ -318,15 +470,29 @@ class BackfillResult:
 
 
 def run_backfill(
-    store: WarehouseStore, inputs: LoadInputs, dates: list[dt.date], label: str = "load", last: Snapshot | None = None
+    store: WarehouseStore, inputs: LoadInputs, dates: list[dt.date], last: Snapshot | None = None
 ) -> BackfillResult:
-    """Load every date in order, from an empty warehouse or the state ``last``."""
+    """Load every date in order, from an empty warehouse or the state ``last``.
+
+    Each span of dates leaves a file in the store once it is finished.  Whoever runs
+    the same backfill on the same store reads those files and goes on after them, be
+    it after a crash or beside another process.
+    """
     outcomes: list[LoadOutcome] = []
-    for seq, d in enumerate(dates, start=last.seq + 1 if last else 1):
-        out = execute_load(store, inputs, last, d, run_id_for(d, label), run_ts_for(d), seq)
-        outcomes.append(out)
-        if out.snapshot is not None:
-            last = out.snapshot
+    while len(outcomes) < len(dates):
+        file = f"{store.root}/backfill/{dates[0]}_{len(outcomes):05d}.json"
+
+        def claim(found: list[LoadOutcome], file=file) -> bool:
+            return write_text_file(store.spark, file, json.dumps([_described(o) for o in found]), replace=False)
+
+        if exists(store.spark, file):
+            found = [_reopened(o) for o in json.loads(read_text_file(store.spark, file))]
+        else:
+            found = execute_span(store, inputs, last, inputs.span(dates[len(outcomes):], last), approve=claim)
+            if found[0].status == "failed" and (exists(store.spark, file) or not claim(found)):
+                continue
+        outcomes += found
+        last = next((o.snapshot for o in reversed(found) if o.snapshot), last)
     return BackfillResult(store, outcomes)
 
 
@@ -343,9 +509,8 @@ def withdraw_export(
     kept = F.col("batch_date") != F.lit(export_date)
     without = replace(raw, tenant_rows=raw.tenant_rows.where(kept), user_rows=raw.user_rows.where(kept))
     store = WarehouseStore(result.store.spark, root)
-    label = f"withdrawn {export_date} {uuid.uuid4()}"
     return run_backfill(
-        store, LoadInputs(store.spark, without), date_range(export_date, last_date), label, result.before(export_date)
+        store, LoadInputs(store.spark, without), date_range(export_date, last_date), result.before(export_date)
     )
 
 
@@ -355,7 +520,7 @@ _BUILT: dict[tuple, BackfillResult] = {}
 
 # Version of the stored warehouse layout and load semantics; a stored
 # warehouse is reused only when it was built by the same version.
-STORE_LAYOUT = "wareloom-0.1.0-6"
+STORE_LAYOUT = "wareloom-0.2.0-1"
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date, source: str) -> str:
@@ -381,55 +546,34 @@ def published_warehouse(
 
     The loaded warehouse is kept below the shared checkpoint folder under an
     identity of its input files; a later call with the same inputs, in this
-    or another process, reads the published state instead of loading again.
+    or another process, reads what is published and loads only what is missing.
     With ``reuse_stored`` off the dates are loaded anew into a fresh store.
     ``source`` is the prefix of another source's tables.
     """
     key = (spark.sparkContext.applicationId, data_dir, start, end, source)
     if reuse_stored and key in _BUILT:
         return _BUILT[key]
-    base = f"{checkpoint_root(spark)}/wareloom/warehouse/{_fingerprint(spark, data_dir, start, end, source)}"
-    marker = f"{base}/COMPLETE.json"
-    if reuse_stored and exists(spark, marker):
-        result = _reopen(spark, read_text_file(spark, marker))
-    else:
-        root = f"{base}/{uuid.uuid4().hex}"
-        store = WarehouseStore(spark, root)
-        raw = RawTables.read_source(spark, data_dir, source) if source else RawTables.read(spark, data_dir)
-        result = run_backfill(store, LoadInputs(spark, raw), date_range(start, end))
-        write_text_file(spark, marker, _describe(result))
-    _BUILT[key] = result
-    return result
-
-
-def _describe(result: BackfillResult) -> str:
-    import json
-
-    return json.dumps({
-        "root": result.store.root,
-        "outcomes": [
-            {
-                "batch_date": o.batch_date.isoformat(), "run_id": o.run_id, "status": o.status,
-                "snapshot": o.snapshot.to_json() if o.snapshot else None,
-                "gate": None if o.gate is None else [o.gate.tenants_total, o.gate.usage_events, o.gate.rejected_rows],
-                "audit_rows": [[r[0], r[1], r[2], r[3], r[4], r[5], r[6].isoformat()] for r in o.audit_rows],
-                "error": o.error,
-            }
-            for o in result.outcomes
-        ],
-    })
-
-
-def _reopen(spark: SparkSession, text: str) -> BackfillResult:
-    import json
-
-    d = json.loads(text)
-    store = WarehouseStore(spark, d["root"])
-    outcomes = []
-    for o in d["outcomes"]:
-        bd = dt.date.fromisoformat(o["batch_date"])
-        gate = None if o["gate"] is None else GateResult(bd, *o["gate"])
-        snap = Snapshot.from_json(o["snapshot"]) if o["snapshot"] else None
-        rows = [(r[0], r[1], r[2], r[3], r[4], r[5], dt.datetime.fromisoformat(r[6])) for r in o["audit_rows"]]
-        outcomes.append(LoadOutcome(bd, o["run_id"], o["status"], snap, gate, rows, o["error"]))
-    return BackfillResult(store, outcomes)
+    root = f"{checkpoint_root(spark)}/wareloom/warehouse/{_fingerprint(spark, data_dir, start, end, source)}"
+    if not reuse_stored:
+        root = f"{root}/{uuid.uuid4().hex}"
+    raw = RawTables.read_source(spark, data_dir, source) if source else RawTables.read(spark, data_dir)
+    _BUILT[key] = run_backfill(WarehouseStore(spark, root), LoadInputs(spark, raw), date_range(start, end))
+    return _BUILT[key]
+
+
+def _described(o: LoadOutcome) -> dict:
+    return {
+        "batch_date": o.batch_date.isoformat(), "run_id": o.run_id, "status": o.status,
+        "snapshot": o.snapshot.to_json() if o.snapshot else None,
+        "gate": None if o.gate is None else [o.gate.tenants_total, o.gate.usage_events, o.gate.rejected_rows],
+        "audit_rows": [[*r[:6], r[6].isoformat()] for r in o.audit_rows],
+        "error": o.error,
+    }
+
+
+def _reopened(o: dict) -> LoadOutcome:
+    day = dt.date.fromisoformat(o["batch_date"])
+    gate = None if o["gate"] is None else GateResult(day, *o["gate"])
+    snap = Snapshot.from_json(o["snapshot"]) if o["snapshot"] else None
+    rows = [(*r[:6], dt.datetime.fromisoformat(r[6])) for r in o["audit_rows"]]
+    return LoadOutcome(day, o["run_id"], o["status"], snap, gate, rows, o["error"])

@@ -26,7 +26,9 @@ def load_change_log(result: BackfillResult) -> DataFrame:
         old, new = store.state_of(before).tables(), store.state_of(snap).tables()
         for table in NATURAL_KEYS:
             if table == "fact_feature_usage":
-                known.append((snap.batch_date, table, snap.carried["facts_added"], snap.carried["facts_changed"], 0))
+                known.append((snap.batch_date, table, snap.figures["facts_added"], snap.figures["facts_changed"], 0))
+            elif table == "dim_date":
+                known.append((snap.batch_date, table, _days(snap) - _days(before), 0, 0))
             elif before is not None and _untouched(table, before, snap):
                 known.append((snap.batch_date, table, 0, 0, 0))
             else:
@@ -39,6 +41,11 @@ def load_change_log(result: BackfillResult) -> DataFrame:
     return union_all([store.spark.createDataFrame(known, CHANGE_COLUMNS), *compared])
 
 
+def _days(snap: Snapshot | None) -> int:
+    """Days of the calendar, which has no gaps."""
+    return (snap.calendar_max - snap.calendar_min).days + 1 if snap and snap.calendar_min else 0
+
+
 def _untouched(table: str, before: Snapshot, after: Snapshot) -> bool:
     if before.tables.get(table) == after.tables.get(table):
         return True

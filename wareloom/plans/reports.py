@@ -46,23 +46,24 @@ def report_user_history(dim_user: DataFrame) -> DataFrame:
     ).orderBy("user_id", "valid_from")
 
 
-def report_reject_summary(rejects: DataFrame) -> DataFrame:
-    """Quarantine entries per reason and severity, largest first."""
+def report_reject_summary(counts: DataFrame) -> DataFrame:
+    """Quarantine entries per reason and severity, largest first.
+
+    ``counts`` has the entries of each run: reject_reason, reject_severity, rejected.
+    """
     return (
-        rejects.groupBy("reject_reason", "reject_severity").agg(F.count(F.lit(1)).cast("long").alias("rejected"))
+        counts.groupBy("reject_reason", "reject_severity").agg(F.sum("rejected").alias("rejected"))
         .orderBy(F.col("rejected").desc(), "reject_reason", "reject_severity")
     )
 
 
-def report_reject_trend(rejects: DataFrame, runs: DataFrame) -> DataFrame:
+def report_reject_trend(counts: DataFrame) -> DataFrame:
     """Quarantine entries per run batch date, reason and severity, by date.
 
-    ``runs`` maps run_id to batch_date (the ledger's successful runs); a
-    sudden rise of one reason marks the day a defect started.
+    ``counts`` also has each run's batch_date.  A sudden rise of one reason marks
+    the day a defect started.
     """
     return (
-        rejects.join(runs.select("run_id", "batch_date"), "run_id")
-        .groupBy("batch_date", "reject_reason", "reject_severity")
-        .agg(F.count(F.lit(1)).cast("long").alias("rejected"))
+        counts.groupBy("batch_date", "reject_reason", "reject_severity").agg(F.sum("rejected").alias("rejected"))
         .orderBy("batch_date", "reject_reason", "reject_severity")
     )

@@ -1,16 +1,19 @@
 """Durable storage of the warehouse: versioned tables, snapshots, the shared
 quarantine, audit rows and the run ledger.
 
-Parquet tables have no transactions across tables, so each load writes every
-table it changes into a folder of its own (``tables/<table>/<run_id>``) and
-then publishes a small JSON snapshot naming the folder of every table.  The
-ledger's ``success`` row is appended last; readers take the latest snapshot
-whose run the ledger marks successful, so a failed or interrupted run
-publishes nothing and the previous state stays in force.  Retrying a run
-overwrites its own folders, so a retry adds no rows.
-
-The quarantine and audit tables are partitioned by ``run_id``; entries of a
-run count once the ledger marks the run successful.
+Parquet tables have no transactions across tables, so a load writes what it
+changes into new folders and then publishes a small JSON snapshot naming the
+folders of every table.  The ledger's ``success`` row is appended last; readers
+take snapshots whose run the ledger marks successful, so a failed or interrupted
+run publishes nothing.  Every attempt has a run id of its own: nothing that a run
+has published is ever written over, not even when the same date is loaded again.
+
+* The usage fact has one folder per ``date_id``.  A load writes only the dates it
+  touches; the snapshot names the latest folder of each.
+* Quality entries are stored once, with the dates from and up to which loads log
+  them.  A later load that works out an id anew closes the id's earlier entries.
+* Rows of a load over several dates carry the dates they hold for, and a snapshot
+  reads those of its own date.
 """
 
 from __future__ import annotations
@@ -18,22 +21,30 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from wareloom.config import exists, read_text_file, write_text_file
+from wareloom.config import exists, files_below, read_text_file, write_text_file
+from wareloom.functions.columns import ntz_literal
+from wareloom.operators.quality import union_all
 from wareloom.plans.warehouse import WarehouseState
 from wareloom.schemas import AUDIT_CHECKS, DIM_DATE, DIM_FEATURE, DIM_TENANT, DIM_USER, ETL_RUN, FACT_USAGE, REJECTED_ROWS
 
-TABLE_SCHEMAS = {
+DIMENSION_SCHEMAS = {
     "dim_tenant": DIM_TENANT,
     "dim_user": DIM_USER,
     "dim_feature": DIM_FEATURE,
     "dim_date": DIM_DATE,
-    "fact_feature_usage": FACT_USAGE,
 }
+HELD_FOR = [StructField("row_from", DateType()), StructField("row_to", DateType())]
+STORED_FACT = StructType([*FACT_USAGE.fields, *HELD_FOR])
+ENTRY = StructType([f for f in REJECTED_ROWS.fields if f.name not in ("run_id", "rejected_at")])
+USAGE_ENTRY = StructType([*ENTRY.fields, StructField("usage_id", StringType()), *HELD_FOR])
+CLOSING = StructType([StructField("usage_id", StringType()), StructField("closed_on", DateType())])
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
@@ -44,39 +55,44 @@ def _json_default(value):
     raise TypeError(f"cannot write {type(value).__name__} as JSON")
 
 
-# Tables written partitioned, with their partition column.
-PARTITIONED = {"fact_feature_usage": "date_id"}
+def held_on(date: dt.date) -> str:
+    """Condition for rows that hold for the load of ``date``."""
+    return f"row_from <= date'{date}' and (row_to is null or row_to > date'{date}')"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Snapshot:
-    """A published warehouse state: table folders plus carried metadata."""
+    """A published warehouse state: folders of every table plus carried figures."""
 
     seq: int
     run_id: str
     batch_date: dt.date
-    tables: dict[str, str | None]
-    max_tenant_sk: int
-    max_user_sk: int
-    max_feature_sk: int
-    calendar_min: dt.date | None
-    calendar_max: dt.date | None
-    applied: dict[str, str | None] | None = None
-    carried: dict[str, int] | None = None
+    run_ts: dt.datetime
+    tables: dict[str, str] = field(default_factory=dict)
+    # Per date_id (as text) the folder and number of its facts.
+    fact: dict[str, str] = field(default_factory=dict)
+    fact_rows: dict[str, int] = field(default_factory=dict)
+    usage_entries: list[str] = field(default_factory=list)
+    closings: list[str] = field(default_factory=list)
+    dimension_entries: str | None = None
+    # Update time written into dim_tenant; it stands for this run's own time.
+    tenant_stamp: dt.datetime | None = None
+    calendar_min: dt.date | None = None
+    calendar_max: dt.date | None = None
+    applied: dict[str, str | None] = field(default_factory=dict)
+    # Row counts and largest keys of the dimensions, and what the load changed.
+    figures: dict[str, int] = field(default_factory=dict)
 
     def to_json(self) -> str:
-        d = dict(self.__dict__)
-        d["batch_date"] = self.batch_date.isoformat()
-        d["calendar_min"] = self.calendar_min.isoformat() if self.calendar_min else None
-        d["calendar_max"] = self.calendar_max.isoformat() if self.calendar_max else None
-        return json.dumps(d, sort_keys=True)
+        return json.dumps(self.__dict__, sort_keys=True, default=_json_default)
 
     @classmethod
     def from_json(cls, text: str) -> Snapshot:
         d = json.loads(text)
-        d["batch_date"] = dt.date.fromisoformat(d["batch_date"])
-        for k in ("calendar_min", "calendar_max"):
-            d[k] = dt.date.fromisoformat(d[k]) if d[k] else None
+        for name in ("batch_date", "calendar_min", "calendar_max"):
+            d[name] = d[name] and dt.date.fromisoformat(d[name])
+        for name in ("run_ts", "tenant_stamp"):
+            d[name] = d[name] and dt.datetime.fromisoformat(d[name])
         return cls(**d)
 
 
@@ -89,46 +105,60 @@ class WarehouseStore:
         self._cached: list[DataFrame] = []
 
     # -------------------------------------------------------------- tables
-    def table_path(self, table: str, run_id: str) -> str:
-        return f"{self.root}/tables/{table}/{run_id}"
-
-    def write_table(self, table: str, run_id: str, df: DataFrame) -> tuple[DataFrame, str]:
-        """Write one table version into a folder of its own and read it back.
-
-        Every attempt of a run gets a new folder, so no published version is
-        ever written over, not even by a run that starts from it.
-        """
-        path = f"{self.table_path(table, run_id)}/{uuid.uuid4().hex}"
-        part = PARTITIONED.get(table)
-        if part:
-            # Rebalance by the partition column: few files per date, and large
-            # dates split over several tasks instead of one.
-            df.hint("rebalance", part).write.partitionBy(part).parquet(path)
-        else:
-            df.write.parquet(path)
+    def new_folder(self, table: str) -> str:
+        return f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
+
+    def keep(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """Write a frame to a folder of its own and read it back."""
+        path = self.new_folder(name)
+        df.write.parquet(path)
+        return self.spark.read.schema(schema or df.schema).parquet(path)
+
+    def write_table(self, table: str, df: DataFrame) -> tuple[DataFrame, str]:
+        """Write one version of a dimension and read it back."""
+        path = self.new_folder(table)
+        df.write.parquet(path)
         return self.read_table_at(table, path), path
 
     def read_table_at(self, table: str, path: str | None) -> DataFrame:
-        schema = TABLE_SCHEMAS[table]
-        if path is None:
+        return self._read(DIMENSION_SCHEMAS[table], [path] if path else [])
+
+    def _read(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
+        paths = list(paths)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(path)
-        return df.select(*[f.name for f in schema.fields])
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write_fact_dates(self, rows: DataFrame) -> str:
+        """Write facts with one folder per date_id; returns the folder above them.
 
-    def stager(self, run_id: str, written: dict[str, str]):
+        Rows are rebalanced by date: few files per date, and large dates split over
+        several tasks.
+        """
+        path = self.new_folder("fact_feature_usage")
+        rows.withColumn("day", F.col("date_id")).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        return path
+
+    def read_facts(self, snap: Snapshot | None, dates: Iterable[int] | None = None) -> DataFrame:
+        """Facts as published, of all dates or only the given date_ids, with row_from."""
+        fact = snap.fact if snap else {}
+        names = fact if dates is None else [str(d) for d in dates if str(d) in fact]
+        rows = self._read(STORED_FACT, sorted({fact[d] for d in names}))
+        return rows.where(held_on(snap.batch_date)) if snap else rows
+
+    def stager(self, written: dict[str, str]):
         """A stage hook for :class:`~wareloom.plans.warehouse.LoadPlan`.
 
-        Dimension and fact states are written to the run's folders and read
-        back; the lookup chain, used twice within the run, is kept in memory.
+        Dimension states are written and read back; other steps' results are kept in
+        memory until :meth:`release`.
         """
 
         def stage(name: str, df: DataFrame) -> DataFrame:
-            if name in TABLE_SCHEMAS:
-                out, written[name] = self.write_table(name, run_id, df)
+            if name in DIMENSION_SCHEMAS:
+                out, written[name] = self.write_table(name, df)
                 return out
-            cached = df.persist()
-            self._cached.append(cached)
-            return cached
+            self._cached.append(df.persist())
+            return self._cached[-1]
 
         return stage
 
@@ -139,25 +169,24 @@ class WarehouseStore:
         self._cached = []
 
     # ----------------------------------------------------------- snapshots
-    def snapshot_path(self, seq: int, run_id: str) -> str:
-        return f"{self.root}/snapshots/{seq:06d}_{run_id}.json"
-
     def publish(self, snap: Snapshot) -> None:
-        write_text_file(self.spark, self.snapshot_path(snap.seq, snap.run_id), snap.to_json())
+        write_text_file(self.spark, f"{self.root}/snapshots/{snap.seq:06d}_{snap.run_id}.json", snap.to_json())
 
     def state_of(self, snap: Snapshot | None) -> WarehouseState:
+        """The published tables as readers see them."""
         if snap is None:
             return WarehouseState.empty(self.spark)
-        t = snap.tables
+        t = {name: self.read_table_at(name, snap.tables.get(name)) for name in DIMENSION_SCHEMAS}
+        stamp = F.when(F.col("updated_at") == ntz_literal(snap.tenant_stamp), ntz_literal(snap.run_ts))
         return WarehouseState(
-            dim_tenant=self.read_table_at("dim_tenant", t.get("dim_tenant")),
-            dim_user=self.read_table_at("dim_user", t.get("dim_user")),
-            dim_feature=self.read_table_at("dim_feature", t.get("dim_feature")),
-            dim_date=self.read_table_at("dim_date", t.get("dim_date")),
-            fact=self.read_table_at("fact_feature_usage", t.get("fact_feature_usage")),
-            max_tenant_sk=snap.max_tenant_sk,
-            max_user_sk=snap.max_user_sk,
-            max_feature_sk=snap.max_feature_sk,
+            dim_tenant=t["dim_tenant"].withColumn("updated_at", stamp.otherwise(F.col("updated_at"))),
+            dim_user=t["dim_user"],
+            dim_feature=t["dim_feature"],
+            dim_date=t["dim_date"].where(F.col("date").between(F.lit(snap.calendar_min), F.lit(snap.calendar_max))),
+            fact=self.read_facts(snap).select(*[f.name for f in FACT_USAGE.fields]),
+            max_tenant_sk=snap.figures["max_tenant_sk"],
+            max_user_sk=snap.figures["max_user_sk"],
+            max_feature_sk=snap.figures["max_feature_sk"],
             calendar_min=snap.calendar_min,
             calendar_max=snap.calendar_max,
         )
@@ -167,20 +196,25 @@ class WarehouseStore:
         folder = f"{self.root}/snapshots"
         if not exists(self.spark, folder):
             return []
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if str(s.getPath()).endswith(".json"))
-        return [Snapshot.from_json(read_text_file(self.spark, n)) for n in names]
+        names = [name for name, *_ in files_below(self.spark, folder) if name.endswith(".json")]
+        return [Snapshot.from_json(read_text_file(self.spark, name)) for name in names]
 
     def published(self) -> list[Snapshot]:
         """Snapshots whose run the ledger marks successful, in order."""
-        ok = {r["run_id"] for r in self.ledger().where(F.col("status") == "success").select("run_id").distinct().collect()}
+        ok = {r["run_id"] for r in self.successful_runs().collect()}
         return [s for s in self.snapshots() if s.run_id in ok]
 
     # --------------------------------------------------------- bookkeeping
-    def ledger_path(self) -> str:
-        return f"{self.root}/dq/etl_run"
+    def _append_json(self, folder: str, schema: StructType, rows: list[tuple]) -> None:
+        names = [f.name for f in schema.fields]
+        text = "".join(json.dumps(dict(zip(names, r, strict=True)), default=_json_default) + "\n" for r in rows)
+        write_text_file(self.spark, f"{self.root}/dq/{folder}/{uuid.uuid4().hex}.json", text)
+
+    def _read_json(self, folder: str, schema: StructType) -> DataFrame:
+        path = f"{self.root}/dq/{folder}"
+        if not exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("timestampNTZFormat", TS_FORMAT).json(path)
 
     def ledger_append(self, rows: list[tuple]) -> None:
         """Append status rows (``ETL_RUN`` order) to the run ledger.
@@ -189,60 +223,81 @@ class WarehouseStore:
         earlier rows and a repeated append only repeats status rows, which
         the ledger fold ignores.
         """
-        names = [f.name for f in ETL_RUN.fields]
-        text = "".join(json.dumps(dict(zip(names, r)), default=_json_default) + "\n" for r in rows)
-        write_text_file(self.spark, f"{self.ledger_path()}/{uuid.uuid4().hex}.json", text)
+        self._append_json("etl_run", ETL_RUN, rows)
 
     def ledger(self) -> DataFrame:
         """The append-only ledger status rows."""
-        if not exists(self.spark, self.ledger_path()):
-            return self.spark.createDataFrame([], ETL_RUN)
-        return self.spark.read.schema(ETL_RUN).option("timestampNTZFormat", TS_FORMAT).json(self.ledger_path())
+        return self._read_json("etl_run", ETL_RUN)
 
-    def quarantine_path(self) -> str:
-        return f"{self.root}/dq/rejected_rows"
+    def successful_runs(self) -> DataFrame:
+        """``run_id, batch_date`` of runs with a success row."""
+        return self.ledger().where(F.col("status") == "success").select("run_id", "batch_date").distinct()
 
-    def write_rejects(self, run_id: str, rejects: DataFrame, append: bool = False) -> DataFrame:
-        """Write a run's reject entries to its partition of the quarantine.
+    def write_audit(self, rows: list[tuple]) -> None:
+        """Append audit rows of one or more runs."""
+        self._append_json("audit_checks", AUDIT_CHECKS, rows)
 
-        The first write of a run replaces the partition (so a retried run
-        starts clean); ``append`` adds a further part of the same run.
-        """
-        path = f"{self.quarantine_path()}/run_id={run_id}"
-        rejects.drop("run_id").write.mode("append" if append else "overwrite").parquet(path)
-        return self.spark.read.schema(REJECTED_ROWS).parquet(path).select(
-            F.lit(run_id).alias("run_id"), *[f.name for f in REJECTED_ROWS.fields if f.name != "run_id"]
+    def audit(self) -> DataFrame:
+        """Audit rows of every run, successful or not."""
+        return self._read_json("audit_checks", AUDIT_CHECKS)
+
+    def published_audit(self) -> DataFrame:
+        """Audit rows of successful runs."""
+        return self.audit().join(self.successful_runs().select("run_id"), "run_id", "left_semi")
+
+    # ---------------------------------------------------------- quarantine
+    def write_entries(self, run_id: str, entries: DataFrame) -> DataFrame:
+        """Store a single rule's entries as a quarantine of one run."""
+        path = f"{self.root}/dq/rejected_rows/run_id={run_id}"
+        entries.drop("run_id").write.parquet(path)
+        return self._read(REJECTED_ROWS, [path]).withColumn("run_id", F.lit(run_id))
+
+    def usage_entries(self, snap: Snapshot) -> DataFrame:
+        """Usage entries of this load and the ones before it, with the dates they hold for."""
+        entries = self._read(USAGE_ENTRY, snap.usage_entries)
+        if not snap.closings:
+            return entries
+        # One date at most per load that handled the id again.
+        closed = self._read(CLOSING, snap.closings).groupBy(F.col("usage_id").alias("closed_id")).agg(
+            F.sort_array(F.collect_set("closed_on")).alias("closed")
         )
-
-    def quarantine(self) -> DataFrame:
-        """All stored reject entries, of any run."""
-        if not exists(self.spark, self.quarantine_path()):
-            return self.spark.createDataFrame([], REJECTED_ROWS)
-        return self.spark.read.schema(REJECTED_ROWS).parquet(self.quarantine_path()).select(
-            *[f.name for f in REJECTED_ROWS.fields]
+        return entries.join(closed, F.col("usage_id") == F.col("closed_id"), "left").withColumn(
+            "row_to", F.expr("least(row_to, get(filter(closed, d -> d > row_from), 0))")
+        ).select(*USAGE_ENTRY.names)
+
+    def rejects_of(self, snap: Snapshot) -> DataFrame:
+        """Every quality entry that the snapshot's run logged."""
+        columns = ENTRY.names
+        entries = self.usage_entries(snap).where(held_on(snap.batch_date)).select(*columns).unionByName(
+            self._read(ENTRY, [snap.dimension_entries] if snap.dimension_entries else [])
         )
+        return entries.select(F.lit(snap.run_id).alias("run_id"), *columns, ntz_literal(snap.run_ts).alias("rejected_at"))
 
-    def audit_path(self) -> str:
-        return f"{self.root}/dq/audit_checks"
-
-    def write_audit(self, run_id: str, rows: list[tuple]) -> None:
-        """Write a run's audit rows as one JSON-lines file of the audit table.
+    def reject_counts(self, snaps: list[Snapshot]) -> DataFrame:
+        """Entries per run, reason and severity: run_id, batch_date, ..., rejected.
 
-        The file is named by the run, so a retried run replaces its rows.
+        Entries are counted once per stretch of dates they hold for; only these counts
+        meet the runs.
         """
-        names = [f.name for f in AUDIT_CHECKS.fields]
-        text = "".join(json.dumps(dict(zip(names, r)), default=_json_default) + "\n" for r in rows)
-        write_text_file(self.spark, f"{self.audit_path()}/{run_id}.json", text)
-
-    def audit(self) -> DataFrame:
-        if not exists(self.spark, self.audit_path()):
-            return self.spark.createDataFrame([], AUDIT_CHECKS)
-        return self.spark.read.schema(AUDIT_CHECKS).option("timestampNTZFormat", TS_FORMAT).json(self.audit_path())
-
-    def successful_runs(self) -> DataFrame:
-        """``run_id, batch_date`` of runs with a success row."""
-        return self.ledger().where(F.col("status") == "success").select("run_id", "batch_date").distinct()
-
-    def stored_rejects(self) -> DataFrame:
-        """Reject entries of successful runs only."""
-        return self.quarantine().join(self.successful_runs().select("run_id"), "run_id", "left_semi")
+        kind = ["reject_reason", "reject_severity"]
+        # Loads that follow each other extend one list of folders: read the longest.
+        lines: dict[str, Snapshot] = {}
+        for snap in snaps:
+            start = snap.usage_entries[0]
+            if start not in lines or len(snap.usage_entries) >= len(lines[start].usage_entries):
+                lines[start] = snap
+        runs = self.spark.createDataFrame(
+            [(s.run_id, s.batch_date, s.usage_entries[0], s.dimension_entries) for s in snaps],
+            "run_id string, batch_date date, line string, folder string",
+        )
+        parts = []
+        for start, longest in lines.items():
+            counts = self.usage_entries(longest).groupBy(*kind, "row_from", "row_to").agg(F.count("*").alias("rejected"))
+            held = F.expr("row_from <= batch_date and (row_to is null or row_to > batch_date)")
+            parts.append(runs.where(F.col("line") == start).join(counts, held).select("run_id", "batch_date", *kind, "rejected"))
+        for folder in sorted({s.dimension_entries for s in snaps}):
+            counts = self._read(ENTRY, [folder]).groupBy(*kind).agg(F.count("*").alias("rejected"))
+            parts.append(runs.where(F.col("folder") == folder).crossJoin(counts).select("run_id", "batch_date", *kind, "rejected"))
+        return union_all(parts) if parts else self.spark.createDataFrame(
+            [], "run_id string, batch_date date, reject_reason string, reject_severity string, rejected long"
+        )

@@ -12,7 +12,7 @@ produced:
 4. the calendar, extended to cover every staged usage date;
 5. usage rules, the lookup chain (tenant, feature, point-in-time user version,
    date), fact deduplication and the fact upsert;
-6. the lookup diagnosis of unloadable rows, and the audit metrics.
+6. the lookup diagnosis of unloadable rows.
 
 The plan itself runs no Spark job except where a scalar is needed to shape
 the next step (the calendar bounds).  A ``stage`` hook decides how each new
@@ -29,10 +29,9 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.functions.columns import date_key, ntz_literal, rank_order
 from wareloom.operators import facts as fx
 from wareloom.operators.calendar import calendar_build, date_bounds, empty_calendar
 from wareloom.operators.dedup import keep_best, losers, rank_all_rows, rank_rows, winners
@@ -170,17 +169,12 @@ class LoadPlan:
     computed with one small job when the calendar step is first used.
 
     ``features_current`` says the prior state already holds this exact
-    feature list, and ``users_current`` that the prior run applied the same
-    tenant and user exports; re-applying them is a no-op (the upsert of the
-    list is idempotent, and an export merged twice classifies every user as
-    unchanged with nothing to refresh), so the stored tables are reused.
-    ``tenants_current`` says the prior run applied the same tenant export and
-    CRM extract, so the upsert only refreshes ``updated_at``.
-
-    With ``observe`` the written frames carry observed metrics (row counts and
-    largest keys), so :meth:`metrics` needs no job of its own.
-    ``staged_counts`` may carry the staging row counts; ``carried`` metrics
-    of the prior run that stay valid when a step is reused.
+    feature list.  Applying it again would change nothing, so the stored table
+    is reused.
+
+    A run that is executed takes its dimensions and their quality entries from
+    here, and its usage from :mod:`wareloom.plans.usage_load`.  The usage steps below
+    state the same results for all staged usage, one rule or lookup at a time.
     """
 
     spark: SparkSession
@@ -194,27 +188,11 @@ class LoadPlan:
     bounds: Bounds | None = None
     null_duration_rule: bool = False
     features_current: bool = False
-    users_current: bool = False
-    tenants_current: bool = False
-    staged_counts: dict[str, int] | None = None
-    carried: dict[str, int] | None = None
-    observe: bool = False
-    observations: dict[str, Observation] = field(default_factory=dict)
 
     @property
     def batch_date(self) -> dt.date:
         return self.staging.batch_date
 
-    def _observed(self, name: str, df: DataFrame, *metrics) -> DataFrame:
-        if not self.observe:
-            return df
-        obs = Observation(f"{name}_{self.run_id}_{id(self)}")
-        self.observations[name] = obs
-        return df.observe(obs, *metrics)
-
-    def _max(self, sk: str):
-        return F.coalesce(F.max(sk), F.lit(0)).cast("long").alias("max_sk")
-
     def _rejects(self, df, source, reason, severity, pk, payload):
         return quarantine_rows(df, source, reason, severity, pk, payload, self.run_id, self.run_ts)
 
@@ -229,7 +207,7 @@ class LoadPlan:
             self.prior.dim_feature, src, "feature_id", "feature_sk", FEATURE_ATTRIBUTES, None,
             self.prior.max_feature_sk, updated_col=None,
         ).select(*[f.name for f in DIM_FEATURE.fields])
-        return self.stage("dim_feature", self._observed("dim_feature", upserted, self._max("feature_sk")))
+        return self.stage("dim_feature", upserted)
 
     # ----------------------------------------------------------------- CRM
     @cached_property
@@ -301,32 +279,11 @@ class LoadPlan:
     def dim_tenant(self) -> DataFrame:
         """The tenant dimension after the type 1 upsert of enriched tenants."""
         cols = [f.name for f in DIM_TENANT.fields]
-        if self.tenants_current:
-            upserted = self._restamp_tenants()
-        else:
-            upserted = scd1_upsert(
-                self.prior.dim_tenant, self.tenants_enriched, "tenant_id", "tenant_sk", TENANT_ATTRIBUTES,
-                self.run_ts, self.prior.max_tenant_sk,
-            ).select(*cols)
-        stamp = ntz_literal(self.run_ts)
-        observed = self._observed(
-            "dim_tenant", upserted.select(*cols), F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col("updated_at") == stamp).alias("stamped"), self._max("tenant_sk"),
+        upserted = scd1_upsert(
+            self.prior.dim_tenant, self.tenants_enriched, "tenant_id", "tenant_sk", TENANT_ATTRIBUTES,
+            self.run_ts, self.prior.max_tenant_sk,
         )
-        return self.stage("dim_tenant", observed)
-
-    def _restamp_tenants(self) -> DataFrame:
-        """The prior tenant dimension with ``updated_at`` refreshed for every
-        staged tenant id: the whole upsert when the source equals the one the
-        prior run applied."""
-        ids = self.staging.tenants.where(F.col("tenant_id").isNotNull()).select(
-            F.col("tenant_id").alias("_src_id")
-        ).distinct().withColumn("_in_src", F.lit(True))
-        joined = self.prior.dim_tenant.join(ids, F.col("tenant_id") == F.col("_src_id"), "left")
-        return joined.withColumn(
-            "updated_at",
-            F.when(F.col("_in_src"), ntz_literal(self.run_ts)).otherwise(F.col("updated_at")),
-        ).select(*[f.name for f in DIM_TENANT.fields])
+        return self.stage("dim_tenant", upserted.select(*cols))
 
     # --------------------------------------------------------------- users
     @cached_property
@@ -392,11 +349,8 @@ class LoadPlan:
     @cached_property
     def dim_user(self) -> DataFrame:
         """The user dimension after expiring, opening and touching versions."""
-        if self.users_current:
-            return self.prior.dim_user
         merged = scd2_merge(self.prior.dim_user, self.users_classified, self.batch_date, self.prior.max_user_sk)
-        merged = merged.select(*[f.name for f in DIM_USER.fields])
-        return self.stage("dim_user", self._observed("dim_user", merged, self._max("user_sk")))
+        return self.stage("dim_user", merged.select(*[f.name for f in DIM_USER.fields]))
 
     # ------------------------------------------------------------ calendar
     @cached_property
@@ -475,39 +429,6 @@ class LoadPlan:
         unknown = orphans(rows, "feature_id", self.dim_feature)
         return self._rejects(unknown, SRC_USAGE, UNKNOWN_FEATURE_ID, ERROR, F.col("usage_id"), USAGE_COLS)
 
-    @cached_property
-    def usage_rule_rejects(self) -> DataFrame:
-        """All usage rules but the lookup diagnosis, in one pass over staged usage.
-
-        Each staged row is ranked within its usage_id (NULL ids are spread
-        by a row hash instead of meeting in one group), marked against the
-        feature dimension, and exploded into one entry per rule it breaks.
-        Equal to the union of the per-rule frames above, with one scan of
-        staged usage instead of five.
-        """
-        usage = self.staging.usage
-        spread = F.coalesce(F.col("usage_id"), F.concat(F.lit("\u0000"), F.xxhash64(*USAGE_COLS).cast("string")))
-        window = Window.partitionBy(spread.alias("_k")).orderBy(
-            *rank_order([F.col("used_at").desc_nulls_last()], USAGE_COLS, skip=["usage_id"])
-        )
-        known = self.dim_feature.select(F.col("feature_id").alias("_fid")).distinct().withColumn("_known", F.lit(True))
-        marked = (
-            usage.withColumn("rn", F.when(F.col("usage_id").isNotNull(), F.row_number().over(window)))
-            .join(known, F.col("feature_id") == F.col("_fid"), "left")
-        )
-        any_key = f"coalesce(usage_id, '{NULL_KEY_TEXT}')"
-        rules = [
-            Rule(DUPLICATE_USAGE_ID, "rn > 1", WARN, "usage_id", with_rank=True),
-            Rule(INVALID_FACT_BASIC,
-                 "usage_id is null or tenant_id is null or user_id is null or used_at is null "
-                 "or feature_id is null or feature_id = ''", ERROR, any_key),
-            Rule(NEGATIVE_DURATION, "duration_sec < 0", ERROR, any_key),
-            Rule(UNKNOWN_FEATURE_ID, "usage_id is not null and feature_id != '' and _known is null", ERROR, "usage_id"),
-        ]
-        if self.null_duration_rule:
-            rules.append(Rule(NULL_DURATION, "duration_sec is null", ERROR, any_key))
-        return rule_entries(marked, SRC_USAGE, rules, USAGE_COLS, self.run_id, self.run_ts)
-
     # --------------------------------------------------------------- facts
     @cached_property
     def candidates(self) -> DataFrame:
@@ -551,21 +472,12 @@ class LoadPlan:
         values = [c for c in cols if c not in ("usage_id", "loaded_on")]
         src = self.fact_rows.selectExpr("usage_id", *[f"{c} as _n_{c}" for c in values], "true as _src")
         joined = self.prior.fact.join(src, "usage_id", "full_outer")
-        same = " and ".join(f"{c} <=> _n_{c}" for c in values)
         upserted = joined.selectExpr(
             "usage_id",
             *[f"if(_src, _n_{c}, {c}) as {c}" for c in values],
             f"coalesce(loaded_on, date'{self.batch_date}') as loaded_on",
-            "_src is not null as _src",
-            f"case when loaded_on is null then 'added' when _src and not ({same}) then 'changed' end as _change",
         )
-        observed = self._observed(
-            "fact", upserted, F.count_if(F.col("_src")).alias("upserted"),
-            F.count_if(F.col("_change") == "added").alias("added"),
-            F.count_if(F.col("_change") == "changed").alias("changed"),
-            F.count_if(F.col("date_id") == date_key(F.lit(self.batch_date))).alias("on_date"),
-        )
-        return self.stage("fact_feature_usage", observed.select(*cols))
+        return self.stage("fact_feature_usage", upserted.select(*cols))
 
     @cached_property
     def reject_fk_diagnosis(self) -> DataFrame:
@@ -576,11 +488,6 @@ class LoadPlan:
         )
 
     # ------------------------------------------------------------- rejects
-    def reject_frames(self) -> dict[str, DataFrame]:
-        """Every rule's entries for this run, one frame per rule, in the order
-        the load logs them."""
-        return {name: getattr(self, name) for name in REJECT_RULES}
-
     @cached_property
     def dimension_rule_rejects(self) -> DataFrame:
         """The CRM, tenant and user rules, one pass per source (equal to the
@@ -616,112 +523,6 @@ class LoadPlan:
             rule_entries(users, SRC_USER, user_rules, USER_COLS, self.run_id, self.run_ts),
         ])
 
-    @cached_property
-    def rule_rejects(self) -> DataFrame:
-        """Entries of every rule except the lookup diagnosis: they do not
-        read the lookup chain, so they can be written beside the fact.  One
-        pass per source: :attr:`dimension_rule_rejects` and
-        :attr:`usage_rule_rejects`."""
-        return self.dimension_rule_rejects.unionByName(self.usage_rule_rejects)
-
-    @cached_property
-    def rejects(self) -> DataFrame:
-        """The union of all rules' entries, overlaps kept."""
-        return self.rule_rejects.unionByName(self.reject_fk_diagnosis)
-
-    # --------------------------------------------------------------- audit
-    def count_frames(self, rejects: DataFrame | None = None) -> dict[str, DataFrame]:
-        """Frames whose row counts make up the audit metrics and the gate."""
-        return {
-            "staging.tenant": self.staging.tenants,
-            "staging.user": self.staging.users,
-            "staging.feature_usage": self.staging.usage,
-            "tenants_upserted": self.tenants_best,
-            "users_classified": self.users_classified,
-            "facts_upserted": self.fact_rows,
-            "rejected": self.rejects if rejects is None else rejects,
-            "tenants_total": self.dim_tenant,
-            "usage_events_on_date": self.fact.where(F.col("date_id") == date_key(F.lit(self.batch_date))),
-        }
-
-    def counts(self, rejects: DataFrame | None = None) -> dict[str, int]:
-        """All counts, and the largest surrogate keys, in one Spark job: a
-        union of one-row aggregates."""
-        parts = [
-            df.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(name).alias("name"), "n")
-            for name, df in self.count_frames(rejects).items()
-        ]
-        for name, df, sk in (
-            ("max_tenant_sk", self.dim_tenant, "tenant_sk"),
-            ("max_user_sk", self.dim_user, "user_sk"),
-            ("max_feature_sk", self.dim_feature, "feature_sk"),
-        ):
-            parts.append(df.agg(F.coalesce(F.max(sk), F.lit(0)).cast("long").alias("n")).select(
-                F.lit(name).alias("name"), "n"))
-        return {r["name"]: int(r["n"]) for r in union_all(parts).collect()}
-
-    def metrics(self, rejected: dict[str, int]) -> dict[str, int]:
-        """The audit and gate counts of an executed load, from observed
-        metrics, carried values and the staging counts; only the count of
-        classified users, when computed, runs a job (over a cached frame)."""
-        def obs(name: str, key: str, default: int) -> int:
-            o = self.observations.get(name)
-            return int(o.get[key]) if o is not None else default
-
-        staged = self.staged_counts or {
-            "staging.tenant": self.staging.tenants.count(),
-            "staging.user": self.staging.users.count(),
-            "staging.feature_usage": self.staging.usage.count(),
-        }
-        if self.users_current and self.carried and "users_classified" in self.carried:
-            users = int(self.carried["users_classified"])
-        else:
-            users = self.users_classified.count()
-        return {
-            **staged,
-            "tenants_upserted": obs("dim_tenant", "stamped", 0),
-            "tenants_total": obs("dim_tenant", "total", 0),
-            "users_classified": users,
-            "facts_upserted": obs("fact", "upserted", 0),
-            "facts_added": obs("fact", "added", 0),
-            "facts_changed": obs("fact", "changed", 0),
-            "usage_events_on_date": obs("fact", "on_date", 0),
-            "rejected": int(rejected["n"]),
-            "max_tenant_sk": obs("dim_tenant", "max_sk", self.prior.max_tenant_sk),
-            "max_user_sk": obs("dim_user", "max_sk", self.prior.max_user_sk),
-            "max_feature_sk": obs("dim_feature", "max_sk", self.prior.max_feature_sk),
-        }
-
-    def audit_rows(self, counts: dict[str, int]) -> list[tuple]:
-        """The run's audit rows: staging counts, load counts and the reject total."""
-        ts = self.run_ts
-        rows = [
-            ("staging_count", "staging.tenant", "rows_in_staging", counts["staging.tenant"], None),
-            ("staging_count", "staging.user", "rows_in_staging", counts["staging.user"], None),
-            ("staging_count", "staging.feature_usage", "rows_in_staging", counts["staging.feature_usage"], None),
-            ("load_dim", "dw.dim_tenant", "rows_upserted", counts["tenants_upserted"], None),
-            ("load_dim", "dw.dim_user", "rows_inserted_or_updated", counts["users_classified"], None),
-            ("load_fact", "dw.fact_feature_usage", "rows_upserted", counts["facts_upserted"], None),
-            ("dq_summary", "dq.rejected_rows", "rows_rejected", counts["rejected"], counts["rejected"] == 0),
-        ]
-        return [(self.run_id, c, o, m, int(v), p, ts) for c, o, m, v, p in rows]
-
-    def state_after(self, counts: dict[str, int]) -> WarehouseState:
-        """The warehouse state this load produces; ``counts`` from :meth:`counts`."""
-        lo, hi = self.calendar_range
-        return WarehouseState(
-            dim_tenant=self.dim_tenant,
-            dim_user=self.dim_user,
-            dim_feature=self.dim_feature,
-            dim_date=self.dim_date,
-            fact=self.fact,
-            max_tenant_sk=counts["max_tenant_sk"],
-            max_user_sk=counts["max_user_sk"],
-            max_feature_sk=counts["max_feature_sk"],
-            calendar_min=lo,
-            calendar_max=hi,
-        )
-
 
 def fact_in_natural_keys(fact: DataFrame, dim_tenant: DataFrame, dim_user: DataFrame, dim_feature: DataFrame) -> DataFrame:
     """The usage fact with surrogate keys replaced by natural keys.
