@@ -84,3 +84,22 @@ def test_file_load_ledger(spark):
         (gone, "archived", "r1", f"{archive}r1/g.csv"),
         ("elsewhere.csv", "archived", "r0", None),
     }
+
+
+def test_full_tables_keep_their_rows_when_a_file_fails(spark, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    header, tenant = "tenant_id,name,plan,region,created_at\n", f"{ID.format(1)},Acme,pro,eu,2025-01-01 00:00:00\n"
+    put(landing, "a", "full/tenants.csv", (header + tenant).encode())
+    first = load(spark, landing, out, "r1")
+    manifest, consumed = first.manifests[0], intake.read_consumed(spark, str(out)).collect()
+    assert manifest.endswith("/exports/a/manifests/batch_date=2025-03-01/run_id=r1.json")
+    assert [r.archive_path for r in consumed] == ["exports/a/archive/batch_date=2025-03-01/run_id=r1/full/tenants.csv"]
+
+    put(landing, "a", "full/tenants.csv", (header + '"').encode())
+    broken = load(spark, landing, out, "r2")
+    assert ["unclosed quote" in r.reason for r in broken.failures.collect()] == [True]
+    assert [r.name for r in intake.read_staging(spark, str(out), "staging.tenant").collect()] == ["Acme"]
+
+    put(landing, "a", "full/tenants.csv", header.encode())
+    load(spark, landing, out, "r3")
+    assert intake.read_staging(spark, str(out), "staging.tenant").count() == 0

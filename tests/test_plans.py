@@ -7,7 +7,10 @@ import datetime as dt
 
 import pytest
 
+from wareloom.plans import usage_load
 from wareloom.plans.backfill import LoadInputs, run_ts_for
+from wareloom.plans.store import ENTRY
+from wareloom.plans.usage_load import UsageSpan
 from wareloom.plans.warehouse import WarehouseState
 from wareloom.sources.tables import RawTables
 
@@ -26,9 +29,18 @@ def _physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("step", ["dim_tenant", "dim_user", "fact", "rejects", "lookup_chain"])
-def test_no_python_and_no_nested_loops(plan, step):
-    text = _physical(getattr(plan, step))
+def _usage_copies(inputs, plan):
+    tables = {name: getattr(plan, name) for name in ("dim_tenant", "dim_user", "dim_feature", "dim_date")}
+    span = UsageSpan([plan.batch_date], None)
+    return usage_load.resolved_copies(usage_load.staged_copies(inputs.raw.usage_rows, span, None, None), span, tables), span
+
+
+@pytest.mark.parametrize("step", ["dim_tenant", "dim_user", "fact", "dimension_rule_rejects", "lookup_chain", "entries", "versions"])
+def test_no_python_and_no_nested_loops(spark, sf_small, plan, step):
+    if step in ("entries", "versions"):
+        copies, span = _usage_copies(LoadInputs(spark, RawTables.read(spark, sf_small)), plan)
+        made = usage_load.fact_versions(copies) if step == "versions" else usage_load.usage_entries(copies, span, plan.run_ts)
+    text = _physical(made if step in ("entries", "versions") else getattr(plan, step))
     for node in PYTHON_NODES + BAD_JOINS:
         assert node not in text, f"{step} plans {node}"
 
@@ -52,9 +64,9 @@ def test_one_pass_usage_rules_equal_the_rule_frames(spark, sf_small, null_durati
     d = dt.date(2025, 4, 29)
     p = inputs.plan(WarehouseState.empty(spark), d, "rules-test", run_ts_for(d), null_duration_rule=null_duration_rule)
     names = ["reject_dup_usage", "reject_invalid_usage", "reject_negative_duration", "reject_null_duration",
-             "reject_unknown_feature"]
-    per_rule = union_all([getattr(p, n) for n in names])
-    one_pass = p.usage_rule_rejects
+             "reject_unknown_feature", "reject_fk_diagnosis"]
+    per_rule = union_all([getattr(p, n) for n in names]).select(*ENTRY.names)
+    one_pass = usage_load.usage_entries(*_usage_copies(inputs, p), run_ts_for(d), null_duration_rule).select(*ENTRY.names)
     assert one_pass.exceptAll(per_rule).count() == 0
     assert per_rule.exceptAll(one_pass).count() == 0
     assert one_pass.count() > 0

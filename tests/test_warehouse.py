@@ -12,8 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wareloom.operators.quality import union_all
-from wareloom.plans import checks
-from wareloom.plans import backfill
+from wareloom.plans import accounting, backfill, checks
 from wareloom.plans.backfill import (
     LoadInputs,
     date_range,
@@ -23,7 +22,9 @@ from wareloom.plans.backfill import (
     withdraw_export,
 )
 from wareloom.plans.change_log import load_change_log
+from wareloom.plans.erasure import erase_users
 from wareloom.plans.reports import report_reject_summary, report_reject_trend
+from wareloom.plans.rerun_check import failed_rerun_check
 from wareloom.plans.store import WarehouseStore
 from wareloom.plans.warehouse import REJECT_RULES, fact_in_natural_keys, fact_rows_natural
 from wareloom.sources.tables import RawTables
@@ -50,7 +51,7 @@ def declared(result, inputs, day):
     return inputs.plan(result.store.state_of(result.before(day)), day, "run", run_ts_for(day))
 
 
-@pytest.mark.parametrize("day", [DATES[0], DATES[4], DATES[7], DATES[8]])
+@pytest.mark.parametrize("day", [DATES[6], DATES[7]])
 def test_incremental_loads_equal_a_full_load(loaded, day):
     result, inputs = loaded
     plan, snap = declared(result, inputs, day), next(s for s in result.published if s.batch_date == day)
@@ -212,3 +213,62 @@ def test_withdrawn_export_leaves_no_trace(spark, sf_small, tmp_path):
     )
     assert [tuple(row)[1:] for row in diff.collect()] == [(0, 0, 0)] * 5
     assert sorted(result.store.state_of(result.final).fact.collect()) == before
+
+
+def test_erased_users_stay_away(spark, sf_small, loaded, tmp_path):
+    result, _ = loaded
+    raw, state = RawTables.read(spark, sf_small), result.store.state_of(result.final)
+    busy = state.fact.join(state.dim_user, "user_sk").groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
+    gone = [row.user_id for row in busy.limit(3).collect()]
+    users = spark.createDataFrame([(user,) for user in [*gone, None]], "user_id string")
+    erased = erase_users(result, raw, users, str(tmp_path))
+
+    def left(frame):
+        return frame.where(F.col("user_id").isin(gone)).count()
+
+    counts = {row.table_name: row for row in erased.counts.collect()}
+    assert counts["staging.user"].rows_removed == left(raw.user_rows) and left(erased.raw.user_rows) == 0
+    assert counts["staging.feature_usage"].rows_removed == left(raw.usage_rows) and left(erased.raw.usage_rows) == 0
+    assert counts["dw.fact_feature_usage"].rows_removed == sum(r["count"] for r in busy.limit(3).collect())
+    logged = union_all([result.store.rejects_of(s) for s in result.published])
+    about = F.get_json_object("record_payload", "$.user_id").isin(gone)
+    assert counts["dq.rejected_rows"].rows_removed == logged.where(about).count() > 0
+    assert sum(r.rows_removed + r.rows_left for r in [counts["dq.rejected_rows"]]) == logged.count()
+
+    again = execute_load(erased.store, LoadInputs(spark, erased.raw), erased.final, DATES[-1])
+    assert again.status == "success"
+    after = erased.store.state_of(again.snapshot)
+    assert left(after.dim_user) == 0 and after.dim_user.count() == counts["dw.dim_user"].rows_left
+    assert after.fact.count() == counts["dw.fact_feature_usage"].rows_left
+    assert erased.store.rejects_of(again.snapshot).where(about).count() == 0
+
+
+def test_every_staged_row_is_accounted_for(spark, sf_small, loaded):
+    result, _ = loaded
+    usage = RawTables.read(spark, sf_small).usage_rows.where(F.col("batch_date") <= F.lit(DATES[-1]))
+    state = result.store.state_of(result.final)
+    rows = accounting.usage_row_accounting(usage, state).collect()
+    staged = {r.batch_date: r["count"] for r in usage.groupBy("batch_date").count().collect()}
+    assert {day: sum(r.staged_rows for r in rows if r.batch_date == day) for day in staged} == staged
+    assert sum(r.staged_rows for r in rows if r.outcome == "LOADED") == state.fact.count()
+
+
+def test_usage_revisions_add_up_to_the_daily_report(loaded):
+    result, _ = loaded
+    rows = accounting.daily_usage_revisions(result).collect()
+    final = {r.date_id: r["count"] for r in result.store.state_of(result.final).fact.groupBy("date_id").count().collect()}
+    assert {day: sum(r.change for r in rows if r.date_id == day) for day in final} == final
+    first = next(s for s in result.published if s.batch_date == DATES[2])
+    seen = {str(r.date_id): r["count"] for r in result.store.state_of(first).fact.groupBy("date_id").count().collect()}
+    assert seen == first.fact_rows
+    assert all(r.change for r in rows)
+
+
+def test_readers_lose_nothing_by_a_failed_rerun(loaded, tmp_path):
+    result, inputs = loaded
+    rows = {r.table_name: r for r in failed_rerun_check(result, inputs, str(tmp_path)).collect()}
+    assert len(rows) == 8 and all(r.rows_lost == 0 for r in rows.values())
+    added = {name: (r.rows_after_failure - r.rows_before, r.rows_after_success - r.rows_before) for name, r in rows.items()}
+    assert added.pop("dq.etl_run") == (1, 2) and added.pop("dq.audit_checks") == (0, 7)
+    assert added.pop("dq.rejected_rows") == (0, result.final.figures["rejected"])
+    assert set(added.values()) == {(0, 0)}

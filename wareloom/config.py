@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 # Settings the library relies on: UTC rendering of timestamps, ANSI casts that
@@ -72,6 +73,20 @@ def file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its file system, for workers that open it themselves."""
+    fs, hpath = file_system(spark, path)
+    return str(fs.makeQualified(hpath).toString()).rstrip("/")
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a qualified path (see :func:`qualified`)."""
+    scheme, _, rest = uri.partition(":")
+    names = {"s3a": "s3", "s3n": "s3"}
+    path = rest.removeprefix("//")
+    return FileSystem.from_uri(f"{names.get(scheme, scheme)}://{path}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its Hadoop file system."""
     fs, hpath = file_system(spark, path)

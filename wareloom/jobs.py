@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wareloom.config import new_area
 from wareloom.operators.calendar import calendar_build, date_bounds, empty_calendar
 from wareloom.operators.scd import insert_if_absent
-from wareloom.plans import change_log, checks, history, reports, runlog, usage_reports
+from wareloom.plans import accounting, change_log, checks, erasure, history, reports, rerun_check, runlog, usage_reports
 from wareloom.plans.backfill import (
     LAST_BATCH,
     BackfillResult,
@@ -534,6 +534,40 @@ def usage_without_export(spark, data_dir, export_date: dt.date = DEFAULT_WITHDRA
     )
 
 
+def erase_departed_users(spark, data_dir):
+    """Erase users who are no longer exported from staging, warehouse and quarantine."""
+    raw = RawTables.read(spark, data_dir)
+    users = erasure.departed_users(raw.user_rows)
+    return erasure.erase_users(warehouse(spark, data_dir), raw, users, new_area(spark, "erased")).counts
+
+
+def failed_rerun_check(spark, data_dir):
+    """Rerun the last date with a failure, then without, and compare what readers see."""
+    return rerun_check.failed_rerun_check(
+        warehouse(spark, data_dir), load_inputs(spark, data_dir), new_area(spark, "reruns")
+    )
+
+
+def usage_row_accounting(spark, data_dir):
+    """What became of every staged usage row, per batch date."""
+    wh = warehouse(spark, data_dir)
+    usage = read_table(spark, data_dir, "usage_rows").where(F.col("batch_date") <= F.lit(LAST_BATCH))
+    return accounting.usage_row_accounting(usage, wh.store.state_of(wh.final))
+
+
+def daily_usage_revisions(spark, data_dir):
+    """How later loads revised the number of events reported for each day."""
+    return accounting.daily_usage_revisions(warehouse(spark, data_dir))
+
+
+def departed_accounts(spark, data_dir):
+    """Tenants and users who vanished from the exports, and their usage since."""
+    wh = warehouse(spark, data_dir)
+    return accounting.departed_accounts(
+        read_table(spark, data_dir, "tenant_rows"), read_table(spark, data_dir, "user_rows"), wh.store.state_of(wh.final)
+    )
+
+
 def active_users(spark, data_dir):
     """Daily, weekly and monthly active users per tenant and for all tenants."""
     t = final_tables(spark, data_dir)

@@ -11,13 +11,14 @@ not loaded again, and each load starts from the last published snapshot.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.plans.backfill import GateFailed, LoadInputs, execute_load, run_id_for, run_ts_for
-from wareloom.plans.store import WarehouseStore
+from wareloom.plans.backfill import GateFailed, LoadInputs, execute_load, run_ts_for
+from wareloom.plans.store import Snapshot, WarehouseStore
 from wareloom.schemas import STAGING_FEATURE, STAGING_TENANT, STAGING_USAGE, STAGING_USER
 from wareloom.sources import intake, landing
 from wareloom.sources.tables import RawTables
@@ -33,26 +34,41 @@ class FlowStep:
     detail: str | None
 
 
-def _staged(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
+def _staged(spark: SparkSession, root: str, table: str, schema, day: dt.date | None = None) -> DataFrame:
     cols = [f.name for f in schema.fields]
     df = intake.read_staging(spark, root, table)
     if df is None:
         return spark.createDataFrame([], schema).withColumn("batch_date", F.lit(None).cast("date"))
-    return df.select(*cols, "batch_date")
+    return df.select(*cols, F.lit(day).alias("batch_date") if day else "batch_date")
 
 
-def staged_inputs(spark: SparkSession, work_root: str, feature_list: DataFrame, crm_rows: DataFrame) -> RawTables:
-    """Raw load inputs from the staging tables the intake wrote."""
+def staged_inputs(
+    spark: SparkSession, work_root: str, feature_list: DataFrame, crm_rows: DataFrame, day: dt.date
+) -> RawTables:
+    """Raw inputs of the load for ``day`` from the staging tables the intake wrote.
+
+    A FULL table holds the last file of every export prefix.  All of them are in
+    force on ``day``, however old their files are.
+    """
     return RawTables(
-        tenant_rows=_staged(spark, work_root, "staging.tenant", STAGING_TENANT),
-        user_rows=_staged(spark, work_root, "staging.user", STAGING_USER),
-        feature_rows=_staged(spark, work_root, "staging.feature", STAGING_FEATURE),
+        tenant_rows=_staged(spark, work_root, "staging.tenant", STAGING_TENANT, day),
+        user_rows=_staged(spark, work_root, "staging.user", STAGING_USER, day),
+        feature_rows=_staged(spark, work_root, "staging.feature", STAGING_FEATURE, day),
         usage_rows=_staged(spark, work_root, "staging.feature_usage", STAGING_USAGE),
         crm_rows=crm_rows,
         feature_list=feature_list,
     )
 
 
+def seed_features(store: WarehouseStore, inputs: LoadInputs, last: Snapshot | None, day: dt.date) -> int:
+    """Apply the feature list to the dimension and store the result; its row count.
+
+    The load applies the list again, which changes nothing, and publishes it.
+    """
+    plan = inputs.plan(store.state_of(last), day, "", run_ts_for(day))
+    return store.keep("seeded_features", plan.dim_feature).count()
+
+
 def run_daily_flow(
     spark: SparkSession,
     landing_root: str,
@@ -68,8 +84,8 @@ def run_daily_flow(
     folders = sorted({(r["batch_date"], r["batch_folder"]) for r in listing.select("batch_date", "batch_folder").distinct().collect()})
     published = store.published()
     last = published[-1] if published else None
-    for seq, (day, folder) in enumerate(folders, start=last.seq + 1 if last else 1):
-        run = intake.RunFields(run_id_for(day, "files"), intake.utc_text(run_ts_for(day)),
+    for day, folder in folders:
+        run = intake.RunFields(str(uuid.uuid4()), intake.utc_text(run_ts_for(day)),
                                intake.utc_text(run_ts_for(day)), "landing")
         try:
             result = intake.files_to_staging(spark, landing_root, past_manifests, work_root, run, only_folders={folder})
@@ -80,9 +96,14 @@ def run_daily_flow(
             steps.append(FlowStep(day, "files_to_staging", "failed", "; ".join(f"{r[0]}: {r[1]}" for r in failed)))
             break
         steps.append(FlowStep(day, "files_to_staging", "success", f"{len(result.manifests)} manifest(s)"))
-        inputs = LoadInputs(spark, staged_inputs(spark, work_root, feature_list, crm_rows), cache=False)
-        steps.append(FlowStep(day, "seed_feature_dim", "success", None))
-        out = execute_load(store, inputs, last, day, run_id_for(day, "flow"), run_ts_for(day), seq)
+        inputs = LoadInputs(spark, staged_inputs(spark, work_root, feature_list, crm_rows, day))
+        try:
+            seeded = seed_features(store, inputs, last, day)
+        except Exception as exc:  # the flow reports the failing task and stops
+            steps.append(FlowStep(day, "seed_feature_dim", "failed", f"{type(exc).__name__}: {exc}"))
+            break
+        steps.append(FlowStep(day, "seed_feature_dim", "success", f"{seeded} feature(s)"))
+        out = execute_load(store, inputs, last, day)
         gate_failed = out.error is not None and out.error.startswith(GateFailed.__name__)
         if out.status == "failed" and not gate_failed:
             steps.append(FlowStep(day, "warehouse_load", "failed", out.error))

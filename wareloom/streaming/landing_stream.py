@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.config import exists
+from wareloom.config import exists, qualified
 from wareloom.schemas import STAGING_USAGE, UUID_COLUMNS
 from wareloom.sources import landing
 
@@ -52,7 +52,7 @@ def _stage_batch(landing_root_uri: str, out_root: str):
         )
         for name, df in (("rows", rows), ("failures", parsed.failures)):
             (
-                df.withColumn("file_id", F.sha2("object_key", 256).substr(1, 24))
+                df.withColumn("file_id", F.sha2("object_key", 256))
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("file_id").parquet(f"{out_root}/{name}")
             )
@@ -62,7 +62,7 @@ def _stage_batch(landing_root_uri: str, out_root: str):
 
 def run_landing_stream(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str) -> LandingIntake:
     """Stage every usage file available now below ``landing_root``."""
-    uri = landing._qualified(spark, landing_root)
+    uri = qualified(spark, landing_root)
     stream = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
