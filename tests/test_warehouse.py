@@ -215,6 +215,17 @@ def test_withdrawn_export_leaves_no_trace(spark, sf_small, tmp_path):
     assert sorted(result.store.state_of(result.final).fact.collect()) == before
 
 
+@pytest.mark.parametrize("day", [DATES[5]])
+def test_a_load_can_go_on_from_any_date(spark, loaded, tmp_path, day):
+    result, inputs = loaded
+    snap, store = next(s for s in result.published if s.batch_date == day), WarehouseStore(spark, str(tmp_path))
+    again = execute_load(store, inputs, result.before(day), day)
+    assert again.snapshot.figures == snap.figures and again.snapshot.fact_rows == snap.fact_rows
+    assert sorted(store.state_of(again.snapshot).fact.collect()) == sorted(result.store.state_of(snap).fact.collect())
+    logged = [s.rejects_of(x).drop("run_id").collect() for s, x in ((store, again.snapshot), (result.store, snap))]
+    assert sorted(logged[0], key=repr) == sorted(logged[1], key=repr)
+
+
 def test_erased_users_stay_away(spark, sf_small, loaded, tmp_path):
     result, _ = loaded
     raw, state = RawTables.read(spark, sf_small), result.store.state_of(result.final)

@@ -274,6 +274,8 @@ def _load_facts(store: WarehouseStore, prior: Snapshot | None, copies: DataFrame
     """Write the dates that the copies' facts are on: folders, and counts of what was written."""
     # At most one row per calendar date.
     dates = [r[0] for r in usage_load.loadable(copies).select("date_id").distinct().collect()]
+    if prior is not None:
+        dates = sorted({*dates, *store.dates_written_after(prior)})
     kept = {d: f for d, f in (prior.fact if prior else {}).items() if int(d) not in dates}
     if not dates:
         return kept, {}, []
@@ -294,9 +296,14 @@ def _load_entries(store: WarehouseStore, prior: Snapshot | None, copies: DataFra
     usage_load.usage_entries(copies, span, run_ts, null_rule).write.parquet(entries)
     if span.seen is None:
         return {"usage_entries": [entries], "closings": []}
+    until = dict(prior.entries_until)
+    if prior.written_until != prior.batch_date:
+        until[prior.usage_entries[-1]] = prior.batch_date.isoformat()
     again = copies.where("usage_id is not null").where(F.col("batch_date") <= F.lit(span.seen))
     again.select("usage_id", F.lit(span.first).alias("closed_on")).distinct().write.parquet(closings)
-    return {"usage_entries": [*prior.usage_entries, entries], "closings": [*prior.closings, closings]}
+    return {
+        "usage_entries": [*prior.usage_entries, entries], "closings": [*prior.closings, closings], "entries_until": until,
+    }
 
 
 def _holds(row, day: dt.date) -> bool:
@@ -334,7 +341,7 @@ def _span_snapshots(
         fact, rewritten, counts = _load_facts(store, prior, copies, first)
         fields |= entries.result()
     snap = Snapshot(
-        seq=0, run_id="", batch_date=last, run_ts=run_ts, applied=applied, fact=fact,
+        seq=0, run_id="", batch_date=last, written_until=last, run_ts=run_ts, applied=applied, fact=fact,
         tables=(prior.tables if prior else {}) | written, **fields,
     )
     rejects = store.usage_entries(snap).where(F.col("row_to").isNull() | (F.col("row_to") > F.lit(first))).groupBy(
@@ -520,7 +527,7 @@ _BUILT: dict[tuple, BackfillResult] = {}
 
 # Version of the stored warehouse layout and load semantics; a stored
 # warehouse is reused only when it was built by the same version.
-STORE_LAYOUT = "wareloom-0.2.0-1"
+STORE_LAYOUT = "wareloom-0.2.0-2"
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date, source: str) -> str:

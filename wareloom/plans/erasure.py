@@ -74,6 +74,7 @@ def erase_users(result: BackfillResult, raw: RawTables, users: DataFrame, root:
     runs = [
         replace(
             s, tables={}, fact={}, fact_rows={}, usage_entries=[entries[s.usage_entries[0]]], closings=[],
+            entries_until={}, written_until=s.batch_date,
             dimension_entries=entries[s.dimension_entries],
         )
         for s in result.published

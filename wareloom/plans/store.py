@@ -73,6 +73,11 @@ class Snapshot:
     fact: dict[str, str] = field(default_factory=dict)
     fact_rows: dict[str, int] = field(default_factory=dict)
     usage_entries: list[str] = field(default_factory=list)
+    # Folders of loads over several dates that were continued from a date before
+    # their last: what they say of later dates does not count.
+    entries_until: dict[str, str] = field(default_factory=dict)
+    # Last date of the load that wrote this state.
+    written_until: dt.date | None = None
     closings: list[str] = field(default_factory=list)
     dimension_entries: str | None = None
     # Update time written into dim_tenant; it stands for this run's own time.
@@ -89,7 +94,7 @@ class Snapshot:
     @classmethod
     def from_json(cls, text: str) -> Snapshot:
         d = json.loads(text)
-        for name in ("batch_date", "calendar_min", "calendar_max"):
+        for name in ("batch_date", "written_until", "calendar_min", "calendar_max"):
             d[name] = d[name] and dt.date.fromisoformat(d[name])
         for name in ("run_ts", "tenant_stamp"):
             d[name] = d[name] and dt.datetime.fromisoformat(d[name])
@@ -146,6 +151,15 @@ class WarehouseStore:
         rows = self._read(STORED_FACT, sorted({fact[d] for d in names}))
         return rows.where(held_on(snap.batch_date)) if snap else rows
 
+    def dates_written_after(self, snap: Snapshot) -> list[int]:
+        """date_ids whose folders also say what later dates of the same load changed."""
+        if snap.written_until == snap.batch_date:
+            return []
+        later = self._read(STORED_FACT, sorted(set(snap.fact.values()))).where(
+            f"row_from > date'{snap.batch_date}' or row_to > date'{snap.batch_date}'"
+        )
+        return [r["date_id"] for r in later.select("date_id").distinct().collect()]
+
     def stager(self, written: dict[str, str]):
         """A stage hook for :class:`~wareloom.plans.warehouse.LoadPlan`.
 
@@ -254,7 +268,11 @@ class WarehouseStore:
 
     def usage_entries(self, snap: Snapshot) -> DataFrame:
         """Usage entries of this load and the ones before it, with the dates they hold for."""
-        entries = self._read(USAGE_ENTRY, snap.usage_entries)
+        entries = self._read(USAGE_ENTRY, [path for path in snap.usage_entries if path not in snap.entries_until])
+        for path, until in snap.entries_until.items():
+            kept = self._read(USAGE_ENTRY, [path]).where(F.col("row_from") <= F.lit(until).cast("date"))
+            ended = F.when(F.col("row_to") <= F.lit(until).cast("date"), F.col("row_to"))
+            entries = entries.unionByName(kept.withColumn("row_to", ended))
         if not snap.closings:
             return entries
         # One date at most per load that handled the id again.
@@ -281,13 +299,16 @@ class WarehouseStore:
         """
         kind = ["reject_reason", "reject_severity"]
         # Loads that follow each other extend one list of folders: read the longest.
+        def line(snap: Snapshot) -> str:
+            return json.dumps([snap.usage_entries[0], sorted(snap.entries_until.items())])
+
         lines: dict[str, Snapshot] = {}
         for snap in snaps:
-            start = snap.usage_entries[0]
+            start = line(snap)
             if start not in lines or len(snap.usage_entries) >= len(lines[start].usage_entries):
                 lines[start] = snap
         runs = self.spark.createDataFrame(
-            [(s.run_id, s.batch_date, s.usage_entries[0], s.dimension_entries) for s in snaps],
+            [(s.run_id, s.batch_date, line(s), s.dimension_entries) for s in snaps],
             "run_id string, batch_date date, line string, folder string",
         )
         parts = []
