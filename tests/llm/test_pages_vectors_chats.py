@@ -27,6 +27,18 @@ def test_main_text_keeps_the_article_only():
     ]
 
 
+def test_main_text_keeps_sources_and_the_title():
+    # Pages made up for this test.
+    story = "<p>" + "The mill was sold, and the baker moved in, as everyone had hoped. " * 4 + "</p>"
+    links = "".join(f"<li><a href='/{i}'>Source number {i}</a></li>" for i in range(4))
+    found = main_text(f"<body><nav><a>Home</a></nav><article>{story}<h2>Sources</h2><ul>{links}</ul></article></body>")
+    assert found.splitlines()[1:] == ["Sources", *(f"Source number {i}" for i in range(4))]
+    titled = main_text(
+        f"<body><div class='site-header'>Shop</div><div><div class='article-header'><h1>The mill</h1></div>{story}{story}</div></body>"
+    )
+    assert titled.splitlines()[0] == "The mill" and "Shop" not in titled
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "plain & text", "<p>a<p>b", "<", "<!-- open", "<div>" * 3000 + "deep", "a < b, c > d"]
     frame = spark.createDataFrame(

@@ -52,6 +52,8 @@ ASIDE_WORDS = set(
     "pagination popup promo promoted promotion recommended related replies respond share sharing "
     "sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar widget".split()
 )
+# Words beside "header" that tell an article's own header from the page's.
+ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SCORED = {"p", "pre", "blockquote", "td", "li", "dd"}
 
@@ -131,7 +133,7 @@ def is_aside(element: Element, in_article: bool) -> bool:
             for name in value.split():
                 words = [word.lower() for word in NAME_WORD.findall(name)]
                 if not {"has", "with", "no", "without"} & set(words) and ASIDE_WORDS & set(words):
-                    return in_article is False or "header" not in words
+                    return "header" not in words or not (in_article or ARTICLE_WORDS & set(words))
     return False
 
 
@@ -191,7 +193,12 @@ def chosen_parts(elements: list[Element]) -> list[Element]:
 
 
 def text_blocks(element: Element) -> Iterator[str]:
-    """Text of each block below ``element``, references decoded, spaces joined."""
+    """Text of each block below ``element``, references decoded, spaces joined.
+
+    Blocks that are nearly all links are left out, but not in an article, where they
+    list sources.
+    """
+    whole = element.name in ("article", "main")
     inline: list[str] = []
     todo: list[Element | str | None] = [element]
     while todo:
@@ -202,7 +209,7 @@ def text_blocks(element: Element) -> Iterator[str]:
             if text := " ".join(html.unescape("".join(inline)).split()):
                 yield text
             inline = []
-            if part is not None and not (part.name in ("ul", "ol", "div", "table") and part.link_share() > 0.8):
+            if part is not None and (whole or part.name not in ("ul", "ol", "div", "table") or part.link_share() <= 0.8):
                 todo += [None, *reversed(part.parts)]
         else:
             todo += [" "] if part.name == "br" else reversed(part.parts)
