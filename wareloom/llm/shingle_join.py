@@ -11,6 +11,9 @@ table of counts over all texts), and only a prefix of each is compared:
 * Each text picks the m that makes its estimated number of candidates cheapest.
   A pair is verified only if it shares the smaller m of the two, and if the
   position of its first shared shingle leaves room for enough others.
+* Each set has a small parity sketch: every shingle flips one of its bits.  Two
+  sets differ in at least as many shingles as their sketches differ in bits, which
+  discards most near misses where prefixes meet, before any pair is written.
 
 Large groups of near copies never meet pair by pair: first, texts that share a
 common shingle are compared with a few centres only.  Afterwards, just the texts
@@ -25,7 +28,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wareloom.llm.components import connected_components
@@ -42,6 +45,8 @@ CROWDED = 8
 CENTRES = 4
 CENTRE_TURNS = 3
 WORDS_REMEMBERED = 500_000
+# 64-bit words of a set's parity sketch.
+SKETCH_WORDS = 8
 
 
 class ShingleReader:
@@ -92,28 +97,36 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(40)) & np.uint64(COUNTERS - 1)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """SKETCH_WORDS signed 64-bit words; each shingle flips one bit."""
+    flips = np.bincount((shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def describe_sets(documents: DataFrame, width: int) -> DataFrame:
-    """One row per document (doc_id, size, node) and rows of partial shingle counts."""
+    """One row per document (doc_id, size, node, sketch) and rows of partial shingle counts."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
-        names = ["doc_id", "size", "node", "slice", "counts"]
+        names = ["doc_id", "size", "node", "sketch", "slice", "counts"]
         for doc_ids, sets, nodes in shingle_sets(batches, width):
             counts += np.bincount(_slots(np.concatenate(sets)).astype(np.int64), minlength=COUNTERS)
             sizes, none = [len(x) for x in sets], [None] * len(sets)
             yield pa.RecordBatch.from_arrays([
                 pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
+                pa.array([parity_sketch(x) for x in sets], pa.list_(pa.int64())),
                 pa.array(none, pa.int32()), pa.array(none, pa.binary()),
             ], names)
         if counts.any():
             none, parts = [None] * COUNTER_SLICES, np.split(counts, COUNTER_SLICES)
             yield pa.RecordBatch.from_arrays([
                 pa.array(none, pa.int64()), pa.array(none, pa.int64()), pa.array(none, pa.binary()),
+                pa.array(none, pa.list_(pa.int64())),
                 pa.array(range(COUNTER_SLICES), pa.int32()), pa.array([_packed(x) for x in parts], pa.binary()),
             ], names)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        described, "doc_id long, size long, node binary, slice int, counts binary"
+        described, "doc_id long, size long, node binary, sketch array<long>, slice int, counts binary"
     )
 
 
@@ -212,8 +225,8 @@ def shared_prefixes(rows: DataFrame) -> DataFrame:
 
 
 def grouped_prefixes(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Prefix rows with the group of their set, ``settled`` in a crowded shingle's largest."""
-    rows = shared.join(groups, "node", "left").withColumn("group", F.coalesce("group", F.xxhash64("node")))
+    """Prefix rows with the group and sketch of their set, ``settled`` in a crowded shingle's largest."""
+    rows = shared.join(groups, "node")
     largest = (
         rows.where(F.col("sharing") > CROWDED).groupBy("shingle", "group").count()
         .groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
@@ -228,20 +241,30 @@ def centre_pairs(rows: DataFrame, turn: int, percent: int) -> DataFrame:
     A centre is the first set of a shingle's largest group by one of a few random
     orders, which change with each turn.  Sets in that group need no more pairs.
     """
-    crowded = rows.where(F.col("sharing") > CROWDED)
     order = F.xxhash64("node", F.pmod("shingle", F.lit(CENTRES)), F.lit(turn))
     centres = (
-        crowded.where("settled").groupBy("shingle")
-        .agg(F.min(F.struct(order.alias("rank"), "node", "size", "group")).alias("centre"))
+        rows.where("settled").groupBy("shingle")
+        .agg(F.min(F.struct(order.alias("rank"), "node", "size", "group", "sketch")).alias("centre"))
     )
-    pairs = crowded.join(centres, "shingle").where(
-        (F.col("group") != F.col("centre.group")) & _may_match("size", "centre.size", percent)
+    pairs = rows.join(centres, "shingle").where(
+        (F.col("group") != F.col("centre.group")) & _may_match("", "centre.", percent)
     )
     return pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
 
 
-def _may_match(one: str, other: str, percent: int):
-    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+def _may_match(one: str, other: str, percent: int) -> Column:
+    """Whether sizes and sketches leave two sets a chance to be alike.
+
+    Of n shingles in both sets together, alike sets differ in at most
+    ``n * (100 - percent) / (100 + percent)``.
+    """
+    sizes, sketches = ([F.col(f"{side}{name}") for side in (one, other)] for name in ("size", "sketch"))
+    differing = sum(
+        (F.bit_count(sketches[0][i].bitwiseXOR(sketches[1][i])) for i in range(SKETCH_WORDS)), start=F.lit(0)
+    )
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
+        (100 + percent) * differing <= (100 - percent) * (sizes[0] + sizes[1])
+    )
 
 
 def candidate_pairs(rows: DataFrame, percent: int) -> DataFrame:
@@ -251,7 +274,7 @@ def candidate_pairs(rows: DataFrame, percent: int) -> DataFrame:
     met = one.join(rows, "shingle").where(
         (F.col("one_group") != F.col("group"))
         & (F.col("settled") | (F.col("one_node") < F.col("node")))
-        & _may_match("one_size", "size", percent)
+        & _may_match("one_", "", percent)
     )
     swap = F.col("one_node") > F.col("node")
     pair = met.select(
@@ -311,9 +334,11 @@ def alike_groups(
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     described = stored(describe_sets(documents, shingle_words), "shingle-sets")
-    texts = described.where("slice is null").select("doc_id", F.col("size").alias("n_shingles"), "node")
+    sets = described.where("slice is null").withColumnRenamed("size", "n_shingles")
+    texts = sets.drop("sketch", "slice", "counts")
     nodes = stored(
-        texts.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        sets.where("n_shingles > 0").groupBy("node")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
         .withColumn("id", F.monotonically_increasing_id()),
         "distinct-sets",
     )
@@ -324,24 +349,25 @@ def alike_groups(
         return verified_pairs(pairs, documents, nodes, shingle_words, percent)
 
     def grouped(links: DataFrame) -> DataFrame:
+        """Every set with its group, the smallest id it is linked to."""
         ones = nodes.select(F.col("node").alias("a"), F.col("id").alias("one"))
         others = nodes.select(F.col("node").alias("b"), F.col("id").alias("other"))
         ids = links.join(ones, "a").join(others, "b").select(F.col("one").alias("a"), F.col("other").alias("b"))
         found = connected_components(ids).select(F.col("node").alias("id"), F.col("component").alias("group"))
-        return nodes.join(found, "id").select("node", "group", "doc_id")
+        return nodes.join(found, "id", "left").withColumn("group", F.coalesce("group", "id"))
 
-    rows = grouped_prefixes(shared, nodes.select("node", F.col("id").alias("group")))
-    links = None
+    crowded = shared.where(F.col("sharing") > CROWDED)
+    groups, links = nodes.withColumn("group", F.col("id")), None
     for turn in range(CENTRE_TURNS):
+        rows = grouped_prefixes(crowded, groups.select("node", "group", "sketch"))
         found = linked(centre_pairs(rows, turn, percent))
         links = found if links is None else links.union(found)
-        rows = grouped_prefixes(shared, stored(grouped(links).select("node", "group"), "centre-groups"))
+        groups = stored(grouped(links), "centre-groups")
+    rows = grouped_prefixes(shared, groups.select("node", "group", "sketch"))
     links = links.union(linked(candidate_pairs(rows, percent)))
-    members = stored(grouped(links), "alike-sets")
-    least = members.groupBy("group").agg(F.min("doc_id").alias("least"))
-    found = nodes.join(members.select("node", "group"), "node", "left").join(least, "group", "left").select(
-        "node", F.coalesce("least", "doc_id").alias("component")
-    )
+    members = stored(grouped(links).select("node", "group", "doc_id"), "alike-sets")
+    least = members.groupBy("group").agg(F.min("doc_id").alias("component"))
+    found = members.join(least, "group").select("node", "component")
     return texts.join(found, "node", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
