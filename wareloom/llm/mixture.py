@@ -1,10 +1,12 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Each source gets a share of all words by its weight.  A document's expected
-number of copies is its source's target over its source's size: the whole part
-is certain, and the rest is an inclusion probability p.  Pareto sampling ranks
-documents by the odds of a random number u over the odds of p and takes the
-lowest until the source's remaining words are reached.
+Each source gets a share of all words by its weight.  Within a source, longer
+documents are preferred, as they hold more connected text: the expected number of
+copies grows with each doubling of the length, and all of them together meet the
+source's target.  The whole part of that number is certain, and the rest is an
+inclusion probability p.  Pareto sampling ranks documents by the odds of a random
+number u over the odds of p and takes the lowest until the source's remaining words
+are reached, so the size of the sample is fixed in words.
 
 Only DataFrame functions are used.  The cut in each source is found from sums
 per rank bucket and then inside the one bucket where the target is crossed, so
@@ -29,6 +31,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def length_class(text: Column) -> Column:
+    """How often the text's length in bytes has doubled; 0 for null and empty texts."""
+    return F.floor(F.log2(1 + F.coalesce(F.octet_length(text), F.lit(0)))).cast("int")
+
+
 def source_targets(
     sizes: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS, max_repeats: int = 3
 ) -> DataFrame:
@@ -71,27 +78,49 @@ def _rank(doc_id: Column, chance: Column, seed: int) -> Column:
     return ratio / (1 + ratio)
 
 
+def expected_copies(sizes: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
+    """The targets' rows for each length class: class, class_size and copies.
+
+    Copies are in proportion to the class plus one, but at most ``max_repeats``;
+    what that cuts off goes to the source's shorter documents.
+    """
+    classes = sizes.groupBy(F.col("source").alias("name"), F.col("class")).agg(F.sum("size").alias("class_size"))
+    share = (F.col("class") + 1) * F.col("class_size")
+    longest_first = Window.partitionBy("source").orderBy(F.desc("class"))
+    longer = F.sum("class_size").over(longest_first) - F.col("class_size")
+    rest = F.sum(share).over(longest_first.rowsBetween(0, Window.unboundedFollowing))
+    level = F.try_divide(F.col("target") - max_repeats * longer, rest)
+    return (
+        targets.join(classes, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+        .withColumn("level", level)
+        .withColumn("level", F.coalesce(F.max("level").over(Window.partitionBy("source")), F.lit(0.0)))
+        .withColumn("copies", F.least(F.lit(float(max_repeats)), F.col("level") * (F.col("class") + 1)))
+        .drop("level")
+    )
+
+
 def sampling_plan(
     sizes: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS, max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
-    """What each source takes: certain copies, chance, and the rank to stop at.
+    """What each source takes by length class: certain copies, chance, and the rank to stop at.
 
-    Columns source, source_size, target, whole, chance, bucket, buckets, cut.  A
+    ``sizes`` has doc_id, source, size and class.  Columns source, class, source_size,
+    target, whole, chance, bucket, buckets, cut; the last three hold for the source.  A
     document gets one more copy if its rank bucket is below ``bucket``, or is
     equal and its rank is at most ``cut``.
     """
-    copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    certain = F.sum(F.col("whole") * F.col("class_size")).over(Window.partitionBy("source"))
     sources = stored(
-        source_targets(sizes, weights, max_repeats)
-        .withColumn("whole", F.floor(copies))
-        .withColumn("chance", copies - F.col("whole"))
-        .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size")),
+        expected_copies(sizes, source_targets(sizes, weights, max_repeats), max_repeats)
+        .withColumn("whole", F.floor("copies"))
+        .withColumn("chance", F.col("copies") - F.col("whole"))
+        .withColumn("wanted", F.col("target") - certain),
         "source-targets",
     )
     documents = sizes.count()
     buckets = 1 << max(4, (max(documents, 1).bit_length() + 1) // 2)
     drawn = (
-        sizes.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+        _planned(sizes, sources)
         .where("chance > 0")
         .withColumn("rank", _rank(F.col("doc_id"), F.col("chance"), seed))
         .withColumn("bucket", F.floor(F.col("rank") * buckets))
@@ -123,7 +152,7 @@ def sampling_plan(
     )
     return stored(
         sources.join(cuts, sources.source.eqNullSafe(cuts.name), "left").select(
-            "source", "source_size", "target", "whole", "chance",
+            "source", "class", "source_size", "target", "whole", "chance",
             F.coalesce("bucket", F.when(F.col("chance") > 0, buckets).otherwise(0)).alias("bucket"),
             F.lit(buckets).alias("buckets"), F.coalesce("cut", F.lit(-1.0)).alias("cut"),
         ),
@@ -131,35 +160,42 @@ def sampling_plan(
     )
 
 
+def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Rows with the plan's columns for their source and length class."""
+    plan = plan.withColumnsRenamed({"source": "name", "class": "planned_class"})
+    return rows.join(plan, rows.source.eqNullSafe(plan.name) & (rows["class"] == plan.planned_class))
+
+
 def with_copies(rows: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """Add source_size, target and copies to rows that have doc_id and source."""
-    plan = plan.withColumnRenamed("source", "name")
+    """Add source_size, target and copies to rows that have doc_id, source and class."""
     rank = _rank(F.col("doc_id"), F.col("chance"), seed)
     bucket = F.floor(rank * F.col("buckets"))
     more = (F.col("chance") > 0) & (
         (bucket < F.col("bucket")) | ((bucket == F.col("bucket")) & (rank <= F.col("cut")))
     )
-    return rows.join(plan, rows.source.eqNullSafe(plan.name)).select(
+    return _planned(rows, plan).select(
         *rows.columns, "source_size", "target",
         (F.col("whole") + F.when(more, 1).otherwise(0)).cast("int").alias("copies"),
     )
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """doc_id, source and size in words, stored, as each later step reads them."""
-    return stored(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes"
-    )
+    """doc_id, source, length class and size in words, stored, as each later step reads them."""
+    size, length = word_count(F.col("text")).alias("size"), length_class(F.col("text")).alias("class")
+    return stored(documents.select("doc_id", "source", length, size), "document-sizes")
 
 
 def mix_documents(documents: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS) -> DataFrame:
     """The mix as documents: each row as often as the mix takes it.
 
     Columns stay as they are.  Empty and null texts have size 0 and are taken or
-    left by the same ranks.  Rows that repeat a doc_id share its rank and copies.
+    left by the same ranks.  Rows that repeat a doc_id share its random number, so
+    equal rows are taken equally often.
     """
     plan = sampling_plan(document_sizes(documents), weights)
-    rows = documents.select("doc_id", "source", F.struct("*").alias("document"))
+    rows = documents.select(
+        "doc_id", "source", length_class(F.col("text")).alias("class"), F.struct("*").alias("document")
+    )
     mixed = with_copies(rows, plan)
     return (
         mixed.where("copies > 0")
