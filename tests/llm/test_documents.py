@@ -71,6 +71,14 @@ def test_near_duplicate_groups_equal_brute_force(documents, spark):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_one_text_of_each_group_stays_whatever_its_id(spark):
+    other = "a quite different text about ships that leave the harbour at dawn to look for herring in the north"
+    rows = [(7, BASE), (7, other), (7, other), (9, BASE), (None, BASE), (None, LONG), (None, LONG), (3, "alone")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in simhash.one_per_group(documents).collect()]
+    assert sorted(kept, key=str) == sorted([(7, BASE), (7, other), (None, LONG), (3, "alone")], key=str)
+
+
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BUCKET_CHUNK", 3)
     values = [(1 << i) | (1 << (i + 1)) for i in range(0, 30)] + [-1, -2]
@@ -151,6 +159,26 @@ def test_mixture_meets_targets(spark):
     assert all(abs(row.taken - row.target) <= 7 and row.most <= 3 for row in mixed)
 
 
+def test_mixture_takes_the_lowest_ranks_of_unequal_chances(spark):
+    rows = [(i, "w " * (1 + i % 40), f"s{i % 2}") for i in range(2000)]
+    sizes = mixture.document_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    plan = mixture.sampling_plan(sizes, weights=(1, 3))
+    mixed = mixture.with_copies(sizes, plan)
+    chances = plan.select(F.col("source").alias("s"), F.col("class").alias("c"), "whole", "chance")
+    drawn = mixed.join(chances, (F.col("source") == F.col("s")) & (F.col("class") == F.col("c"))).withColumn(
+        "rank", mixture._rank(F.col("doc_id"), F.col("chance"), 0)
+    ).collect()
+    for source in ("s0", "s1"):
+        own = sorted((r for r in drawn if r.source == source and r.chance > 0), key=lambda r: r.rank)
+        assert len({r.chance for r in own}) > 3
+        more = [r.copies - r.whole for r in own]
+        assert set(more) == {0, 1} and more == sorted(more, reverse=True)
+        target = own[0].target
+        assert abs(sum(r.copies * r.size for r in drawn if r.source == source) - target) <= 40
+        copies = {long: np.mean([r.copies for r in drawn if r.source == source and (r.size > 30) == long]) for long in (True, False)}
+        assert copies[True] > copies[False]
+
+
 def test_targets_are_capped_and_reshared(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 500), (None, 0)], "source string, size long")
     targets = {row.source: row.target for row in mixture.source_targets(sizes).collect()}

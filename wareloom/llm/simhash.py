@@ -12,13 +12,13 @@ and the survivors are verified bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wareloom.llm.components import connected_components
@@ -49,8 +49,8 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(majority, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Columns doc_id and fingerprint (the 64 bits as a signed long) of whole texts.
+def fingerprints(documents: DataFrame, shingle_words: int = 3, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The keys, as longs, and fingerprint (the 64 bits as a signed long) of whole texts.
 
     Words are separated by ASCII white space and compared in ASCII lower case.
     A text with fewer words than a shingle counts as one shingle.
@@ -61,11 +61,11 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
             found = [text_fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
             signed = np.array(found, dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(signed)], ["doc_id", "fingerprint"]
+                [*map(batch.column, keys), pa.array(signed)], [*keys, "fingerprint"]
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        hashed, "doc_id long, fingerprint long"
+    return documents.select(*[F.col(key).cast("long") for key in keys], "text").mapInArrow(
+        hashed, ", ".join(f"{name} long" for name in [*keys, "fingerprint"])
     )
 
 
@@ -164,18 +164,33 @@ def spanning_links(values: np.ndarray, max_distance: int) -> Iterator[tuple[int,
 
 
 def one_per_group(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The documents with the smallest doc_id of each near-duplicate group.
+    """One document of each near-duplicate group, the one with the smallest doc_id.
 
-    Every column stays as it is.  If a doc_id repeats, one of its rows stays;
-    rows without a doc_id all stay.
+    Every column stays as it is.  Groups are formed by text alone: different texts
+    under one doc_id are judged each for itself, and of equal texts under one doc_id
+    one row stays.  Rows without a doc_id stay only if no other row of their group
+    has one, and then one of them does.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    kept = groups.where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("document"))
-    chosen = rows.join(kept, rows.id.eqNullSafe(kept.kept_id), "left_semi")
-    order = Window.partitionBy("id").orderBy(F.xxhash64("document"))
+    doc_id = F.col("doc_id").cast("long")
+    row_id = F.coalesce(doc_id, F.lit(2**63 - 1)).alias("row_id")
+    row_text = F.xxhash64(doc_id.isNull(), "text").alias("row_text")
+    prints = stored(
+        fingerprints(documents.select(row_id, row_text, "text"), shingle_words, ("row_id", "row_text")), "fingerprints"
+    )
+    nodes = stored(
+        prints.groupBy("fingerprint").agg(F.min(F.struct("row_id", "row_text")).alias("first"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        "distinct-fingerprints",
+    )
+    components = connected_components(close_pairs(nodes, max_distance))
+    kept = (
+        nodes.join(components, "node", "left").groupBy(F.coalesce("component", "node").alias("component"))
+        .agg(F.min("first").alias("first")).select("first.*")
+    )
+    rows = documents.select(row_id, row_text, F.struct("*").alias("document"))
     return (
-        chosen.withColumn("place", F.row_number().over(order)).where("place = 1 or id is null").select("document.*")
+        rows.join(kept, ["row_id", "row_text"], "left_semi").groupBy("row_id", "row_text")
+        .agg(F.min_by("document", F.xxhash64("document")).alias("document")).select("document.*")
     )
 
 
