@@ -174,6 +174,15 @@ def test_longer_prefixes_are_chosen_where_shingles_are_common():
         assert length == 100 - 80 + matches
 
 
+def test_sketches_never_differ_in_more_bits_than_sets_in_shingles():
+    draw = np.random.default_rng(5)
+    for size, changed in ((1, 0), (1, 1), (40, 3), (300, 60), (5000, 900)):
+        one = np.unique(draw.integers(0, 2**64, size, dtype=np.uint64))
+        other = np.unique(np.concatenate([one[changed:], draw.integers(0, 2**64, changed, dtype=np.uint64)]))
+        bits = np.bitwise_count((shingle_join.parity_sketch(one) ^ shingle_join.parity_sketch(other)).view(np.uint64))
+        assert bits.sum() <= len(np.setxor1d(one, other))
+
+
 def test_texts_without_doc_id_or_with_a_shared_one(spark):
     base = " ".join(WORDS)
     rows = [(None, base), (5, base), (5, "something else"), (None, "alone"), (7, "something else")]
