@@ -9,8 +9,11 @@ import duckdb
 import pytest
 
 from wareloom import jobs
+from wareloom.plans.profile import PROFILED_TABLES, STAGING_PROFILE_SQL
+from wareloom.plans.sessions import MOBILE_SESSIONS_SQL
+from wareloom.plans.tenant_history import TENANT_HISTORY_SQL
 
-TABLES = ("usage_rows", "tenant_rows", "user_rows", "feature_rows", "feature_list", "crm_rows")
+TABLES = (*PROFILED_TABLES, "feature_list", "crm_rows")
 
 CASES = [
     ("staging_as_of", jobs.staging_as_of_users, jobs.STAGED_USERS_SQL),
@@ -23,6 +26,9 @@ CASES = [
     ("usage_fact_candidates", jobs.usage_fact_candidates, jobs.USAGE_FACT_CANDIDATES_SQL),
     ("usage_date_bounds", jobs.usage_date_bounds, jobs.USAGE_DATE_BOUNDS_SQL),
     ("build_calendar", jobs.build_calendar, jobs.BUILD_CALENDAR_SQL),
+    ("usage_sessions", jobs.usage_sessions, MOBILE_SESSIONS_SQL),
+    ("staging_profile", jobs.staging_profile, STAGING_PROFILE_SQL),
+    ("tenant_history", jobs.tenant_versions, TENANT_HISTORY_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ from wareloom.plans.backfill import (
 from wareloom.plans.change_log import load_change_log
 from wareloom.plans.erasure import erase_users
 from wareloom.plans.reports import report_reject_summary, report_reject_trend
+from wareloom.plans.known_usage import usage_facts
 from wareloom.plans.rerun_check import failed_rerun_check
 from wareloom.plans.store import WarehouseStore
 from wareloom.plans.warehouse import REJECT_RULES, fact_in_natural_keys, fact_rows_natural
@@ -46,6 +47,17 @@ def test_every_date_publishes(loaded):
     assert [s.batch_date for s in result.store.published()] == DATES
 
 
+@pytest.mark.parametrize("day", [DATES[6], DATES[8]])
+def test_facts_from_raw_exports_equal_the_loaded_fact(loaded, day):
+    result, inputs = loaded
+    raw, snap = inputs.raw, next(s for s in result.published if s.batch_date == day)
+    t = result.store.state_of(snap).tables()
+    fact = fact_in_natural_keys(t["fact_feature_usage"], t["dim_tenant"], t["dim_user"], t["dim_feature"])
+    known = usage_facts(raw.usage_rows, raw.tenant_rows, raw.user_rows, raw.feature_list, day).drop("batch_date")
+    assert known.count() > 0
+    assert sorted(known.collect()) == sorted(fact.select(*known.columns).collect())
+
+
 def declared(result, inputs, day):
     """The load for ``day`` over all staged usage, from the state published before it."""
     return inputs.plan(result.store.state_of(result.before(day)), day, "run", run_ts_for(day))

@@ -19,8 +19,22 @@ from pyspark.sql import functions as F
 from wareloom.config import new_area
 from wareloom.operators.calendar import calendar_build, date_bounds, empty_calendar
 from wareloom.operators.scd import insert_if_absent
-from wareloom.plans import accounting, change_log, checks, erasure, history, reports, rerun_check, runlog, usage_reports
+from wareloom.plans import (
+    accounting,
+    change_log,
+    checks,
+    erasure,
+    history,
+    profile,
+    reports,
+    rerun_check,
+    runlog,
+    sessions,
+    silence,
+    usage_reports,
+)
 from wareloom.plans.backfill import (
+    FIRST_BATCH,
     LAST_BATCH,
     BackfillResult,
     LoadInputs,
@@ -30,7 +44,9 @@ from wareloom.plans.backfill import (
     run_ts_for,
     withdraw_export,
 )
+from wareloom.plans.known_usage import usage_facts
 from wareloom.plans.store import WarehouseStore
+from wareloom.plans.tenant_history import tenant_history
 from wareloom.plans.warehouse import LoadPlan, fact_in_natural_keys, fact_rows_natural
 from wareloom.schemas import AUDIT_CHECKS, FACT_NATURAL_COLUMNS, STAGING_USER
 from wareloom.sources.crm import cast_crm_text
@@ -41,6 +57,7 @@ from wareloom.sources.tables import RawTables, read_table, staging_as_of
 DEFAULT_DATE = LAST_BATCH
 DEFAULT_AS_OF = dt.date(2025, 4, 1)
 DEFAULT_WITHDRAWN = dt.date(2025, 4, 12)
+DEFAULT_CUTOFF = dt.date(2025, 4, 22)
 
 
 def query_run_id(batch_date: dt.date) -> str:
@@ -602,6 +619,38 @@ def usage_tenant_mismatch(spark, data_dir):
     return usage_reports.usage_tenant_mismatch(t["fact_feature_usage"], t["dim_tenant"], t["dim_user"])
 
 
+# ------------------------------------- reports that need no stored warehouse
+
+def known_usage(spark, data_dir, until: dt.date = DEFAULT_DATE, source: str = "mobile_usage_rows") -> DataFrame:
+    """The facts of one usage source after the load for ``until``, from the raw exports."""
+    names = (source, "tenant_rows", "user_rows", "feature_list")
+    return usage_facts(*(read_table(spark, data_dir, name) for name in names), until)
+
+
+def usage_sessions(spark, data_dir, source: str = "mobile_usage_rows"):
+    """Sessions of each user: start, end, events and features."""
+    return sessions.usage_sessions(known_usage(spark, data_dir, source=source))
+
+
+def silent_user_risk(spark, data_dir, cutoff: dt.date = DEFAULT_CUTOFF, source: str = "mobile_usage_rows"):
+    """Each user's risk of no event in the week after ``cutoff``, and whether it came true."""
+    risks = silence.silence_risk(known_usage(spark, data_dir, cutoff, source), cutoff)
+    later = known_usage(spark, data_dir, cutoff + dt.timedelta(days=silence.WEEK), source)
+    return silence.with_outcome(risks, later, cutoff)
+
+
+def staging_profile(spark, data_dir):
+    """Row, NULL, blank, distinct and new value counts of every staged column and batch."""
+    return profile.staging_profile({name: read_table(spark, data_dir, name) for name in profile.PROFILED_TABLES})
+
+
+def tenant_versions(spark, data_dir):
+    """Every version of each tenant's own and CRM attributes, with its days."""
+    return tenant_history(
+        read_table(spark, data_dir, "tenant_rows"), read_table(spark, data_dir, "crm_export_rows"), FIRST_BATCH, LAST_BATCH
+    )
+
+
 # ------------------------------------------------------------ user history
 
 def user_history_rebuild(spark, data_dir):
@@ -643,7 +692,6 @@ def report_run_history(spark, data_dir):
 def first_load_usage_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage events per customer type after loading the first batch date
     into an empty warehouse (declared lazily, run by one action)."""
-    from wareloom.plans.backfill import FIRST_BATCH
     from wareloom.plans.warehouse import WarehouseState
 
     plan = load_inputs(spark, data_dir).plan(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareloom.functions.columns import canonical_uuid
@@ -21,12 +21,12 @@ def strict_date(c: str, what: str):
     )
 
 
-def cast_crm_text(crm_rows: DataFrame) -> DataFrame:
+def cast_crm_text(crm_rows: DataFrame, *more: Column) -> DataFrame:
     """Canonical lower-case tenant UUIDs and real contract dates.
 
     Every row is kept.  A malformed id or date raises an error when the frame
     is evaluated, which fails the run that uses it.  The descriptive columns
-    and ``loaded_at`` are passed through unchanged.
+    and ``loaded_at`` are passed through unchanged, and columns ``more`` follow.
     """
     return crm_rows.select(
         canonical_uuid("tenant_id", "crm tenant_id").alias("tenant_id"),
@@ -34,4 +34,5 @@ def cast_crm_text(crm_rows: DataFrame) -> DataFrame:
         strict_date("contract_start_date", "crm contract_start_date").alias("contract_start_date"),
         "account_owner",
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        *more,
     )
