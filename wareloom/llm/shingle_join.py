@@ -225,14 +225,17 @@ def shared_prefixes(rows: DataFrame) -> DataFrame:
 
 
 def grouped_prefixes(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Prefix rows with the group and sketch of their set, ``settled`` in a crowded shingle's largest."""
+    """Prefix rows with the group and sketch of their set, ``settled`` in a crowded shingle's largest.
+
+    The rows lie partitioned by shingle, as the joins that follow need them.
+    """
     rows = shared.join(groups, "node")
     largest = (
         rows.where(F.col("sharing") > CROWDED).groupBy("shingle", "group").count()
         .groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
     )
     settled = F.coalesce(F.col("group") == F.col("largest"), F.lit(False))
-    return stored(rows.join(largest, "shingle", "left").withColumn("settled", settled).drop("largest"), "grouped-prefixes")
+    return rows.join(largest, "shingle", "left").withColumn("settled", settled).drop("largest")
 
 
 def centre_pairs(rows: DataFrame, turn: int, percent: int) -> DataFrame:
