@@ -52,7 +52,7 @@ def test_reports_and_load_steps_need_no_daily_loads(spark, sf_small, monkeypatch
     for job in (
         jobs.reject_orphan_user, jobs.dedup_fact_rows, jobs.resolve_dimension_keys, jobs.touch_unchanged_users,
         jobs.report_enrichment_coverage, jobs.report_daily_usage, jobs.scd2_user_merge, jobs.scd1_tenant_upsert,
-        jobs.active_users,
+        jobs.active_users, jobs.report_user_history,
     ):
         job(spark, sf_small).collect()
     facts = jobs.dedup_fact_rows(spark, sf_small).count()
