@@ -132,6 +132,14 @@ def test_alignment_equals_brute_force(documents, monkeypatch):
     assert sorted(map(tuple, token_alignment.align_tokens(documents).collect())) == expected
 
 
+def test_aligning_holds_no_tokenizers(monkeypatch):
+    monkeypatch.setattr(token_alignment, "_workers", {})
+    lengths = token_alignment.token_lengths(token_alignment.default_vocabularies())
+    assert token_alignment._workers
+    assert list(token_alignment.aligned_batches(iter([]), lengths)) == []
+    assert not token_alignment._workers
+
+
 def test_perfect_hash_is_minimal_and_knows_its_keys():
     keys = np.unique(np.random.default_rng(3).integers(0, 1 << 40, 5000))
     table = token_alignment.PairTable.of(keys)

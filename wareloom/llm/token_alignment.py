@@ -38,7 +38,7 @@ FAN_IN = 32
 # Pairs whose tables a task holds at once, at about 40 bytes each.
 PAIRS_PER_PASS = 4_000_000
 # Tokens aligned at once, and distinct pairs a task gathers before it gives them out.
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 250_000
 PAIRS_AT_ONCE = 4_000_000
 WORDS_REMEMBERED = 350_000
 SPACE_MARK = "▁"
@@ -164,7 +164,7 @@ class Alignment:
 
     @classmethod
     def of(cls, a: np.ndarray, b: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray) -> Alignment:
-        a_ends, b_ends = np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b])
+        a_ends, b_ends = np.cumsum(a_lengths[a], dtype=np.int64), np.cumsum(b_lengths[b], dtype=np.int64)
         marks = np.zeros(int(a_ends[-1]) + 1 if len(a) else 1, dtype=np.uint8)
         marks[a_ends] |= 1
         marks[b_ends] |= 2
@@ -173,11 +173,16 @@ class Alignment:
         return cls(a, b, np.cumsum(ends_a) - ends_a, np.cumsum(ends_b) - ends_b, marks == 3, ends_a, ends_b)
 
 
-def aligned_batches(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[tuple]:
+def token_lengths(paths: tuple[str, str]) -> list[np.ndarray]:
+    """The bytes of every A and every B token, all that aligning needs of the vocabularies."""
+    return [np.array(list(map(len, v.bytes)), dtype=np.int32) for v in worker_vocabularies(paths)]
+
+
+def aligned_batches(batches: Iterator[pa.RecordBatch], lengths: list[np.ndarray]) -> Iterator[tuple]:
     """Rows and doc_ids, A and B token counts of some documents, and their alignment."""
-    vocabularies = worker_vocabularies(paths)
-    lengths = [np.array(list(map(len, v.bytes))) for v in vocabularies]
-    widths = [np.dtype(_id_type(len(v.bytes))) for v in vocabularies]
+    # Texts are encoded by now: a worker that did so needs the memory for its links.
+    _workers.clear()
+    widths = [np.dtype(_id_type(len(x))) for x in lengths]
     for batch in batches:
         held = batch.to_pydict()
         start, tokens = 0, 0
@@ -193,13 +198,13 @@ def aligned_batches(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -
             start, tokens = end, 0
 
 
-def pair_counts(encoded: DataFrame, paths: tuple[str, str]) -> DataFrame:
+def pair_counts(encoded: DataFrame, lengths: list[np.ndarray]) -> DataFrame:
     """Each task's distinct pairs and in how many of its documents they are linked."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, base = TaskContext.get().partitionId(), len(worker_vocabularies(paths)[1].bytes)
+        task, base = TaskContext.get().partitionId(), len(lengths[1])
         pairs, documents = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for _, n_a, _, found in aligned_batches(batches, paths):
+        for _, n_a, _, found in aligned_batches(batches, lengths):
             document = np.repeat(np.arange(len(n_a)), n_a)[found.link_a]
             pair = found.a[found.link_a] * base + found.b[found.link_b]
             order = np.lexsort((document, pair))
@@ -358,7 +363,7 @@ def _group_texts(found: Alignment, n_a: np.ndarray, n_b: np.ndarray) -> list[str
     ]
 
 
-def looked_up(encoded: DataFrame, paths: tuple[str, str], tables: dict[int, PairTable], first: bool) -> DataFrame:
+def looked_up(encoded: DataFrame, lengths: list[np.ndarray], tables: dict[int, PairTable], first: bool) -> DataFrame:
     """Align again and add up what the tables know of each document's links.
 
     Figures that need no table are given in the ``first`` pass only.
@@ -366,8 +371,8 @@ def looked_up(encoded: DataFrame, paths: tuple[str, str], tables: dict[int, Pair
     known = encoded.sparkSession.sparkContext.broadcast(tables)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = len(worker_vocabularies(paths)[1].bytes)
-        for (rows, doc_ids), n_a, n_b, found in aligned_batches(batches, paths):
+        base = len(lengths[1])
+        for (rows, doc_ids), n_a, n_b, found in aligned_batches(batches, lengths):
             tokens = found.a[found.link_a]
             pair, part = tokens * base + found.b[found.link_b], tokens % PARTS
             counts, best = np.zeros(len(pair), np.int64), np.zeros(len(pair), np.int64)
@@ -404,8 +409,9 @@ def align_tokens(documents: DataFrame, paths: tuple[str, str] | None = None) ->
     stay, and each counts as a document of its own.
     """
     paths = paths or default_vocabularies()
+    lengths = token_lengths(paths)
     encoded = stored(encoded_pairs(documents, paths), "encoded-pairs")
-    blocks = stored(pair_counts(encoded, paths), "token-pairs")
+    blocks = stored(pair_counts(encoded, lengths), "token-pairs")
     slots = encoded.rdd.getNumPartitions()
     pairs = stored(
         tree_merged(
@@ -415,13 +421,13 @@ def align_tokens(documents: DataFrame, paths: tuple[str, str] | None = None) ->
         "distinct-pairs",
     )
     sizes = {row.part: row.size // 8 for row in pairs.select("part", F.octet_length("values").alias("size")).collect()}
-    base = len(worker_vocabularies(paths)[1].bytes)
+    base = len(lengths[1])
     results = []
     for number, parts in enumerate(_passes(sizes)):
         rows = pairs.where(F.col("part").isin(*parts)).collect()
         tables = {row.part: PairTable.of(np.frombuffer(row["values"], np.int64)) for row in rows}
         counted_tables(blocks, tables, base, slots)
-        results.append(looked_up(encoded, paths, tables, first=number == 0))
+        results.append(looked_up(encoded, lengths, tables, first=number == 0))
     if len(results) == 1:
         return results[0].drop("row")
     every = reduce(DataFrame.union, results)
