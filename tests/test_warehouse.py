@@ -47,6 +47,12 @@ def test_every_date_publishes(loaded):
     assert [s.batch_date for s in result.store.published()] == DATES
 
 
+def test_exports_do_not_rewrite_the_fact(loaded):
+    result, _ = loaded
+    assert result.published[0].applied != result.final.applied
+    assert len({folder.rsplit("/", 1)[0] for snap in result.published for folder in snap.fact.values()}) == 1
+
+
 @pytest.mark.parametrize("day", [DATES[6], DATES[8]])
 def test_facts_from_raw_exports_equal_the_loaded_fact(loaded, day):
     result, inputs = loaded
@@ -189,6 +195,7 @@ def test_stopped_backfill_goes_on_where_it_stopped(spark, sf_small, loaded, tmp_
         return span(store, inputs, prior, dates, **options)
 
     monkeypatch.setattr(backfill, "execute_span", stopping)
+    monkeypatch.setattr(backfill, "LONGEST_SPAN", 7)
     with pytest.raises(KeyboardInterrupt):
         run_backfill(store, inputs, DATES)
     result = run_backfill(store, inputs, DATES)
