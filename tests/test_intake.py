@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-
 from wareloom.functions.columns import payload_json
+from wareloom.plans.daily_flow import FLOW_TASKS, run_daily_flow
+from wareloom.plans.store import WarehouseStore
 from wareloom.schemas import MANIFEST
 from wareloom.sources import intake
 
@@ -103,3 +104,26 @@ def test_full_tables_keep_their_rows_when_a_file_fails(spark, tmp_path):
     put(landing, "a", "full/tenants.csv", header.encode())
     load(spark, landing, out, "r3")
     assert intake.read_staging(spark, str(out), "staging.tenant").count() == 0
+
+
+def test_folders_of_one_date_are_loaded_together(spark, tmp_path):
+    for i, prefix in enumerate(("a", "b")):
+        tenant, user, event = (ID.format(3 * i + n) for n in (1, 2, 3))
+        put(tmp_path / "landing", prefix, "full/tenants.csv",
+            f"tenant_id,name,plan,region,created_at\n{tenant},T,pro,eu,2025-01-01 00:00:00\n".encode())
+        put(tmp_path / "landing", prefix, "full/users.csv",
+            "user_id,tenant_id,email,role,created_at,last_login_at\n"
+            f"{user},{tenant},u@example.org,viewer,2025-01-01 00:00:00,\n".encode())
+        put(tmp_path / "landing", prefix, "incremental/feature_usage.csv",
+            f"{HEADER}{event},{tenant},{user},f101,2025-03-01 10:00:00,5\n".encode())
+    features = spark.createDataFrame(
+        [("f101", "Search", "core", dt.datetime(2025, 1, 1))],
+        "feature_id string, name string, category string, introduced_at timestamp_ntz",
+    )
+    text = "tenant_id customer_name customer_type country industry contract_start_date account_owner".split()
+    crm = spark.createDataFrame([], ", ".join(f"{c} string" for c in text) + ", loaded_at timestamp_ntz")
+    work = str(tmp_path / "work")
+    steps = run_daily_flow(spark, str(tmp_path / "landing"), spark.createDataFrame([], MANIFEST), features, crm, work)
+    assert [(s.task, s.status) for s in steps] == [(task, "success") for task in FLOW_TASKS]
+    store = WarehouseStore(spark, f"{work}/warehouse")
+    assert store.state_of(store.published()[-1]).fact.count() == 2

@@ -1,7 +1,6 @@
-"""The daily flow over a landing area: per batch folder, in date order, load
-the pending files to staging, seed the feature dimension, run the warehouse
-load on the staged rows and the post-run gate; stop at the first failing
-task.
+"""The daily flow over a landing area: per batch date, in order, load the pending
+files of all its folders to staging, seed the feature dimension, run the warehouse
+load on the staged rows and the post-run gate; stop at the first failing task.
 
 Staging and the warehouse live below one work folder, so a rerun continues
 where the last one stopped: files already listed by a successful manifest are
@@ -77,21 +76,27 @@ def run_daily_flow(
     crm_rows: DataFrame,
     work_root: str,
 ) -> list[FlowStep]:
-    """Run the flow for every batch folder; returns one step per task run."""
+    """Run the flow for every batch date; returns one step per task run.
+
+    A date has one folder per export prefix.  They are staged and loaded together, so
+    the number of loads does not grow with the number of exporting systems.
+    """
     steps: list[FlowStep] = []
     store = WarehouseStore(spark, f"{work_root.rstrip('/')}/warehouse")
     listing = landing.list_batch_files(spark, landing_root, check=False)
-    folders = sorted({(r["batch_date"], r["batch_folder"]) for r in listing.select("batch_date", "batch_folder").distinct().collect()})
+    folders: dict[dt.date, set[str]] = {}
+    for row in listing.select("batch_date", "batch_folder").distinct().collect():
+        folders.setdefault(row["batch_date"], set()).add(row["batch_folder"])
     published = store.published()
     last = published[-1] if published else None
-    for day, folder in folders:
+    for day in sorted(folders):
         run = intake.RunFields(str(uuid.uuid4()), intake.utc_text(run_ts_for(day)),
                                intake.utc_text(run_ts_for(day)), "landing")
         try:
-            result = intake.files_to_staging(spark, landing_root, past_manifests, work_root, run, only_folders={folder})
+            result = intake.files_to_staging(spark, landing_root, past_manifests, work_root, run, only_folders=folders[day])
             failed = result.failures.collect()
         except landing.LandingError as exc:
-            failed = [(folder, str(exc))]
+            failed = [(str(day), str(exc))]
         if failed:
             steps.append(FlowStep(day, "files_to_staging", "failed", "; ".join(f"{r[0]}: {r[1]}" for r in failed)))
             break
