@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 
+from wareloom.functions.columns import packed_id, unpacked_id
 from wareloom.plans import usage_load
 from wareloom.plans.backfill import LoadInputs, run_ts_for
 from wareloom.plans.store import ENTRY
@@ -45,6 +46,25 @@ def test_no_python_and_no_nested_loops(spark, sf_small, plan, step):
         assert node not in text, f"{step} plans {node}"
 
 
+def test_moved_usage_carries_short_ids(spark, sf_small, plan):
+    inputs = LoadInputs(spark, RawTables.read(spark, sf_small))
+    copies, _ = _usage_copies(inputs, plan)
+    assert copies.selectExpr("max(length(usage_id))").first()[0] <= 17
+    ids = list(usage_load.ID_COLUMNS)
+    staged = inputs.raw.usage_rows.where(f"batch_date <= date'{plan.batch_date}'").select(*ids)
+    moved = usage_load.with_text_ids(copies.where("part = 0")).select(*ids)
+    assert sorted(staged.collect(), key=str) == sorted(moved.collect(), key=str)
+
+
+def test_packed_ids_give_back_any_text(spark):
+    # Ids made up for this test.
+    uuid = "0b5c1a52-7d1e-4c1b-9a43-00000000000f"
+    texts = [uuid, uuid.upper(), uuid.replace("-", ""), uuid + "\n", "", " a", "\u00e9", None]
+    ids = spark.createDataFrame([(text,) for text in texts], "id string").withColumn("packed", packed_id("id"))
+    assert ids.select("packed").distinct().count() == len(texts)
+    assert [r[0] for r in ids.select(unpacked_id("packed")).collect()] == texts
+
+
 def test_staged_usage_filter_reaches_the_scan(plan):
     text = _physical(plan.staging.usage)
     assert "PushedFilters" in text and "batch_date" in text.split("PushedFilters")[1][:300]

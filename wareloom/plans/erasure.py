@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wareloom.functions.columns import packed_id
 from wareloom.plans.backfill import BackfillResult
 from wareloom.plans.store import Snapshot, WarehouseStore
 from wareloom.sources.tables import RawTables
@@ -54,7 +55,9 @@ def erase_users(result: BackfillResult, raw: RawTables, users: DataFrame, root:
     before = old.state_of(last)
     dim_user, dim_user_path = store.write_table("dim_user", without(before.dim_user))
     versions = before.dim_user.join(dim_user, "user_sk", "left_anti").select("user_sk")
-    facts = store.write_fact_dates(old.read_facts(last).join(versions, "user_sk", "left_anti"))
+    facts = store.write_fact_dates(
+        old.read_facts(last).join(versions, "user_sk", "left_anti").withColumn("usage_id", packed_id("usage_id"))
+    )
     written = {str(r["date_id"]): r["count"] for r in store.spark.read.parquet(facts).groupBy("date_id").count().collect()}
 
     payload_user = "get_json_object(record_payload, '$.user_id')"
